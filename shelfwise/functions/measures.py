@@ -42,20 +42,24 @@ def round_half_up(c: str | Column, scale: int, precision: int = 18) -> Column:
     return F.round(col(c).cast("decimal(38,10)"), scale).cast(f"decimal({precision},{scale})")
 
 
-def pct_of(numerator: str | Column, denominator: str | Column, scale: int = 2) -> Column:
-    """100 x numerator / denominator in exact decimals, rounded half up; NULL at 0."""
-    den = col(denominator)
-    value = F.when(den != 0, (col(numerator) * F.lit(100)).cast(TOTAL) / den)
-    return F.round(value, scale).cast(f"decimal(18,{scale})")
+# Ratios are divided as decimal(24,4) / decimal(24,4), which Spark carries at 14
+# decimals (wider operands would leave it only 6), so rounding to the result
+# scale afterwards is exact.
+RATIO_OPERAND = "decimal(24,4)"
 
 
 def decimal_ratio(numerator: str | Column, denominator: str | Column, scale: int) -> Column:
     """numerator / denominator in exact decimals, rounded half up; NULL at 0 or NULL."""
     den = col(denominator)
-    value = F.when(den != 0, col(numerator).cast(TOTAL) / den.cast(TOTAL))
+    value = F.when(den != 0, col(numerator).cast(RATIO_OPERAND) / den.cast(RATIO_OPERAND))
     return F.round(value, scale).cast(f"decimal(18,{scale})")
 
 
+def pct_of(numerator: str | Column, denominator: str | Column, scale: int = 2) -> Column:
+    """100 x numerator / denominator in exact decimals, rounded half up; NULL at 0."""
+    return decimal_ratio(col(numerator) * F.lit(100), denominator, scale)
+
+
 def date_key(c: str | Column) -> Column:
     """yyyyMMdd integer key of a date or timestamp."""
     d = col(c)

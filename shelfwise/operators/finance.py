@@ -22,9 +22,9 @@ from shelfwise.functions.measures import (
     date_key,
     date_of_key,
     money_sum,
+    decimal_ratio,
     pct_of,
     ratio,
-    round_half_up,
     ts,
 )
 from shelfwise.operators.warehouse import Warehouse
@@ -270,7 +270,7 @@ def monthly_kpi_scorecard(silver: RetailTables, as_of: str = "2026-01-01 00:00:0
         )
         .select(
             "month", "orders", "customers", "revenue", ratio("revenue", "lines").alias("avg_line_value"),
-            round_half_up(F.col("revenue") / F.col("customers"), 2).alias("revenue_per_customer"),
+            decimal_ratio("revenue", "customers", 2).alias("revenue_per_customer"),
         )
         .orderBy("month")
     )
