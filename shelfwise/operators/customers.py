@@ -181,26 +181,34 @@ def rfm_quintile_scores(silver: RetailTables, accuracy: int = 100000) -> DataFra
 def basket_attach_rate(silver: RetailTables, n: int | None = 50) -> DataFrame:
     """Directed line pairs within an order, per lead product and attached product name.
 
-    pair_count(a, N) = sum over orders of c(a) x (C(N) - c(a) if a is named N else
-    C(N)), where c counts the order's lines of product a and C its lines named N:
-    every line of another product named N pairs with every line of a.
+    Each order is reduced to (order, product, line count) where its lines already
+    sit (replayed lines are collapsed on the order's partitioning), and paired
+    with itself there: product pair (a, b) gets c(a) x c(b) line pairs. Only
+    then are the pair totals, one row per product pair, named through the
+    product table and summed per attached name.
     """
-    lines = silver.sales_order_line.join(silver.product.select("product_id", "product_name"), "product_id")
-    by_product = lines.groupBy("sales_order_id", "product_id", "product_name").agg(F.count(F.lit(1)).alias("c"))
-    by_name = lines.groupBy("sales_order_id", F.col("product_name").alias("attached_product_name")).agg(
-        F.count(F.lit(1)).alias("cn")
+    per_order = silver.sales_order_line.groupBy("sales_order_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
+    lead = per_order.select("sales_order_id", F.col("product_id").alias("lead_product_id"), F.col("c").alias("ca"))
+    other = per_order.select("sales_order_id", F.col("product_id").alias("other_id"), F.col("c").alias("cb"))
+    product_pairs = (
+        lead.join(other, "sales_order_id")
+        .filter(F.col("lead_product_id") != F.col("other_id"))
+        .groupBy("lead_product_id", "other_id")
+        .agg(F.sum(F.col("ca") * F.col("cb")).alias("pairs"))
     )
-    same = F.when(F.col("product_name") == F.col("attached_product_name"), F.col("c")).otherwise(0)
+    names = silver.product.select("product_id", "product_name")
     pairs = (
-        by_product.join(by_name, "sales_order_id")
-        .withColumn("pairs", F.col("c") * (F.col("cn") - same))
-        .filter(F.col("pairs") > 0)
-        .groupBy(F.col("product_id").alias("lead_product_id"), F.col("product_name").alias("lead_product_name"),
-                 "attached_product_name")
+        product_pairs.join(names.withColumnRenamed("product_id", "other_id")
+                           .withColumnRenamed("product_name", "attached_product_name"), "other_id")
+        .groupBy("lead_product_id", "attached_product_name")
         .agg(F.sum("pairs").cast("bigint").alias("pair_count"))
     )
-    lead_lines = lines.groupBy(F.col("product_id").alias("lead_product_id")).agg(F.count(F.lit(1)).alias("lead_lines"))
-    out = pairs.join(lead_lines, "lead_product_id").select(
+    lead_lines = per_order.groupBy(F.col("product_id").alias("lead_product_id")).agg(F.sum("c").alias("lead_lines"))
+    leads = lead_lines.join(
+        names.withColumnRenamed("product_id", "lead_product_id").withColumnRenamed("product_name", "lead_product_name"),
+        "lead_product_id",
+    )
+    out = pairs.join(leads, "lead_product_id").select(
         "lead_product_id", "lead_product_name", "attached_product_name", "pair_count",
         ratio("pair_count", "lead_lines").alias("attach_rate"),
     ).orderBy("lead_product_name", F.desc("pair_count"), "lead_product_id", "attached_product_name")

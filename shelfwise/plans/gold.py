@@ -9,6 +9,7 @@ one, and the exception reports the failure to the caller.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.quality import gold_validation_suite
 from shelfwise.operators.warehouse import PublishedWarehouse, Warehouse
-from shelfwise.plans.silver import SilverTables, write_silver
+from shelfwise.plans.silver import PARALLEL_WRITES, SilverTables, write_silver
 from shelfwise.sources.sinks import new_version, publish_version, run_dir, table_write
 
 VALIDATION = "_validation"
@@ -31,11 +32,16 @@ def refresh_gold(spark: SparkSession, silver_location: str, root: str) -> str:
     gold = Warehouse(silver)
     version = new_version()
     folder = f"{root}/{version}"
-    for name in Warehouse.TABLES:
+
+    def write(name: str) -> None:
         df = gold.table(name)
         if name in SORT_KEYS:
             df = df.sortWithinPartitions(SORT_KEYS[name])
         table_write(df, f"{folder}/{name}")
+
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        for done in [pool.submit(write, name) for name in Warehouse.TABLES]:
+            done.result()
     published = PublishedWarehouse(spark, folder)
     table_write(gold_validation_suite(silver, published), f"{folder}/{VALIDATION}")
     publish_version(spark, root, version)

@@ -9,6 +9,7 @@ analysis counts; ``raw`` gives the table exactly as delivered.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.sources.schemas import RAW_SCHEMAS, REPLAYED_TABLES, key_column
 
@@ -28,16 +29,30 @@ def table_scan(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     return spark.read.schema(RAW_SCHEMAS[table]).format(fmt).load(table_path(location, table, fmt))
 
 
+# Column each replayed table is shuffled on to drop its copies. Sales lines go to
+# their order, so the shuffle also serves the line-to-order join and per-order
+# work that follow (an order's lines are few, so no partition gets hot). Ledger
+# rows go by their own unique id: grouping them by product or store instead
+# would put a hot product's or store's rows into one task.
+REPLAY_PARTITION = {"sales_order_line": "sales_order_id", "inventory_transaction": "transaction_id"}
+
+
 def collapse_replays(df: DataFrame, table: str) -> DataFrame:
     """Keep one copy of each replayed row.
 
-    Replayed rows are exact copies sharing the table's id, so one shuffle on that
-    (unique, evenly spread) id removes them without hashing every column and
-    without hot partitions.
+    Replayed rows are exact copies sharing the table's id, so deduplicating on
+    the id (plus the partition column, which copies share) equals deduplicating
+    whole rows, and runs inside the partitions of a single shuffle.
     """
     if table not in REPLAYED_TABLES:
         return df
-    return df.dropDuplicates([key_column(table)])
+    by = REPLAY_PARTITION[table]
+    keys = [by] if by == key_column(table) else [by, key_column(table)]
+    # The keys are never NULL; saying so keeps every use of this table the same
+    # plan (joins would otherwise add the check to some uses only), so Spark can
+    # reuse one shuffle for all of them.
+    present = F.col(by).isNotNull() & F.col(key_column(table)).isNotNull()
+    return df.filter(present).repartition(by).dropDuplicates(keys)
 
 
 class RetailTables:
