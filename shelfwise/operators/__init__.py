@@ -4,6 +4,7 @@ warehouse   dimensional model (calendar, dimensions, facts)
 finance     profit, trends, KPI scorecards, stock value
 customers   cohorts, RFM, baskets, distinct-customer estimates
 inventory   velocity, stock health, ledger flows, low-stock reports
+returns     customer return rates and reasons
 supply      delivery delays, lead times, supplier tiers, supply risk
 quality     rule quarantine, audits, reconciliations
 insights    dashboard measures

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import (
+    CALENDAR_END,
+    CALENDAR_START,
     TOTAL,
     amount,
     date_key,
@@ -375,6 +377,40 @@ def monthly_closing_stock(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1))
     )
 
 
+def stock_value_by_store(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Closing stock value at standard cost per store and calendar month from ``start``.
+
+    Each store row is expanded into the calendar's months (a fixed, bounded list)
+    rather than joined to a month table; the running total is a window per store
+    over at most one row per month, taken before the ``start`` filter so earlier
+    history counts. NULL before the store's first movement.
+    """
+    first = F.lit(dt.date(CALENDAR_START.year, CALENDAR_START.month, 1))
+    last = F.lit(dt.date(CALENDAR_END.year, CALENDAR_END.month, 1))
+    months = gold.dim_store.select(
+        "store_key", "store_name",
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
+    ).withColumn("month_key", (F.year("month_start") * 100 + F.month("month_start")).cast("int"))
+    per_product = gold.fct_inventory.groupBy(
+        "store_key", (F.col("date_key") / 100).cast("int").alias("month_key"), "product_key"
+    ).agg(F.sum("quantity_change").alias("units"))
+    deltas = (
+        per_product.join(gold.dim_product.select("product_key", "standard_cost"), "product_key")
+        .groupBy("store_key", "month_key")
+        .agg(F.sum(F.col("units") * F.col("standard_cost")).alias("delta"))
+    )
+    running = Window.partitionBy("store_key").orderBy("month_key").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        months.join(deltas, ["store_key", "month_key"], "left")
+        .withColumn("stock_value", F.sum("delta").over(running).cast(TOTAL))
+        .filter(F.col("month_start") >= F.lit(start))
+        .select(F.col("store_key").alias("store_id"), "store_name", "month_start", "stock_value")
+        .orderBy("store_id", "month_start")
+    )
+
+
 def monthly_yoy_turnover(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1),
                          end: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     """Per month in [start, end): revenue, COGS, profit, closing stock, prior-year revenue,

@@ -152,11 +152,17 @@ def kpi_alerts(kpis: DataFrame, rules: DataFrame) -> DataFrame:
     ).orderBy("metric", "direction")
 
 
+# Scenario tables are parameter tables: a handful of rows chosen by a person.
+MAX_SCENARIOS = 1000
+
+
 def what_if_profit(gold: Warehouse, scenarios: DataFrame) -> DataFrame:
     """Revenue, profit and margin per scenario and category at constant volume.
 
-    Facts are reduced to one row per category first; the scenario table (a few
-    parameter rows supplied by the caller) is then applied to those totals.
+    Facts are reduced to one row per category first. The scenario table (scenario,
+    price_factor, cost_factor) is read as one array value in a scalar subquery,
+    with its size checked against ``MAX_SCENARIOS``, and each category row is
+    expanded over it, so no join pairs the two tables.
     """
     per_product = gold.fct_sales.groupBy("product_key").agg(
         F.sum(amount()).alias("revenue"), F.sum(amount("quantity", "standard_cost")).alias("cogs")
@@ -166,10 +172,17 @@ def what_if_profit(gold: Warehouse, scenarios: DataFrame) -> DataFrame:
         .groupBy("category_name")
         .agg(F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
     )
-    applied = per_category.crossJoin(F.broadcast(scenarios)).select(
-        "scenario", "category_name",
-        (F.col("revenue").cast("double") * F.col("price_factor").cast("double")).alias("revenue"),
-        (F.col("cogs").cast("double") * F.col("cost_factor").cast("double")).alias("cost"),
+    listed = scenarios.agg(
+        F.collect_list(F.struct("scenario", F.col("price_factor").cast("double").alias("price_factor"),
+                                F.col("cost_factor").cast("double").alias("cost_factor"))).alias("s")
+    ).scalar()
+    checked = F.when(F.size(listed) <= MAX_SCENARIOS, listed).otherwise(
+        F.raise_error(F.lit(f"more than {MAX_SCENARIOS} what-if scenarios"))
+    )
+    applied = per_category.select("category_name", "revenue", "cogs", F.explode(checked).alias("x")).select(
+        F.col("x.scenario").alias("scenario"), "category_name",
+        (F.col("revenue").cast("double") * F.col("x.price_factor")).alias("revenue"),
+        (F.col("cogs").cast("double") * F.col("x.cost_factor")).alias("cost"),
     )
     return applied.select(
         "scenario", "category_name", "revenue", (F.col("revenue") - F.col("cost")).alias("profit"),

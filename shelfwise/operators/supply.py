@@ -119,3 +119,39 @@ def category_supply_risk(gold: Warehouse, risk_days: int = 14) -> DataFrame:
     return joined.select(
         "category_name", "revenue", decimal_ratio("total", "n", 2).alias("avg_lead_days"), status.alias("status")
     ).orderBy(F.desc("revenue"), "category_name")
+
+
+def supplier_fill_rate(silver: RetailTables) -> DataFrame:
+    """Per supplier name and month of the PO date: PO lines, units ordered (each line once),
+    units received on them and received / ordered.
+
+    Receipts are summed per PO line first, so a split delivery adds up instead of
+    repeating the ordered quantity.
+    """
+    received = silver.goods_receipt.groupBy("po_line_id").agg(F.sum("quantity_received").alias("received"))
+    lines = silver.purchase_order_line.select("po_line_id", "purchase_order_id", "quantity_ordered").join(
+        received, "po_line_id", "left"
+    )
+    po = silver.purchase_order.select(
+        "purchase_order_id", "supplier_id", F.date_format("order_date", "yyyy-MM").alias("month")
+    )
+    per_supplier = (
+        lines.join(po, "purchase_order_id")
+        .groupBy("supplier_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("po_lines"),
+            F.sum("quantity_ordered").alias("ordered"),
+            F.sum(F.coalesce(F.col("received"), F.lit(0))).alias("received"),
+        )
+    )
+    return (
+        per_supplier.join(silver.stock_supplier.select("supplier_id", "supplier_name"), "supplier_id")
+        .groupBy("supplier_name", "month")
+        .agg(
+            F.sum("po_lines").cast("bigint").alias("po_lines"),
+            F.sum("ordered").cast("bigint").alias("ordered"),
+            F.sum("received").cast("bigint").alias("received"),
+        )
+        .withColumn("fill_rate", ratio("received", "ordered"))
+        .orderBy("supplier_name", "month")
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import customers, finance, insights, inventory, operations, quality, supply
+from shelfwise.operators import customers, finance, insights, inventory, operations, quality, returns, supply
 from shelfwise.operators.present import report_format as render
 from shelfwise.operators.warehouse import Warehouse
 from shelfwise.operators import warehouse
@@ -90,6 +90,22 @@ def monthly_yoy_turnover(spark: SparkSession, location: str) -> DataFrame:
     return finance.monthly_yoy_turnover(_gold(spark, location))
 
 
+def stock_value_by_store(spark: SparkSession, location: str) -> DataFrame:
+    return finance.stock_value_by_store(_gold(spark, location))
+
+
+def category_return_rates(spark: SparkSession, location: str) -> DataFrame:
+    return returns.category_return_rates(_silver(spark, location))
+
+
+def return_reasons(spark: SparkSession, location: str) -> DataFrame:
+    return returns.return_reasons(_silver(spark, location))
+
+
+def supplier_fill_rate(spark: SparkSession, location: str) -> DataFrame:
+    return supply.supplier_fill_rate(_silver(spark, location))
+
+
 def report_format(spark: SparkSession, location: str) -> DataFrame:
     """annual_profit's money and margin as report display text."""
     profit = finance.annual_profit(_silver(spark, location))
