@@ -17,7 +17,7 @@ from shelfwise.functions.measures import TOTAL, amount
 from shelfwise.functions.rules import LENGTH_LIMITS, broken_rules
 from shelfwise.operators.warehouse import Warehouse
 from shelfwise.sources.raw import RetailTables
-from shelfwise.sources.schemas import RAW_TABLES, key_column
+from shelfwise.sources.schemas import RAW_TABLES, REPLAYED_TABLES, key_column
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -135,13 +135,19 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 
 
 def foreign_key_audit(silver: RetailTables, relationships=FOREIGN_KEYS) -> DataFrame:
-    """Per relationship: distinct child rows whose non-NULL key has no parent row."""
+    """Per relationship: distinct child rows whose non-NULL key has no parent row.
+
+    The anti join runs on the rows as delivered; replayed copies share the row
+    id, so counting distinct ids among the orphans counts distinct rows without
+    a de-duplicating shuffle of the whole child table for every relationship.
+    """
     frames = []
     for child, ccol, parent, pcol in relationships:
-        parents = silver.table(parent).select(F.col(pcol).alias(ccol))
-        orphans = silver.table(child).filter(F.col(ccol).isNotNull()).join(parents, ccol, "left_anti")
+        parents = silver.raw(parent).select(F.col(pcol).alias(ccol))
+        orphans = silver.raw(child).filter(F.col(ccol).isNotNull()).join(parents, ccol, "left_anti")
+        count = F.count_distinct(key_column(child)) if child in REPLAYED_TABLES else F.count(F.lit(1))
         frames.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+            orphans.agg(count.cast("bigint").alias("orphan_rows")).select(
                 F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
                 F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"), "orphan_rows",
             )
