@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from shelfwise.functions.measures import TOTAL, amount
 from shelfwise.functions.rules import LENGTH_LIMITS, broken_rules
 from shelfwise.operators.warehouse import Warehouse
-from shelfwise.sources.raw import RetailTables
+from shelfwise.sources.raw import RetailTables, collapse_replays
 from shelfwise.sources.schemas import RAW_TABLES, REPLAYED_TABLES, key_column
 
 
@@ -24,16 +24,22 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def flag_rules(silver: RetailTables, table: str) -> DataFrame:
-    """Distinct raw rows of ``table`` with the sorted names of the rules each breaks."""
-    return silver.table(table).withColumn("_rules", broken_rules(table))
+def flagged_rows(silver: RetailTables, table: str, broken: bool) -> DataFrame:
+    """Distinct raw rows of ``table`` that break (or pass) every rule, with the rule names.
+
+    Rules are checked on the rows as delivered and replayed copies are dropped
+    afterwards: copies are identical, so they share their verdict, and only the
+    selected rows go through the de-duplicating shuffle.
+    """
+    flagged = silver.raw(table).withColumn("_rules", broken_rules(table))
+    chosen = flagged.filter(F.size("_rules") > 0) if broken else flagged.filter(F.size("_rules") == 0)
+    return collapse_replays(chosen, table)
 
 
 def silver_quarantine(silver: RetailTables, tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """One row per distinct raw row that breaks a rule: table, its id and the rules."""
     frames = [
-        flag_rules(silver, t)
-        .filter(F.size("_rules") > 0)
+        flagged_rows(silver, t, broken=True)
         .select(F.lit(t).alias("table_name"), F.col(key_column(t)).alias("row_id"), F.col("_rules").alias("rules"))
         for t in tables
     ]
