@@ -106,7 +106,6 @@ def rfm_segments(silver: RetailTables, **thresholds) -> DataFrame:
 
 def warehouse_customer_segments(gold: Warehouse, **thresholds) -> DataFrame:
     """Per customer key on fct_sales (all statuses): recency, orders, spend and segment."""
-    latest = gold.fct_sales.agg(F.max("date_key")).scalar()
     per_order = gold.fct_sales.groupBy("customer_key", "sales_order_id").agg(
         F.sum(amount()).alias("spend"), F.max("date_key").alias("date_key")
     )
@@ -115,6 +114,9 @@ def warehouse_customer_segments(gold: Warehouse, **thresholds) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.sum("spend").cast(TOTAL).alias("spend"),
     )
+    # The latest fact date is read off the per-customer rows, so the subquery
+    # shares their stages instead of scanning the facts again.
+    latest = per_customer.agg(F.max("last_key")).scalar()
     recency = F.datediff(date_of_key(latest), date_of_key("last_key"))
     return per_customer.select("customer_key", recency.alias("recency_days"), "orders", "spend").withColumn(
         "segment", rfm_segment(F.col("spend"), F.col("recency_days"), F.col("orders"), **thresholds)

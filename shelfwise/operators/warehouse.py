@@ -258,3 +258,13 @@ class PublishedWarehouse(Warehouse):
         if name not in self._cache:
             self._cache[name] = self.spark.read.parquet(f"{self.path}/{name}")
         return self._cache[name]
+
+
+def published_warehouse(spark: SparkSession, root: str) -> PublishedWarehouse:
+    """The newest committed gold version under a refresh root, for reports to read."""
+    from shelfwise.sources.sinks import latest_version
+
+    version = latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed gold version under {root}")
+    return PublishedWarehouse(spark, f"{root.rstrip('/')}/{version}")

@@ -12,6 +12,7 @@ from shelfwise.plans import gold as gold_plan
 from shelfwise.plans import jobs
 from shelfwise.plans.silver import write_silver
 from shelfwise.sources.raw import RetailTables
+from shelfwise.plans.silver import SilverTables
 from shelfwise.sources.sinks import latest_version
 from shelfwise.streaming import ledger as ledger_stream
 
@@ -101,3 +102,15 @@ def test_low_stock_alert_stream_matches_batch(spark, small_dir):
     assert joined.filter(F.col("s") != F.col("current_stock")).count() == 0
     bands = {r.stock_status for r in streamed.select("stock_status").distinct().collect()}
     assert bands <= {"Critical", "Urgent", "Restock Needed"}
+
+
+def test_reports_read_the_published_version(spark, small_dir):
+    from shelfwise.operators import finance
+    from shelfwise.operators.warehouse import published_warehouse
+
+    root = tempfile.mkdtemp(prefix="gold-pub-")
+    silver = write_silver(spark, small_dir, f"{root}/silver")
+    gold_plan.refresh_gold(spark, silver, f"{root}/gold")
+    published = published_warehouse(spark, f"{root}/gold")
+    built = Warehouse(SilverTables(spark, silver))
+    assert _rows(finance.store_performance(published)) == _rows(finance.store_performance(built))
