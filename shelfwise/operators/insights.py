@@ -89,17 +89,22 @@ def product_days_to_sell(gold: Warehouse, start: dt.date = dt.date(2025, 1, 1),
 
 
 def customer_kpis(gold: Warehouse, start: dt.date = dt.date(2025, 1, 1), end: dt.date = dt.date(2025, 12, 31),
-                  **thresholds) -> DataFrame:
+                  state: str | None = None, segment: str | None = None, **thresholds) -> DataFrame:
     """Average order value, VIP customers and Churn Risk revenue over [start, end].
 
-    Segments come from all history on the warehouse; the period filter applies
-    afterwards.
+    Segments come from all history on the warehouse; the period, the customer's
+    ``state`` and the ``segment`` filters apply afterwards.
     """
     segments = warehouse_customer_segments(gold, **thresholds).select("customer_key", "segment")
+    if segment is not None:
+        segments = segments.filter(F.col("segment") == segment)
     facts = gold.fct_sales.filter(F.col("date_key").between(_key(start), _key(end)))
+    if state is not None:
+        facts = facts.join(gold.dim_customer.filter(F.col("state") == state).select("customer_key"),
+                           "customer_key", "left_semi")
     per_customer = facts.groupBy("customer_key").agg(
         F.sum(amount()).alias("revenue"), F.count_distinct("sales_order_id").alias("orders")
-    ).join(segments, "customer_key", "left")
+    ).join(segments, "customer_key", "left" if segment is None else "inner")
     return per_customer.agg(
         ratio(F.sum("revenue"), F.sum("orders")).alias("avg_order_value"),
         F.count_if(F.col("segment") == SEGMENTS[0]).cast("bigint").alias("vip_customers"),
@@ -108,9 +113,26 @@ def customer_kpis(gold: Warehouse, start: dt.date = dt.date(2025, 1, 1), end: dt
     )
 
 
-def yoy_matrix(gold: Warehouse) -> DataFrame:
-    """Monthly revenue against the same calendar month one year earlier (NULL if none)."""
-    monthly = gold.fct_sales.groupBy(
+def yoy_matrix(gold: Warehouse, store: str | None = None, brand: str | None = None,
+               category: str | None = None) -> DataFrame:
+    """Monthly revenue against the same calendar month one year earlier (NULL if none).
+
+    Optional filters keep facts of stores with that name, products of that brand
+    and products of that category; the comparison is by calendar month, so a
+    month without sales never shifts it.
+    """
+    facts = gold.fct_sales
+    if store is not None:
+        facts = facts.join(gold.dim_store.filter(F.col("store_name") == store).select("store_key"),
+                           "store_key", "left_semi")
+    if brand is not None or category is not None:
+        products = gold.dim_product
+        if brand is not None:
+            products = products.filter(F.col("brand") == brand)
+        if category is not None:
+            products = products.filter(F.col("category_name") == category)
+        facts = facts.join(products.select("product_key"), "product_key", "left_semi")
+    monthly = facts.groupBy(
         (F.col("date_key") / 10000).cast("int").alias("year"),
         ((F.col("date_key") / 100) % 100).cast("int").alias("month"),
     ).agg(F.sum(amount()).cast(TOTAL).alias("revenue"))

@@ -201,44 +201,58 @@ def over_returned_lines(silver: RetailTables) -> DataFrame:
 VALIDATION_CHECKS = ("sales_rows", "product_rows", "orphan_sales_products", "orphan_inventory_dates", "revenue")
 
 
+def _check(spark, name: str, source, gold) -> DataFrame:
+    """One reconciliation row from two scalar figures."""
+    return spark.range(1).select(
+        F.lit(name).alias("check_name"),
+        source.cast(TOTAL).alias("source_value"),
+        gold.cast(TOTAL).alias("gold_value"),
+    ).withColumn("status", F.when(F.col("source_value") == F.col("gold_value"), "MATCH").otherwise("MISMATCH"))
+
+
+def _count(df: DataFrame):
+    return df.agg(F.count(F.lit(1))).scalar()
+
+
+def sales_count_check(silver: RetailTables, gold: Warehouse) -> DataFrame:
+    """Distinct source sales lines against fact rows."""
+    return _check(gold.spark, "sales_rows", _count(silver.sales_order_line), _count(gold.fct_sales))
+
+
+def product_count_check(silver: RetailTables, gold: Warehouse) -> DataFrame:
+    """Source product rows against product dimension rows."""
+    return _check(gold.spark, "product_rows", _count(silver.product), _count(gold.dim_product))
+
+
+def orphan_sales_products(gold: Warehouse) -> DataFrame:
+    """Sales facts without a product key (expected none)."""
+    orphans = gold.fct_sales.agg(F.count_if(F.col("product_key").isNull())).scalar()
+    return _check(gold.spark, "orphan_sales_products", F.lit(0), orphans)
+
+
+def orphan_inventory_dates(gold: Warehouse) -> DataFrame:
+    """Inventory facts whose date key is not in the calendar (expected none)."""
+    orphans = _count(gold.fct_inventory.join(gold.dim_date.select("date_key"), "date_key", "left_anti"))
+    return _check(gold.spark, "orphan_inventory_dates", F.lit(0), orphans)
+
+
+def revenue_check(silver: RetailTables, gold: Warehouse) -> DataFrame:
+    """Revenue of distinct source lines against revenue of the sales facts."""
+    source = F.coalesce(silver.sales_order_line.agg(F.sum(amount())).scalar(), F.lit(0))
+    target = F.coalesce(gold.fct_sales.agg(F.sum(amount())).scalar(), F.lit(0))
+    return _check(gold.spark, "revenue", source, target)
+
+
 def gold_validation_suite(silver: RetailTables, gold: Warehouse) -> DataFrame:
     """Reconcile silver and gold: row counts, orphan keys and total revenue.
 
-    Every figure is a scalar subquery; the five checks are unpivoted from one row.
+    Every figure is a scalar subquery over one table, so each check is a small
+    distributed aggregate; the five one-row checks are unioned.
     """
-    lines = silver.sales_order_line
-    src = lines.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(amount()).alias("revenue"))).scalar()
-    fact = gold.fct_sales.agg(
-        F.struct(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("product_key").isNull()).alias("orphans"),
-            F.sum(amount()).alias("revenue"),
-        )
-    ).scalar()
-    products = silver.product.agg(F.count(F.lit(1))).scalar()
-    dim_products = gold.dim_product.agg(F.count(F.lit(1))).scalar()
-    bad_dates = (
-        gold.fct_inventory.join(gold.dim_date.select("date_key"), "date_key", "left_anti")
-        .agg(F.count(F.lit(1))).scalar()
-    )
-    pairs = [
-        (src.getField("n"), fact.getField("n")),
-        (products, dim_products),
-        (F.lit(0), fact.getField("orphans")),
-        (F.lit(0), bad_dates),
-        (F.coalesce(src.getField("revenue"), F.lit(0)), F.coalesce(fact.getField("revenue"), F.lit(0))),
-    ]
-    row = gold.spark.range(1).select(
-        *[
-            F.struct(
-                F.lit(name).alias("check_name"),
-                s.cast(TOTAL).alias("source_value"),
-                g.cast(TOTAL).alias("gold_value"),
-            ).alias(f"c{i}")
-            for i, (name, (s, g)) in enumerate(zip(VALIDATION_CHECKS, pairs))
-        ]
-    )
-    checks = row.select(F.inline(F.array(*[F.col(f"c{i}") for i in range(len(pairs))])))
-    return checks.withColumn(
-        "status", F.when(F.col("source_value") == F.col("gold_value"), "MATCH").otherwise("MISMATCH")
-    )
+    return union_all([
+        sales_count_check(silver, gold),
+        product_count_check(silver, gold),
+        orphan_sales_products(gold),
+        orphan_inventory_dates(gold),
+        revenue_check(silver, gold),
+    ])

@@ -109,7 +109,7 @@ def supplier_fill_rate(spark: SparkSession, location: str) -> DataFrame:
 def report_format(spark: SparkSession, location: str) -> DataFrame:
     """annual_profit's money and margin as report display text."""
     profit = finance.annual_profit(_silver(spark, location))
-    return render(profit, currency=("revenue", "cogs", "profit"), percent=("margin",), keep=("year",))
+    return render(profit, {"revenue": "C2", "cogs": "C2", "profit": "C2", "margin": "P2"}, keep=("year",))
 
 
 # Customers and baskets -----------------------------------------------------------

@@ -90,9 +90,47 @@ def test_report_format_examples(spark):
         [(1, Decimal("-1234.50"), Decimal("2.345"), 0.125), (2, None, Decimal("1234567.005"), None)],
         "year int, revenue decimal(18,3), cogs decimal(18,3), margin double",
     )
-    rows = report_format(df, currency=("revenue", "cogs"), percent=("margin",), keep=("year",)).orderBy("year").collect()
+    rows = report_format(df, {"revenue": "C2", "cogs": "C", "margin": "P2"}, keep=("year",)).orderBy("year").collect()
     assert rows[0].revenue_text == "-$1,234.50"
     assert rows[0].cogs_text == "$2.35"
     assert rows[0].margin_text == "12.50%"
     assert rows[1].revenue_text is None and rows[1].margin_text is None
     assert rows[1].cogs_text == "$1,234,567.01"
+
+
+def test_number_and_whole_formats(spark):
+    from pyspark.sql import functions as F
+
+    from shelfwise.functions.formats import format_text
+
+    df = spark.createDataFrame([(Decimal("1234.5"), -0.0449)], "x decimal(18,2), p double")
+    row = df.select(
+        format_text(F.col("x"), "N0").alias("n0"), format_text(F.col("x"), "N1").alias("n1"),
+        format_text(F.col("x"), "C0").alias("c0"), format_text(F.col("p"), "P1").alias("p1"),
+        format_text(F.col("p"), "P0").alias("p0"),
+    ).first()
+    assert (row.n0, row.n1, row.c0, row.p1, row.p0) == ("1,235", "1,234.5", "$1,235", "-4.5%", "-4%")
+
+
+def test_yoy_matrix_filters_and_calendar_alignment(spark):
+    from shelfwise.operators.insights import customer_kpis, yoy_matrix
+
+    silver = bundle(
+        spark,
+        product=[product(1, brand="A"), product(2, brand="B")],
+        retail_store=[store(1, "North"), store(2, "South")],
+        shopper=[shopper(1)],
+        sales_order=[order(1, sid=1, when="2023-03-05 00:00:00"), order(2, sid=1, when="2024-03-07 00:00:00"),
+                     order(3, sid=2, when="2024-03-09 00:00:00")],
+        sales_order_line=[line(1, 1, 1, 1, 10), line(2, 2, 1, 1, 15), line(3, 3, 2, 1, 100)],
+    )
+    gold = Warehouse(silver)
+    rows = {(r.year, r.month): r for r in yoy_matrix(gold, store="North").collect()}
+    assert rows[(2024, 3)].prior_year_revenue == Decimal("10.00") and abs(rows[(2024, 3)].growth - 0.5) < 1e-12
+    assert {(r.year, r.month): r.revenue for r in yoy_matrix(gold, brand="B").collect()} == {
+        (2024, 3): Decimal("100.00")
+    }
+    kpis = customer_kpis(gold, start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31)).first()
+    assert abs(kpis.avg_order_value - 57.5) < 1e-12
+    none = customer_kpis(gold, start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31), state="nowhere").first()
+    assert none.avg_order_value is None and none.vip_customers == 0
