@@ -11,6 +11,12 @@ insights    dashboard measures
 operations  stock merges, purchase orders, receipts, payments, postings
 keys        surrogate keys and dense numbering
 present     display text for reports
+
+Reports whose size is bounded by the calendar, the stores, the categories or a
+top-k are returned sorted for reading. Outputs that grow with the data (one row
+per customer, product, product pair, snapshot row, order or shipment) are
+returned unsorted: a global sort would add a full range shuffle that only the
+final reader needs.
 """
 
 from importlib import resources

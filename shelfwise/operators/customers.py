@@ -101,7 +101,7 @@ def rfm_segments(silver: RetailTables, **thresholds) -> DataFrame:
     m = rfm_measures(silver)
     return m.withColumn(
         "segment", rfm_segment(F.col("spend"), F.col("recency_days"), F.col("orders"), **thresholds)
-    ).orderBy("segment", F.desc("spend"), "customer_id")
+    )
 
 
 def warehouse_customer_segments(gold: Warehouse, **thresholds) -> DataFrame:
@@ -177,7 +177,7 @@ def rfm_quintile_scores(silver: RetailTables, accuracy: int = 100000) -> DataFra
     return scored.withColumn(
         "rfm_code", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                              F.col("m_score").cast("string"))
-    ).orderBy("customer_id")
+    )
 
 
 def basket_attach_rate(silver: RetailTables, n: int | None = 50) -> DataFrame:
@@ -262,4 +262,4 @@ def approx_monthly_customers(silver: RetailTables, rsd: float = 0.01) -> DataFra
         F.approx_count_distinct("customer_id", rsd).alias("estimate"),
     )
     customers = F.least(F.greatest(F.col("estimate"), F.lit(1)), F.col("orders")).cast("bigint")
-    return agg.select("store_id", "month", "orders", customers.alias("customers")).orderBy("store_id", "month")
+    return agg.select("store_id", "month", "orders", customers.alias("customers"))

@@ -196,7 +196,6 @@ def product_list_margins(silver: RetailTables) -> DataFrame:
             "product_id", "product_name", "category_name", "parent_category_name", "unit_price", "standard_cost",
             ratio(F.col("unit_price") - F.col("standard_cost"), "unit_price").alias("margin"),
         )
-        .orderBy(F.desc_nulls_last("margin"), "product_id")
     )
 
 
@@ -224,7 +223,6 @@ def loss_making_products(silver: RetailTables) -> DataFrame:
             "product_name", "loss_lines", ratio("_net", "loss_lines").alias("avg_net_price"), "max_cost",
             ratio("_unit_margin", "loss_lines").alias("avg_unit_margin"), "total_margin",
         )
-        .orderBy("total_margin", "product_name")
     )
 
 
@@ -248,7 +246,6 @@ def profitable_products(silver: RetailTables) -> DataFrame:
             "product_name", ratio("_net", "_lines").alias("avg_net_price"), "max_cost",
             ratio("_profit", "_lines").alias("avg_unit_profit"),
         )
-        .orderBy(F.desc("avg_unit_profit"), "product_name")
     )
 
 

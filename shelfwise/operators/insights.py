@@ -59,7 +59,6 @@ def unrealized_revenue(gold: Warehouse) -> DataFrame:
             ratio("orders_with_both", "n_a").alias("attachment_rate"),
             ((F.col("n_a") - F.col("orders_with_both")) * F.col("unit_price")).cast(TOTAL).alias("unrealized_revenue"),
         )
-        .orderBy("product_a", "product_b")
     )
 
 
@@ -85,7 +84,7 @@ def product_days_to_sell(gold: Warehouse, start: dt.date = dt.date(2025, 1, 1),
         ratio(F.col("revenue") - F.col("cogs"), "revenue").alias("margin"),
         "closing_units",
         F.when(units != 0, F.col("closing_units").cast("double") * days / units.cast("double")).alias("days_to_sell"),
-    ).orderBy("product_key")
+    )
 
 
 def customer_kpis(gold: Warehouse, start: dt.date = dt.date(2025, 1, 1), end: dt.date = dt.date(2025, 12, 31),

@@ -82,7 +82,7 @@ def stock_health(silver: RetailTables, as_of: str = "2026-01-01 00:00:00", days:
     return rows.select(
         "store_id", "product_id", "on_hand", F.coalesce(rate, F.lit(0.0)).alias("daily_rate"),
         days_left.alias("days_to_stockout"), status.alias("status"),
-    ).orderBy("on_hand", "store_id", "product_id")
+    )
 
 
 def stock_movement_by_type(silver: RetailTables) -> DataFrame:
@@ -117,7 +117,6 @@ def store_product_stock_flow(silver: RetailTables) -> DataFrame:
     return (
         per_pair.groupBy("store_name", "product_name")
         .agg(*flow_columns(), F.sum("_all").cast("bigint").alias("current_stock"))
-        .orderBy("store_name", "product_name")
     )
 
 
@@ -148,7 +147,7 @@ def product_return_rate(silver: RetailTables) -> DataFrame:
     )
     return per_product.join(silver.product.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", "sold", "returned", decimal_ratio("returned", "sold", 4).alias("return_rate")
-    ).orderBy("product_id")
+    )
 
 
 def store_shrinkage(silver: RetailTables) -> DataFrame:

@@ -63,7 +63,6 @@ def inventory_reconciliation(silver: RetailTables) -> DataFrame:
         rows.filter(F.col("balance") != F.col("ledger_sum"))
         .select("product_id", "store_id", "balance", "ledger_sum",
                 (F.col("balance") - F.col("ledger_sum")).alias("variance"))
-        .orderBy("product_id", "store_id")
     )
 
 
@@ -75,7 +74,6 @@ def sales_before_opening(silver: RetailTables) -> DataFrame:
         .join(stores, "store_id")
         .filter(F.to_date("order_date") < F.col("opened_date"))
         .select("sales_order_id", "order_date", "store_name", "opened_date")
-        .orderBy("sales_order_id")
     )
 
 
@@ -194,7 +192,6 @@ def over_returned_lines(silver: RetailTables) -> DataFrame:
         .join(returns, "sales_order_line_id")
         .filter(F.col("returned") > F.col("quantity"))
         .select("sales_order_line_id", "quantity", "returned", "returns")
-        .orderBy("sales_order_line_id")
     )
 
 

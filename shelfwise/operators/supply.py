@@ -44,7 +44,6 @@ def shipment_delays(silver: RetailTables, critical_days: int = 7) -> DataFrame:
         .filter((F.col("days_late") > 0) | (F.col("shortfall") > 0))
         .select("supplier_name", "shipment_id", "purchase_order_id", F.col("days_late").cast("int").alias("days_late"),
                 "ordered", "received", "shortfall", status.alias("status"))
-        .orderBy(F.desc("days_late"), "supplier_name", "shipment_id", "purchase_order_id")
     )
 
 
