@@ -94,12 +94,14 @@ def fct_sales(silver: RetailTables) -> DataFrame:
         .join(silver.shopper.select("customer_id"), "customer_id", "left_semi")
         .select("sales_order_id", "store_id", "customer_id", date_key("order_date").alias("date_key"))
     )
-    lines = silver.sales_order_line.join(
-        returned_per_line(silver).select("sales_order_line_id", "returned"), "sales_order_line_id", "left"
-    )
+    # Lines meet their orders first, on the order partitioning their replay
+    # check already produced; returns (summed per line) join after that, and
+    # Catalyst drops that join entirely when a query does not read returns.
+    returns = returned_per_line(silver).select("sales_order_line_id", "returned")
     costs = silver.product.select("product_id", "standard_cost")
     return (
-        lines.join(orders, "sales_order_id")
+        silver.sales_order_line.join(orders, "sales_order_id")
+        .join(returns, "sales_order_line_id", "left")
         .join(costs, "product_id")
         .select(
             F.col("sales_order_line_id").alias("sales_line_key"),
