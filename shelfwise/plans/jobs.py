@@ -297,16 +297,14 @@ def _run_ledger_stream(spark: SparkSession, location: str, job: str, writer_for)
 
 
 def inventory_stream(spark: SparkSession, location: str) -> DataFrame:
-    """Stream the ledger into a versioned balance snapshot until all of it is read."""
+    """Stream the ledger into the balance change table until all of it is read; return balances."""
     silver = _silver(spark, location)
-    table = _run_ledger_stream(
-        spark, location, "inventory_stream", lambda root: ledger_stream.balance_writer(root, silver.inventory_balance)
-    )
-    return ledger_stream.read_balances(spark, table)
+    table = _run_ledger_stream(spark, location, "inventory_stream", ledger_stream.balance_writer)
+    return ledger_stream.read_balances(spark, table, silver.inventory_balance)
 
 
 def low_stock_alert_stream(spark: SparkSession, location: str) -> DataFrame:
-    """Stream the ledger into a versioned all-store low-stock list until all of it is read."""
+    """Stream the ledger into the low-stock change table until all of it is read; return the list."""
     silver = _silver(spark, location)
     table = _run_ledger_stream(
         spark, location, "low_stock_alert_stream",

@@ -9,10 +9,13 @@ late movements must still count, and sums commute, so arrival order does not
 matter.
 
 Each micro-batch (update mode) hands the pairs whose totals changed to a
-``foreachBatch`` writer, which publishes a new immutable version of the target
-table: the previous version with those pairs replaced. Versions are named by
-batch id and written before they are committed, so a replayed batch rewrites
-the same version and a restart never counts a movement twice.
+``foreachBatch`` writer. The writer appends only those pairs, with their
+*absolute* values, to a change table partitioned by batch id, then records the
+batch in a commit log. The current table is the newest committed row per key,
+picked with a distributed ``max_by``; ``compact`` folds the changes into a new
+snapshot so reads stay short. A replayed batch rewrites its own partition with
+the same rows, so a restart never counts a movement twice, and a batch that
+failed before its commit is never read.
 """
 
 from __future__ import annotations
@@ -23,9 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.inventory import ALL_STORE_BANDS, _band
 from shelfwise.sources.schemas import RAW_SCHEMAS
-from shelfwise.sources.sinks import COMMIT_LOG, latest_version, publish_version
+from shelfwise.sources.sinks import COMMIT_LOG, publish_version
 
 LEDGER = "inventory_transaction"
+CHANGES = "changes"
+COMPACTED = "compacted"
+PAIR = ["product_id", "store_id"]
 
 
 def ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,88 +46,97 @@ def running_ledger_sums(movements: DataFrame) -> DataFrame:
     """Absolute ledger total per (product_id, store_id), each movement id counted once."""
     return (
         movements.dropDuplicates(["transaction_id"])
-        .groupBy("product_id", "store_id")
+        .groupBy(*PAIR)
         .agg(F.sum("quantity_change").cast("bigint").alias("ledger_sum"))
     )
 
 
-def _version(batch_id: int) -> str:
+def _batch_name(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def _previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The newest committed version older than this batch (a replay ignores its own)."""
+def _committed(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
+    """(newest committed batch, newest compaction) under ``root``."""
     try:
         log = spark.read.schema("version string").json(f"{root}/{COMMIT_LOG}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+            return None, None
         raise
-    return log.filter(F.col("version") < _version(batch_id)).agg(F.max("version")).first()[0]
-
-
-def _publish(spark: SparkSession, root: str, batch_id: int, table: DataFrame) -> None:
-    version = _version(batch_id)
-    table.write.mode("overwrite").parquet(f"{root}/{version}/table")
-    publish_version(spark, root, version)
-
-
-def balance_writer(root: str, opening: DataFrame):
-    """A ``foreachBatch`` function that upserts absolute balances into a versioned snapshot.
-
-    The snapshot keeps the opening balance and the ledger total apart, so a
-    balance is always opening + total and rewriting a pair is idempotent.
-    """
+    row = log.agg(
+        F.max(F.when(F.col("version").startswith("b"), F.col("version"))).alias("batch"),
+        F.max(F.when(F.col("version").startswith("c"), F.col("version"))).alias("compaction"),
+    ).first()
+    return row["batch"], row["compaction"]
+
+
+def write_changes(changed: DataFrame, root: str, batch_id: int) -> None:
+    """Append one batch of changed rows (absolute values) and commit the batch."""
+    spark = changed.sparkSession
+    name = _batch_name(batch_id)
+    changed.write.mode("overwrite").parquet(f"{root}/{CHANGES}/batch={name}")
+    publish_version(spark, root, name)
+
+
+def current_rows(spark: SparkSession, root: str, keys: list[str], values: list[str],
+                 schema: str) -> DataFrame:
+    """The newest committed row per key: the compacted snapshot overlaid with later changes."""
+    newest, compaction = _committed(spark, root)
+    empty = spark.createDataFrame([], schema)
+    if newest is None:
+        return empty
+    upto = compaction[1:] if compaction else None
+    changes = spark.read.schema(f"{schema}, batch string").parquet(f"{root}/{CHANGES}")
+    changes = changes.filter(F.col("batch") <= newest)
+    if upto is not None:
+        base = spark.read.schema(schema).parquet(f"{root}/{COMPACTED}/{compaction}").withColumn("batch", F.lit(upto))
+        changes = changes.filter(F.col("batch") > upto).unionByName(base)
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str) -> None:
+    """Fold all committed changes into a new snapshot named after the newest batch."""
+    newest, _ = _committed(spark, root)
+    if newest is None:
+        return
+    name = "c" + newest
+    current_rows(spark, root, keys, values, schema).write.mode("overwrite").parquet(f"{root}/{COMPACTED}/{name}")
+    publish_version(spark, root, name)
+
+
+BALANCE_SCHEMA = "product_id bigint, store_id bigint, ledger_sum bigint, touched_at timestamp_ntz"
+ALERT_SCHEMA = "store_id bigint, product_id bigint, current_stock bigint, stock_status string"
+
+
+def balance_writer(root: str):
+    """A ``foreachBatch`` function recording each changed pair's absolute ledger total."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        prev = _previous_version(spark, root, batch_id)
-        if prev is None:
-            base = opening.select(
-                "product_id", "store_id", F.col("quantity_on_hand").cast("bigint").alias("opening"),
-                F.lit(0).cast("bigint").alias("ledger_sum"), "last_updated",
-            )
-        else:
-            base = spark.read.parquet(f"{root}/{prev}/table")
-        updates = changed.select("product_id", "store_id", F.col("ledger_sum").alias("_new"),
-                                 F.lit(True).alias("_touched"))
-        merged = base.join(updates, ["product_id", "store_id"], "full").select(
-            "product_id", "store_id",
-            F.coalesce(F.col("opening"), F.lit(0).cast("bigint")).alias("opening"),
-            F.coalesce(F.col("_new"), F.col("ledger_sum"), F.lit(0).cast("bigint")).alias("ledger_sum"),
-            F.when(F.col("_touched"), F.localtimestamp()).otherwise(F.col("last_updated")).alias("last_updated"),
-        )
-        _publish(spark, root, batch_id, merged)
+        write_changes(changed.select(*PAIR, "ledger_sum", F.localtimestamp().alias("touched_at")), root, batch_id)
 
     return write
 
 
 def alert_writer(root: str, products: DataFrame, stores: DataFrame, threshold: int = 2000):
-    """A ``foreachBatch`` function that keeps the all-store low-stock list current.
+    """A ``foreachBatch`` function keeping the all-store low-stock list current.
 
-    Changed pairs are re-banded from their absolute totals: a pair below the
-    threshold (with an existing product and store) replaces its old row, and a
-    pair that rose to the threshold or above leaves the list.
+    Each changed pair is re-banded from its absolute total: below the threshold
+    (with an existing product and store) it is (re)listed, otherwise its row is
+    replaced by a removal marker (NULL status), so pairs rising to the
+    threshold leave the list.
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        prev = _previous_version(spark, root, batch_id)
-        fresh = (
-            changed.join(products.select("product_id"), "product_id", "left_semi")
-            .join(stores.select("store_id"), "store_id", "left_semi")
-            .filter(F.col("ledger_sum") < threshold)
-            .select("store_id", "product_id", F.col("ledger_sum").alias("current_stock"))
-            .withColumn("stock_status", _band(F.col("current_stock"), ALL_STORE_BANDS))
+        known = changed.join(products.select("product_id"), "product_id", "left_semi").join(
+            stores.select("store_id"), "store_id", "left_semi"
         )
-        if prev is None:
-            table = fresh
-        else:
-            kept = spark.read.parquet(f"{root}/{prev}/table").join(
-                changed.select("product_id", "store_id"), ["product_id", "store_id"], "left_anti"
-            )
-            table = kept.unionByName(fresh)
-        _publish(spark, root, batch_id, table)
+        listed = F.col("ledger_sum") < threshold
+        rows = known.select(
+            "store_id", "product_id", F.col("ledger_sum").alias("current_stock"),
+            F.when(listed, _band(F.col("ledger_sum"), ALL_STORE_BANDS)).alias("stock_status"),
+        )
+        write_changes(rows, root, batch_id)
 
     return write
 
@@ -141,23 +156,27 @@ def start_ledger_job(movements: DataFrame, writer, checkpoint: str, available_no
     return stream.start()
 
 
-def read_balances(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
-    """The current (or a given) version of the streamed snapshot as balances."""
-    chosen = version or latest_version(spark, root)
-    if chosen is None:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
-    t = spark.read.parquet(f"{root}/{chosen}/table")
-    return t.select(
-        "product_id", "store_id", (F.col("opening") + F.col("ledger_sum")).cast("bigint").alias("quantity_on_hand"),
-        "last_updated",
+def read_balances(spark: SparkSession, root: str, opening: DataFrame) -> DataFrame:
+    """Current balances: opening snapshot plus the newest committed ledger total per pair."""
+    totals = current_rows(spark, root, PAIR, ["ledger_sum", "touched_at"], BALANCE_SCHEMA)
+    base = opening.select(*PAIR, "quantity_on_hand", "last_updated")
+    return base.join(totals, PAIR, "full").select(
+        *PAIR,
+        (F.coalesce(F.col("quantity_on_hand").cast("bigint"), F.lit(0))
+         + F.coalesce(F.col("ledger_sum"), F.lit(0))).alias("quantity_on_hand"),
+        F.coalesce(F.col("touched_at"), F.col("last_updated")).alias("last_updated"),
     )
 
 
-def read_alerts(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
-    """The current (or a given) version of the streamed low-stock list."""
-    chosen = version or latest_version(spark, root)
-    if chosen is None:
-        raise FileNotFoundError(f"no committed alert list under {root}")
-    return spark.read.parquet(f"{root}/{chosen}/table").select(
-        "store_id", "product_id", "current_stock", "stock_status"
-    )
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The current low-stock list."""
+    rows = current_rows(spark, root, ["store_id", "product_id"], ["current_stock", "stock_status"], ALERT_SCHEMA)
+    return rows.filter(F.col("stock_status").isNotNull())
+
+
+def compact_balances(spark: SparkSession, root: str) -> None:
+    compact(spark, root, PAIR, ["ledger_sum", "touched_at"], BALANCE_SCHEMA)
+
+
+def compact_alerts(spark: SparkSession, root: str) -> None:
+    compact(spark, root, ["store_id", "product_id"], ["current_stock", "stock_status"], ALERT_SCHEMA)

@@ -74,19 +74,44 @@ def test_inventory_stream_restarts_without_double_counting(spark, small_dir):
     parts = _split_ledger(spark, small_dir, f"{work}/all", 4)
     landing = f"{work}/landing"
     os.makedirs(landing)
-    writer = ledger_stream.balance_writer(f"{work}/table", silver.inventory_balance)
+    writer = ledger_stream.balance_writer(f"{work}/table")
+    batch = operations.inventory_merge(silver.inventory_balance, silver.inventory_transaction).select(
+        "product_id", "store_id", "quantity_on_hand"
+    )
     # First run sees two files, the second run the rest; the checkpoint carries the state.
     for p in parts[:2]:
         os.symlink(p, f"{landing}/{os.path.basename(p)}")
     _stream_into(spark, f"{landing}/*/*.parquet", work, writer)
+    ledger_stream.compact_balances(spark, f"{work}/table")
     for p in parts[2:]:
         os.symlink(p, f"{landing}/{os.path.basename(p)}")
     _stream_into(spark, f"{landing}/*/*.parquet", work, writer)
-    streamed = ledger_stream.read_balances(spark, f"{work}/table").select("product_id", "store_id", "quantity_on_hand")
-    batch = operations.inventory_merge(silver.inventory_balance, silver.inventory_transaction).select(
-        "product_id", "store_id", "quantity_on_hand"
+    streamed = ledger_stream.read_balances(spark, f"{work}/table", silver.inventory_balance)
+    assert _rows(streamed.select("product_id", "store_id", "quantity_on_hand")) == _rows(batch)
+    untouched = streamed.join(silver.inventory_transaction.select("product_id", "store_id").distinct(),
+                              ["product_id", "store_id"], "left_anti")
+    snapshot = silver.inventory_balance.select("product_id", "store_id", "last_updated")
+    assert _rows(untouched.select("product_id", "store_id", "last_updated")) == _rows(
+        snapshot.join(untouched.select("product_id", "store_id"), ["product_id", "store_id"])
     )
-    assert _rows(streamed) == _rows(batch)
+    ledger_stream.compact_balances(spark, f"{work}/table")
+    again = ledger_stream.read_balances(spark, f"{work}/table", silver.inventory_balance)
+    assert _rows(again.select("product_id", "store_id", "quantity_on_hand")) == _rows(batch)
+
+
+def test_replayed_batch_is_not_counted_twice(spark):
+    work = tempfile.mkdtemp(prefix="replay-")
+    rows = spark.createDataFrame([(1, 1, 5), (1, 2, -3)], "product_id bigint, store_id bigint, ledger_sum bigint")
+    writer = ledger_stream.balance_writer(work)
+    writer(rows, 0)
+    writer(rows, 0)  # the same batch again, as after a crash before the stream's own commit
+    later = spark.createDataFrame([(1, 1, 9)], "product_id bigint, store_id bigint, ledger_sum bigint")
+    writer(later, 1)
+    opening = spark.createDataFrame([(1, 1, 10, None)], "product_id bigint, store_id bigint, quantity_on_hand int, "
+                                                         "last_updated timestamp_ntz")
+    got = {(r.product_id, r.store_id): r.quantity_on_hand for r in
+           ledger_stream.read_balances(spark, work, opening).collect()}
+    assert got == {(1, 1): 19, (1, 2): -3}
 
 
 def test_low_stock_alert_stream_matches_batch(spark, small_dir):
