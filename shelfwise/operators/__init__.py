@@ -22,7 +22,7 @@ final reader needs.
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_restatements() -> dict[str, str]:
     """DuckDB SQL that restates some jobs over the raw tables (one view per table name).
 
     Each ``<job>.sql`` file sits beside the operator modules; tests compare the

@@ -4,10 +4,10 @@ over the same raw tables, at a small scale and on tables full of odd rows."""
 import pytest
 
 from compare import compare_rows, duckdb_result
-from shelfwise.operators import reference_sql
+from shelfwise.operators import sql_restatements
 from shelfwise.plans import jobs
 
-SQL = reference_sql()
+SQL = sql_restatements()
 
 
 def _check(spark, location, name):
