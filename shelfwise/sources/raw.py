@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfwise.sources.schemas import RAW_SCHEMAS, REPLAYED_TABLES, key_column
 
@@ -48,6 +49,11 @@ def collapse_replays(df: DataFrame, table: str) -> DataFrame:
         return df
     by = REPLAY_PARTITION[table]
     keys = [by] if by == key_column(table) else [by, key_column(table)]
+    # Copies are equal in every column, so text columns can join the keys: the
+    # other columns then ride along as fixed-width aggregation buffers, and the
+    # de-duplication stays a hash aggregate instead of sorting every partition.
+    keys += [f.name for f in RAW_SCHEMAS[table].fields
+             if isinstance(f.dataType, StringType) and f.name not in keys]
     # The keys are never NULL; saying so keeps every use of this table the same
     # plan (joins would otherwise add the check to some uses only), so Spark can
     # reuse one shuffle for all of them.
