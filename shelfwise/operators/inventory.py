@@ -210,24 +210,36 @@ def low_stock_store(gold: Warehouse, store_name: str = "Web Shop", threshold: in
     )
 
 
+def _with_subtotals(detail: DataFrame, sets: list[list[str]], keys: list[str], levels: dict[int, str],
+                    columns: list[str]) -> DataFrame:
+    """Detail rows plus one subtotal row per grouping set (one aggregate with grouping sets).
+
+    Only the requested levels are computed, and the text status is not
+    aggregated, so the subtotal aggregate stays hash-based.
+    """
+    totals = detail.groupingSets(sets, *keys).agg(
+        F.sum("current_stock").cast("bigint").alias("current_stock"), F.grouping_id().alias("_gid")
+    )
+    level = None
+    for gid, name in levels.items():
+        level = F.when(F.col("_gid") == gid, name) if level is None else level.when(F.col("_gid") == gid, name)
+    subtotals = totals.select(
+        level.alias("level"), *keys, *[F.lit(None).cast("string").alias(c) for c in columns if c not in keys],
+        "current_stock", F.lit(None).cast("string").alias("stock_status"),
+    )
+    rows = detail.select(F.lit("detail").alias("level"), *keys,
+                         *[c for c in columns if c not in keys], "current_stock", "stock_status")
+    return rows.unionByName(subtotals)
+
+
 def low_stock_store_totals(gold: Warehouse, store_name: str = "Web Shop", threshold: int = 150) -> DataFrame:
-    """The one-store report plus a subtotal per category and a grand total (one rollup)."""
+    """The one-store report plus a subtotal per category and a grand total."""
     detail = low_stock_store(gold, store_name, threshold)
-    rolled = detail.rollup("category_name", "product_name", "sku").agg(
-        F.sum("current_stock").cast("bigint").alias("current_stock"),
-        F.max("stock_status").alias("stock_status"),
-        F.grouping_id().alias("_gid"),
-    )
-    level = F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 3, "category").when(F.col("_gid") == 7, "total")
-    return (
-        rolled.withColumn("level", level)
-        .filter(F.col("level").isNotNull())
-        .select(
-            "level", "category_name", "product_name", "sku", "current_stock",
-            F.when(F.col("_gid") == 0, F.col("stock_status")).alias("stock_status"),
-        )
-        .orderBy(F.asc_nulls_last("category_name"), F.desc(F.col("level") == "detail"), "current_stock")
+    out = _with_subtotals(
+        detail, [["category_name"], []], ["category_name"], {0: "category", 1: "total"},
+        ["category_name", "product_name", "sku"],
     )
+    return out.orderBy(F.asc_nulls_last("category_name"), F.desc(F.col("level") == "detail"), "current_stock")
 
 
 def low_stock_all_stores(gold: Warehouse, threshold: int = 2000) -> DataFrame:
@@ -244,23 +256,12 @@ def low_stock_all_stores(gold: Warehouse, threshold: int = 2000) -> DataFrame:
 
 
 def low_stock_all_stores_totals(gold: Warehouse, threshold: int = 2000) -> DataFrame:
-    """The all-store report plus category and store subtotals and a grand total (one rollup)."""
+    """The all-store report plus category and store subtotals and a grand total."""
     detail = low_stock_all_stores(gold, threshold)
-    rolled = detail.rollup("store_name", "category_name", "product_name", "sku").agg(
-        F.sum("current_stock").cast("bigint").alias("current_stock"),
-        F.max("stock_status").alias("stock_status"),
-        F.grouping_id().alias("_gid"),
-    )
-    level = (
-        F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 3, "category")
-        .when(F.col("_gid") == 7, "store").when(F.col("_gid") == 15, "total")
-    )
-    return (
-        rolled.withColumn("level", level)
-        .filter(F.col("level").isNotNull())
-        .orderBy(F.asc_nulls_last("store_name"), F.asc_nulls_last("category_name"), "_gid", "current_stock")
-        .select(
-            "level", "store_name", "category_name", "product_name", "sku", "current_stock",
-            F.when(F.col("_gid") == 0, F.col("stock_status")).alias("stock_status"),
-        )
+    out = _with_subtotals(
+        detail, [["store_name", "category_name"], ["store_name"], []], ["store_name", "category_name"],
+        {0: "category", 1: "store", 3: "total"}, ["store_name", "category_name", "product_name", "sku"],
     )
+    rank = F.when(F.col("level") == "detail", 0).when(F.col("level") == "category", 1).when(
+        F.col("level") == "store", 2).otherwise(3)
+    return out.orderBy(F.asc_nulls_last("store_name"), F.asc_nulls_last("category_name"), rank, "current_stock")

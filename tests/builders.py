@@ -1,4 +1,7 @@
-"""Small hand-built retail tables for unit tests."""
+"""Small hand-built retail tables for unit tests.
+
+All names, emails and figures here are made up for the tests.
+"""
 
 from __future__ import annotations
 
