@@ -183,11 +183,11 @@ def rfm_quintile_scores(silver: RetailTables, accuracy: int = 100000) -> DataFra
 def basket_attach_rate(silver: RetailTables, n: int | None = 50) -> DataFrame:
     """Directed line pairs within an order, per lead product and attached product name.
 
-    Each order is reduced to (order, product, line count) where its lines already
-    sit (replayed lines are collapsed on the order's partitioning), and paired
-    with itself there: product pair (a, b) gets c(a) x c(b) line pairs. Only
-    then are the pair totals, one row per product pair, named through the
-    product table and summed per attached name.
+    Each order is first reduced to (order, product, line count), combining
+    map-side, and paired with itself on the order: product pair (a, b) gets
+    c(a) x c(b) line pairs, so an order emits one row per pair of distinct
+    products, not per pair of lines. Only then are the pair totals, one row per
+    product pair, named through the product table and summed per attached name.
     """
     per_order = silver.sales_order_line.groupBy("sales_order_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
     lead = per_order.select("sales_order_id", F.col("product_id").alias("lead_product_id"), F.col("c").alias("ca"))

@@ -30,35 +30,28 @@ def table_scan(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     return spark.read.schema(RAW_SCHEMAS[table]).format(fmt).load(table_path(location, table, fmt))
 
 
-# Column each replayed table is shuffled on to drop its copies. Sales lines go to
-# their order, so the shuffle also serves the line-to-order join and per-order
-# work that follow (an order's lines are few, so no partition gets hot). Ledger
-# rows go by their own unique id: grouping them by product or store instead
-# would put a hot product's or store's rows into one task.
-REPLAY_PARTITION = {"sales_order_line": "sales_order_id", "inventory_transaction": "transaction_id"}
-
-
 def collapse_replays(df: DataFrame, table: str) -> DataFrame:
     """Keep one copy of each replayed row.
 
-    Replayed rows are exact copies sharing the table's id, so deduplicating on
-    the id (plus the partition column, which copies share) equals deduplicating
-    whole rows, and runs inside the partitions of a single shuffle.
+    Replayed rows are exact copies sharing the table's id, so de-duplicating on
+    the id equals de-duplicating whole rows. The aggregate runs map-side first,
+    so copies collapse inside each input split before anything is shuffled: even
+    if one row were replayed into a third of the table, no task would receive
+    more than one copy per split. The shuffle is then on the (unique) id, which
+    spreads rows evenly.
     """
     if table not in REPLAYED_TABLES:
         return df
-    by = REPLAY_PARTITION[table]
-    keys = [by] if by == key_column(table) else [by, key_column(table)]
+    key = key_column(table)
     # Copies are equal in every column, so text columns can join the keys: the
     # other columns then ride along as fixed-width aggregation buffers, and the
     # de-duplication stays a hash aggregate instead of sorting every partition.
-    keys += [f.name for f in RAW_SCHEMAS[table].fields
-             if isinstance(f.dataType, StringType) and f.name not in keys]
-    # The keys are never NULL; saying so keeps every use of this table the same
+    keys = [key] + [f.name for f in RAW_SCHEMAS[table].fields
+                    if isinstance(f.dataType, StringType) and f.name != key]
+    # The id is never NULL; saying so keeps every use of this table the same
     # plan (joins would otherwise add the check to some uses only), so Spark can
     # reuse one shuffle for all of them.
-    present = F.col(by).isNotNull() & F.col(key_column(table)).isNotNull()
-    return df.filter(present).repartition(by).dropDuplicates(keys)
+    return df.filter(F.col(key).isNotNull()).dropDuplicates(keys)
 
 
 class RetailTables:
