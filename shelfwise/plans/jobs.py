@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import customers, finance, insights, inventory, operations, quality, returns, supply
+from shelfwise.operators.keys import number_rows
 from shelfwise.operators.present import report_format as render
 from shelfwise.operators.warehouse import Warehouse
 from shelfwise.operators import warehouse
@@ -313,40 +314,91 @@ def low_stock_alert_stream(spark: SparkSession, location: str) -> DataFrame:
     return ledger_stream.read_alerts(spark, table)
 
 
-def _append(spark: SparkSession, job: str, table: str, rows: DataFrame) -> DataFrame:
-    """Append ``rows`` to ``table`` in a new run folder and return them read back."""
-    path = f"{run_dir(spark, job)}/{table}"
+def _new_ids(rows: DataFrame, existing: DataFrame, id_col: str, order_cols: list[str]) -> DataFrame:
+    """Number new rows after the largest existing id, in ``order_cols`` order (a total order)."""
+    top = F.coalesce(existing.agg(F.max(id_col)).scalar(), F.lit(0)).cast("bigint")
+    return number_rows(rows, order_cols, start=top, name=id_col)
+
+
+def _append(path: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to the table at ``path`` and return the table read back."""
     table_write(rows, path, mode="append")
-    return spark.read.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+PO_LINE_COLUMNS = ["store_id", "product_id", "supplier_id", "order_date", "expected_delivery_date", "po_status",
+                   "quantity_ordered", "unit_cost"]
+
+
+def _append_purchase_orders(spark: SparkSession, silver: RetailTables, job: str, lines: DataFrame) -> DataFrame:
+    """Append one new purchase order per store and its lines, with new ids; return the lines."""
+    root = run_dir(spark, job)
+    headers = _new_ids(
+        lines.select("store_id", "supplier_id", "order_date", "expected_delivery_date", "po_status").distinct(),
+        silver.purchase_order, "purchase_order_id", ["store_id"],
+    )
+    _append(f"{root}/purchase_order", headers.select(
+        "purchase_order_id", "supplier_id", "store_id", "order_date", "expected_delivery_date", "po_status"))
+    numbered = _new_ids(
+        lines.join(headers.select("store_id", "purchase_order_id"), "store_id"),
+        silver.purchase_order_line, "po_line_id", ["store_id", "product_id"],
+    )
+    written = _append(f"{root}/purchase_order_line", numbered.select(
+        "po_line_id", "purchase_order_id", *PO_LINE_COLUMNS))
+    return written.select(*PO_LINE_COLUMNS)
+
+
+def _append_movements(spark: SparkSession, silver: RetailTables, job: str, movements: DataFrame,
+                      reference: str) -> DataFrame:
+    """Append stock movements to a ledger table with new transaction ids; return them."""
+    root = run_dir(spark, job)
+    numbered = _new_ids(movements, silver.raw("inventory_transaction"), "transaction_id", [reference])
+    written = _append(f"{root}/inventory_transaction", numbered)
+    return written.select(*movements.columns)
 
 
 def post_sales_to_ledger(spark: SparkSession, location: str) -> DataFrame:
-    return _append(spark, "post_sales_to_ledger", "inventory_transaction",
-                   operations.post_sales_to_ledger(_silver(spark, location)))
+    silver = _silver(spark, location)
+    return _append_movements(spark, silver, "post_sales_to_ledger", operations.post_sales_to_ledger(silver),
+                             "reference_sales_line_id")
 
 
 def post_receipts_to_ledger(spark: SparkSession, location: str) -> DataFrame:
-    return _append(spark, "post_receipts_to_ledger", "inventory_transaction",
-                   operations.post_receipts_to_ledger(_silver(spark, location)))
+    silver = _silver(spark, location)
+    return _append_movements(spark, silver, "post_receipts_to_ledger", operations.post_receipts_to_ledger(silver),
+                             "reference_shipment_line_id")
 
 
 def opening_stock_orders(spark: SparkSession, location: str) -> DataFrame:
-    return _append(spark, "opening_stock_orders", "purchase_order_line",
-                   operations.opening_stock_orders(_silver(spark, location)))
+    silver = _silver(spark, location)
+    return _append_purchase_orders(spark, silver, "opening_stock_orders", operations.opening_stock_orders(silver))
 
 
 def replenishment_orders(spark: SparkSession, location: str) -> DataFrame:
-    return _append(spark, "replenishment_orders", "purchase_order_line",
-                   operations.replenishment_orders(_silver(spark, location)))
+    silver = _silver(spark, location)
+    return _append_purchase_orders(spark, silver, "replenishment_orders", operations.replenishment_orders(silver))
 
 
 def receive_purchase_orders(spark: SparkSession, location: str) -> DataFrame:
-    lines = operations.replenishment_orders(_silver(spark, location))
-    return _append(spark, "receive_purchase_orders", "goods_receipt", operations.receive_purchase_orders(lines))
+    """Receive the replenishment lines: one new shipment per store's order, one receipt per line."""
+    silver = _silver(spark, location)
+    receipts = operations.receive_purchase_orders(operations.replenishment_orders(silver))
+    root = run_dir(spark, "receive_purchase_orders")
+    shipments = _new_ids(receipts.select("store_id").distinct(), silver.goods_receipt, "shipment_id", ["store_id"])
+    numbered = _new_ids(receipts.join(shipments, "store_id"), silver.goods_receipt, "shipment_line_id",
+                        ["store_id", "product_id"])
+    written = _append(f"{root}/goods_receipt", numbered)
+    return written.select(*receipts.columns)
 
 
 def order_payments(spark: SparkSession, location: str) -> DataFrame:
-    return _append(spark, "order_payments", "payment", operations.order_payments(_silver(spark, location)))
+    """Append one payment per order with lines, with new payment ids; return the payments."""
+    silver = _silver(spark, location)
+    payments = operations.order_payments(silver)
+    root = run_dir(spark, "order_payments")
+    empty = spark.createDataFrame([], "payment_id bigint")
+    written = _append(f"{root}/payment", _new_ids(payments, empty, "payment_id", ["sales_order_id"]))
+    return written.select(*payments.columns)
 
 
 def prune_empty_orders(spark: SparkSession, location: str) -> DataFrame:
