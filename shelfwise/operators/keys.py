@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sources.sinks import shared_dir
+
 
 def number_rows(df: DataFrame, order_cols: list[str], start: Column | int = 0, name: str = "row_number") -> DataFrame:
     """Add ``name`` = start + 1, + 2, ... following ``order_cols`` ascending (a total order)."""
+    shared_dir(df.sparkSession)  # checkpoint() below needs the shared folder registered
     ranged = (
         df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
