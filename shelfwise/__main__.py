@@ -14,6 +14,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from shelfwise.plans import jobs
+from shelfwise.plans.session import apply_cluster_settings
 
 
 def available_jobs() -> list[str]:
@@ -29,8 +30,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("location", help="folder holding the raw tables as <table>.parquet")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+    parser.add_argument("--cluster-settings", action="store_true",
+                        help="apply the large-cluster session settings the session was not given")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"shelfwise-{args.job}").getOrCreate()
+    if args.cluster_settings:
+        apply_cluster_settings(spark)
     result = getattr(jobs, args.job)(spark, args.location)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
