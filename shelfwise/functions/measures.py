@@ -37,11 +37,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
 
 
-def round_half_up(c: str | Column, scale: int, precision: int = 18) -> Column:
-    """Round half away from zero to ``scale`` decimals as ``decimal(precision, scale)``."""
-    return F.round(col(c).cast("decimal(38,10)"), scale).cast(f"decimal({precision},{scale})")
-
-
 # Ratios are divided as decimal(24,4) / decimal(24,4), which Spark carries at 14
 # decimals (wider operands would leave it only 6), so rounding to the result
 # scale afterwards is exact.
@@ -95,11 +90,3 @@ def in_calendar(c: str | Column, start: dt.date = CALENDAR_START, end: dt.date =
     lo = ts(dt.datetime.combine(start, dt.time()))
     hi = ts(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
     return (col(c) >= lo) & (col(c) < hi)
-
-
-def flow_sum(kind: str, quantity: str = "quantity_change", type_col: str = "transaction_type",
-             default_zero: bool = True) -> Column:
-    """Sum of the signed quantity of one movement type (types compare exactly)."""
-    picked = F.when(F.col(type_col) == kind, F.col(quantity))
-    total = F.sum(picked)
-    return F.coalesce(total, F.lit(0)).cast("bigint") if default_zero else total.cast("bigint")

@@ -21,7 +21,6 @@ from shelfwise.functions.measures import (
     CALENDAR_START,
     TOTAL,
     amount,
-    date_key,
     date_of_key,
     money_sum,
     decimal_ratio,
