@@ -52,16 +52,23 @@ def _new_po_lines(rows: DataFrame, order_date: dt.date, expected_date: dt.date,
 
 def opening_stock_orders(silver: RetailTables, order_date: dt.date = dt.date(2022, 12, 15),
                          expected_date: dt.date = dt.date(2022, 12, 30), qty: int = 50,
-                         supplier_id: int = 1) -> DataFrame:
+                         supplier_id: int = 1, buckets: int = 256) -> DataFrame:
     """One opening PO line for every (store, product), at standard cost.
 
-    The result is by definition every store times every product, so it is the
-    one place the library pairs two tables without a key; its size is exactly
-    the output's.
+    The result is every store times every product by definition. It is built as
+    an equi-join on product buckets: each product falls in one of ``buckets``
+    buckets by its id, each store row is repeated once per bucket, and the join
+    pairs them bucket by bucket, so the work spreads over as many tasks as there
+    are buckets and no task holds more than its slice of the output.
     """
-    stores = silver.retail_store.select("store_id")
-    products = silver.product.select("product_id", "standard_cost")
-    return _new_po_lines(products.crossJoin(stores), order_date, expected_date, qty, supplier_id)
+    stores = silver.retail_store.select(
+        "store_id", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bucket")
+    )
+    products = silver.product.select(
+        "product_id", "standard_cost", F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int").alias("_bucket")
+    )
+    pairs = products.join(stores, "_bucket").drop("_bucket")
+    return _new_po_lines(pairs, order_date, expected_date, qty, supplier_id)
 
 
 def sellable_assortment(silver: RetailTables) -> DataFrame:

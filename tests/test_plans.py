@@ -45,3 +45,15 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(jobs.store_shrinkage(spark, f"{data_dir}/sf0.001"))
     scan_lines = [line for line in plan.splitlines() if "FileScan parquet" in line and "product" in line]
     assert all("product_name" not in line and "brand" not in line for line in scan_lines)
+
+
+def test_store_by_product_lines_join_on_buckets(spark, data_dir):
+    from shelfwise.operators.operations import opening_stock_orders
+    from shelfwise.sources.raw import RetailTables
+
+    silver = RetailTables(spark, f"{data_dir}/sf0.001")
+    df = opening_stock_orders(silver, buckets=8)
+    plan = _plan(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert df.count() == silver.retail_store.count() * silver.product.count()
+    assert df.select("store_id", "product_id").distinct().count() == df.count()
