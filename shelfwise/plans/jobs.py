@@ -291,7 +291,10 @@ def inventory_merge(spark: SparkSession, location: str) -> DataFrame:
 
 def _run_ledger_stream(spark: SparkSession, location: str, job: str, writer_for) -> str:
     root = run_dir(spark, job)
-    movements = ledger_stream.ledger_stream(spark, table_path(location, "inventory_transaction") + "*")
+    path = table_path(location, "inventory_transaction")
+    # A one-character glob matches exactly this table (a file or a folder of
+    # files), which the streaming file source needs to be given as a pattern.
+    movements = ledger_stream.ledger_stream(spark, f"{path[:-1]}[{path[-1]}]")
     query = ledger_stream.start_ledger_job(movements, writer_for(f"{root}/table"), f"{root}/checkpoint")
     query.awaitTermination()
     return f"{root}/table"
