@@ -57,3 +57,19 @@ def test_store_by_product_lines_join_on_buckets(spark, data_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert df.count() == silver.retail_store.count() * silver.product.count()
     assert df.select("store_id", "product_id").distinct().count() == df.count()
+
+
+# Jobs whose ordered windows run over one row per calendar quarter or month.
+CALENDAR_WINDOWS = {"quarterly_yoy", "monthly_closing_stock", "monthly_yoy_turnover"}
+
+
+@pytest.mark.parametrize("name", ANALYTICAL)
+def test_unpartitioned_windows_only_over_calendar_rows(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    for line in plan.splitlines():
+        if "windowspecdefinition(" not in line:
+            continue
+        spec = line.split("windowspecdefinition(", 1)[1]
+        first = spec.split(",", 1)[0]
+        if " ASC " in first or " DESC " in first:
+            assert name in CALENDAR_WINDOWS, line.strip()[:160]
