@@ -40,16 +40,8 @@ def unrealized_revenue(gold: Warehouse) -> DataFrame:
     Orders are collapsed to distinct (order, product) first, so the self-join
     emits one row per pair of distinct products in an order.
     """
-    baskets = gold.fct_sales.select("sales_order_id", "product_key").distinct()
-    a = baskets.select("sales_order_id", F.col("product_key").alias("product_a"))
-    b = baskets.select("sales_order_id", F.col("product_key").alias("product_b"))
-    both = (
-        a.join(b, "sales_order_id")
-        .filter(F.col("product_a") != F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders_with_both"))
-    )
-    orders_with_a = baskets.groupBy(F.col("product_key").alias("product_a")).agg(F.count(F.lit(1)).alias("n_a"))
+    per_product, both = _basket_pairs(gold)
+    orders_with_a = per_product.select(F.col("product_key").alias("product_a"), F.col("orders").alias("n_a"))
     prices = gold.dim_product.select(F.col("product_key").alias("product_b"), "unit_price")
     return (
         both.join(orders_with_a, "product_a")
@@ -62,6 +54,42 @@ def unrealized_revenue(gold: Warehouse) -> DataFrame:
     )
 
 
+def _basket_pairs(gold: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """(orders per product, orders per ordered product pair) over distinct (order, product)."""
+    baskets = gold.fct_sales.select("sales_order_id", "product_key").distinct()
+    a = baskets.select("sales_order_id", F.col("product_key").alias("product_a"))
+    b = baskets.select("sales_order_id", F.col("product_key").alias("product_b"))
+    both = (
+        a.join(b, "sales_order_id")
+        .filter(F.col("product_a") != F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_with_both"))
+    )
+    per_product = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
+    return per_product, both
+
+
+def basket_lift(gold: Warehouse) -> DataFrame:
+    """Per ordered product pair (a, b) bought together: support, confidence and lift.
+
+    support = orders with both / all orders with facts; confidence = orders with
+    both / orders with a; lift = confidence / (orders with b / all orders), above
+    1 when b is bought with a more often than on its own.
+    """
+    per_product, both = _basket_pairs(gold)
+    total = gold.fct_sales.agg(F.count_distinct("sales_order_id")).scalar()
+    with_a = per_product.select(F.col("product_key").alias("product_a"), F.col("orders").alias("n_a"))
+    with_b = per_product.select(F.col("product_key").alias("product_b"), F.col("orders").alias("n_b"))
+    joined = both.join(with_a, "product_a").join(with_b, "product_b")
+    confidence = ratio("orders_with_both", "n_a")
+    return joined.select(
+        "product_a", "product_b", "orders_with_both",
+        ratio("orders_with_both", total).alias("support"),
+        confidence.alias("confidence"),
+        F.try_divide(confidence, ratio("n_b", total)).alias("lift"),
+    )
+
+
 def product_days_to_sell(gold: Warehouse, start: dt.date = dt.date(2025, 1, 1),
                          end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Per product: revenue, profit and margin in [start, end], units on hand at ``end`` and

@@ -153,6 +153,10 @@ def unrealized_revenue(spark: SparkSession, location: str) -> DataFrame:
     return insights.unrealized_revenue(_gold(spark, location))
 
 
+def basket_lift(spark: SparkSession, location: str) -> DataFrame:
+    return insights.basket_lift(_gold(spark, location))
+
+
 def product_days_to_sell(spark: SparkSession, location: str) -> DataFrame:
     return insights.product_days_to_sell(_gold(spark, location))
 
