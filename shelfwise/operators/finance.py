@@ -407,6 +407,29 @@ def stock_value_by_store(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1))
     )
 
 
+def store_stock_turnover(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1),
+                         end: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Per store and month in [start, end): COGS of its sales, closing stock value and
+    COGS / closing stock value (0 when the stock value is 0); the store drill-down
+    of ``monthly_yoy_turnover``."""
+    lo, hi = start.year * 100 + start.month, end.year * 100 + end.month
+    cogs = gold.fct_sales.groupBy(
+        F.col("store_key").alias("store_id"), (F.col("date_key") / 100).cast("int").alias("month_key")
+    ).agg(money_sum(amount("quantity", "standard_cost")).alias("raw_cogs"))
+    stock = stock_value_by_store(gold, start=start).withColumn(
+        "month_key", (F.year("month_start") * 100 + F.month("month_start")).cast("int")
+    ).filter((F.col("month_key") >= lo) & (F.col("month_key") < hi))
+    zero = F.lit(0).cast(TOTAL)
+    rows = stock.join(cogs, ["store_id", "month_key"], "left").select(
+        "store_id", "store_name", "month_start",
+        F.coalesce("raw_cogs", zero).alias("cogs"),
+        F.coalesce("stock_value", zero).alias("stock_value"),
+    )
+    return rows.withColumn(
+        "turnover", F.when(F.col("stock_value") == 0, F.lit(0.0)).otherwise(ratio("cogs", "stock_value"))
+    ).orderBy("store_id", "month_start")
+
+
 def monthly_yoy_turnover(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1),
                          end: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     """Per month in [start, end): revenue, COGS, profit, closing stock, prior-year revenue,

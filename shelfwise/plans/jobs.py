@@ -95,6 +95,10 @@ def stock_value_by_store(spark: SparkSession, location: str) -> DataFrame:
     return finance.stock_value_by_store(_gold(spark, location))
 
 
+def store_stock_turnover(spark: SparkSession, location: str) -> DataFrame:
+    return finance.store_stock_turnover(_gold(spark, location))
+
+
 def category_return_rates(spark: SparkSession, location: str) -> DataFrame:
     return returns.category_return_rates(_silver(spark, location))
 
