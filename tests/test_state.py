@@ -139,3 +139,21 @@ def test_reports_read_the_published_version(spark, small_dir):
     published = published_warehouse(spark, f"{root}/gold")
     built = Warehouse(SilverTables(spark, silver))
     assert _rows(finance.store_performance(published)) == _rows(finance.store_performance(built))
+
+
+def test_alert_list_drops_pairs_that_recover_and_survives_compaction(spark):
+    work = tempfile.mkdtemp(prefix="alerts-")
+    products = spark.createDataFrame([(1,), (2,)], "product_id bigint")
+    stores = spark.createDataFrame([(1,), (2,)], "store_id bigint")
+    writer = ledger_stream.alert_writer(work, products, stores, threshold=2000)
+    schema = "product_id bigint, store_id bigint, ledger_sum bigint"
+    writer(spark.createDataFrame([(1, 1, 50), (1, 2, 3000), (9, 1, 5)], schema), 0)
+    assert {(r.store_id, r.product_id, r.stock_status) for r in ledger_stream.read_alerts(spark, work).collect()} == {
+        (1, 1, "Critical")
+    }
+    writer(spark.createDataFrame([(1, 1, 2500), (2, 1, 400)], schema), 1)
+    ledger_stream.compact_alerts(spark, work)
+    writer(spark.createDataFrame([(1, 2, 1999)], schema), 2)
+    got = {(r.store_id, r.product_id, r.current_stock, r.stock_status) for r in
+           ledger_stream.read_alerts(spark, work).collect()}
+    assert got == {(1, 2, 400, "Urgent"), (2, 1, 1999, "Restock Needed")}
