@@ -225,8 +225,9 @@ def silver_load(spark: SparkSession, location: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Write the quarantine table under a new run folder and return it."""
     target = run_dir(spark, "quarantine")
-    table_write(quality.silver_quarantine(_silver(spark, location)).repartition("table_name"), target,
-                partition_by=["table_name"])
+    # Each task writes its own files into the table's partition folder; no shuffle
+    # by table name, which would send a large table's rejects to one task.
+    table_write(quality.silver_quarantine(_silver(spark, location)), target, partition_by=["table_name"])
     return spark.read.schema(silver_plan.QUARANTINE_SCHEMA).parquet(target).select("table_name", "row_id", "rules")
 
 
