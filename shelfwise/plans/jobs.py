@@ -36,78 +36,97 @@ def _gold(spark: SparkSession, location: str) -> Warehouse:
 # Finance and sales ---------------------------------------------------------------
 
 def annual_profit(spark: SparkSession, location: str) -> DataFrame:
+    """Profit and margin of Completed orders per calendar year."""
     return finance.annual_profit(_silver(spark, location))
 
 
 def quarterly_yoy(spark: SparkSession, location: str) -> DataFrame:
+    """Quarterly revenue and profit with year-to-date totals and a four-quarters-back comparison."""
     return finance.quarterly_yoy(_silver(spark, location))
 
 
 def store_revenue_share(spark: SparkSession, location: str) -> DataFrame:
+    """Each store's revenue and its percentage of all revenue."""
     return finance.store_revenue_share(_gold(spark, location))
 
 
 def store_performance(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, order count and mean line value per store name."""
     return finance.store_performance(_gold(spark, location))
 
 
 def category_margins(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, cost, profit and margin percentage per product category."""
     return finance.category_margins(_gold(spark, location))
 
 
 def top_margin_products(spark: SparkSession, location: str) -> DataFrame:
+    """The ten product groups with the best margin since 2023."""
     return finance.top_margin_products(_gold(spark, location))
 
 
 def product_list_margins(spark: SparkSession, location: str) -> DataFrame:
+    """List-price margin of each categorised product, with its parent category."""
     return finance.product_list_margins(_silver(spark, location))
 
 
 def loss_making_products(spark: SparkSession, location: str) -> DataFrame:
+    """Products sold below cost after discounts, with the loss they made."""
     return finance.loss_making_products(_silver(spark, location))
 
 
 def profitable_products(spark: SparkSession, location: str) -> DataFrame:
+    """Products sold above cost after a discount, with their unit profit."""
     return finance.profitable_products(_silver(spark, location))
 
 
 def monthly_kpi_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly orders, customers and revenue of the last twelve months."""
     return finance.monthly_kpi_scorecard(_silver(spark, location))
 
 
 def profit_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, profit and orders per month, store and category."""
     return finance.profit_snapshot(_gold(spark, location))
 
 
 def executive_kpis(spark: SparkSession, location: str) -> DataFrame:
+    """The five headline figures of the executive page."""
     return finance.executive_kpis(_gold(spark, location))
 
 
 def monthly_closing_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Stock value at standard cost at the end of each month."""
     return finance.monthly_closing_stock(_gold(spark, location))
 
 
 def monthly_yoy_turnover(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue, cost, stock value, prior-year revenue, growth and turnover."""
     return finance.monthly_yoy_turnover(_gold(spark, location))
 
 
 def stock_value_by_store(spark: SparkSession, location: str) -> DataFrame:
+    """Stock value at standard cost per store at the end of each month."""
     return finance.stock_value_by_store(_gold(spark, location))
 
 
 def store_stock_turnover(spark: SparkSession, location: str) -> DataFrame:
+    """Per store and month: cost of sales over closing stock value."""
     return finance.store_stock_turnover(_gold(spark, location))
 
 
 def category_return_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Customer return rate per category."""
     return returns.category_return_rates(_silver(spark, location))
 
 
 def return_reasons(spark: SparkSession, location: str) -> DataFrame:
+    """Returns and units per cleaned return reason."""
     return returns.return_reasons(_silver(spark, location))
 
 
 def supplier_fill_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Units received against units ordered per supplier and month."""
     return supply.supplier_fill_rate(_silver(spark, location))
 
 
@@ -120,98 +139,121 @@ def report_format(spark: SparkSession, location: str) -> DataFrame:
 # Customers and baskets -----------------------------------------------------------
 
 def cohort_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Active customers per first-order cohort and month offset."""
     return customers.cohort_activity(_silver(spark, location))
 
 
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Share of each cohort active 0-12 months after its first order."""
     return customers.cohort_retention(_silver(spark, location))
 
 
 def rfm_segments(spark: SparkSession, location: str) -> DataFrame:
+    """Recency, frequency, spend and rule-based segment per customer."""
     return customers.rfm_segments(_silver(spark, location))
 
 
 def rfm_segment_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Customers and spend per segment on the warehouse."""
     return customers.rfm_segment_summary(_gold(spark, location))
 
 
 def rfm_quintile_scores(spark: SparkSession, location: str) -> DataFrame:
+    """1-5 recency, frequency and spend scores per customer."""
     return customers.rfm_quintile_scores(_silver(spark, location))
 
 
 def basket_attach_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Line pairs bought in one order, per lead product and attached name."""
     return customers.basket_attach_rate(_silver(spark, location))
 
 
 def store_bundles(spark: SparkSession, location: str) -> DataFrame:
+    """Laptop and cable purchases by one customer on one day, per store."""
     return customers.store_bundles(_gold(spark, location))
 
 
 def approx_monthly_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct customers per store and month."""
     return customers.approx_monthly_customers(_silver(spark, location))
 
 
 # Dashboard measures --------------------------------------------------------------
 
 def unrealized_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue left on the table where one product of a pair was bought without the other."""
     return insights.unrealized_revenue(_gold(spark, location))
 
 
 def basket_lift(spark: SparkSession, location: str) -> DataFrame:
+    """Support, confidence and lift of product pairs bought together."""
     return insights.basket_lift(_gold(spark, location))
 
 
 def product_days_to_sell(spark: SparkSession, location: str) -> DataFrame:
+    """Per product: 2025 revenue, margin and days to sell the closing stock."""
     return insights.product_days_to_sell(_gold(spark, location))
 
 
 def customer_kpis(spark: SparkSession, location: str) -> DataFrame:
+    """Average order value, VIP count and churn-risk revenue for 2025."""
     return insights.customer_kpis(_gold(spark, location))
 
 
 def yoy_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue against the same month one year earlier."""
     return insights.yoy_matrix(_gold(spark, location))
 
 
 def revenue_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue per store for 2023-2025."""
     return insights.revenue_trend(_gold(spark, location))
 
 
 # Warehouse -----------------------------------------------------------------------
 
 def dim_product(spark: SparkSession, location: str) -> DataFrame:
+    """The product dimension."""
     return warehouse.dim_product(_silver(spark, location))
 
 
 def dim_store(spark: SparkSession, location: str) -> DataFrame:
+    """The store dimension."""
     return warehouse.dim_store(_silver(spark, location))
 
 
 def dim_customer(spark: SparkSession, location: str) -> DataFrame:
+    """The customer dimension."""
     return warehouse.dim_customer(_silver(spark, location))
 
 
 def dim_supplier(spark: SparkSession, location: str) -> DataFrame:
+    """The supplier dimension."""
     return warehouse.dim_supplier(_silver(spark, location))
 
 
 def fct_sales(spark: SparkSession, location: str) -> DataFrame:
+    """The sales fact, one row per sales line."""
     return warehouse.fct_sales(_silver(spark, location))
 
 
 def fct_purchasing(spark: SparkSession, location: str) -> DataFrame:
+    """The strict purchasing fact, one row per fully matched receipt."""
     return warehouse.fct_purchasing(_silver(spark, location))
 
 
 def fct_purchasing_lenient(spark: SparkSession, location: str) -> DataFrame:
+    """The published purchasing fact, unknown supplier or date as key 0."""
     return warehouse.fct_purchasing_lenient(_silver(spark, location))
 
 
 def fct_inventory(spark: SparkSession, location: str) -> DataFrame:
+    """The stock movement fact, one row per ledger movement."""
     return warehouse.fct_inventory(_silver(spark, location))
 
 
 def gold_validation_suite(spark: SparkSession, location: str) -> DataFrame:
+    """Row-count, orphan-key and revenue reconciliation of silver and gold."""
     silver = _silver(spark, location)
     return quality.gold_validation_suite(silver, Warehouse(silver))
 
@@ -232,56 +274,69 @@ def silver_quarantine(spark: SparkSession, location: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """Load silver, publish a new gold version and report its row counts."""
     return gold_plan.gold_refresh(spark, location)
 
 
 # Inventory -----------------------------------------------------------------------
 
 def sales_velocity(spark: SparkSession, location: str) -> DataFrame:
+    """Units sold per store and product in the last 30 days, and per day."""
     return inventory.sales_velocity(_silver(spark, location))
 
 
 def stock_health(spark: SparkSession, location: str) -> DataFrame:
+    """Days of cover and a stock status per snapshot row."""
     return inventory.stock_health(_silver(spark, location))
 
 
 def stock_movement_by_type(spark: SparkSession, location: str) -> DataFrame:
+    """Movement count and net quantity per ledger movement type."""
     return inventory.stock_movement_by_type(_silver(spark, location))
 
 
 def category_stock_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Restocked, sold, returned and adjusted units per category."""
     return inventory.category_stock_flow(_silver(spark, location))
 
 
 def store_product_stock_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Flows and current stock per store and product name."""
     return inventory.store_product_stock_flow(_silver(spark, location))
 
 
 def top_returned_products(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty product groups with the highest return rate."""
     return inventory.top_returned_products(_silver(spark, location))
 
 
 def product_return_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Units sold and returned per product, and their ratio."""
     return inventory.product_return_rate(_silver(spark, location))
 
 
 def store_shrinkage(spark: SparkSession, location: str) -> DataFrame:
+    """Units and value lost through downward adjustments per store."""
     return inventory.store_shrinkage(_silver(spark, location))
 
 
 def low_stock_store(spark: SparkSession, location: str) -> DataFrame:
+    """Low-stock report of the web shop."""
     return inventory.low_stock_store(_gold(spark, location))
 
 
 def low_stock_store_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Low-stock report of the web shop with category and grand totals."""
     return inventory.low_stock_store_totals(_gold(spark, location))
 
 
 def low_stock_all_stores(spark: SparkSession, location: str) -> DataFrame:
+    """Low-stock report of every store."""
     return inventory.low_stock_all_stores(_gold(spark, location))
 
 
 def low_stock_all_stores_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Low-stock report of every store with category, store and grand totals."""
     return inventory.low_stock_all_stores_totals(_gold(spark, location))
 
 
@@ -370,23 +425,27 @@ def _append_movements(spark: SparkSession, silver: RetailTables, job: str, movem
 
 
 def post_sales_to_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """Append a Sale movement per sales line to a ledger table; return the movements."""
     silver = _silver(spark, location)
     return _append_movements(spark, silver, "post_sales_to_ledger", operations.post_sales_to_ledger(silver),
                              "reference_sales_line_id")
 
 
 def post_receipts_to_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """Append a Restock movement per goods receipt to a ledger table; return the movements."""
     silver = _silver(spark, location)
     return _append_movements(spark, silver, "post_receipts_to_ledger", operations.post_receipts_to_ledger(silver),
                              "reference_shipment_line_id")
 
 
 def opening_stock_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Append an opening purchase order per store covering every product; return its lines."""
     silver = _silver(spark, location)
     return _append_purchase_orders(spark, silver, "opening_stock_orders", operations.opening_stock_orders(silver))
 
 
 def replenishment_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Append a reorder per store for products below five units; return its lines."""
     silver = _silver(spark, location)
     return _append_purchase_orders(spark, silver, "replenishment_orders", operations.replenishment_orders(silver))
 
@@ -423,53 +482,65 @@ def prune_empty_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sellable_assortment(spark: SparkSession, location: str) -> DataFrame:
+    """Products each store has in stock, with list price."""
     return operations.sellable_assortment(_silver(spark, location))
 
 
 # Supply chain --------------------------------------------------------------------
 
 def shipment_delays(spark: SparkSession, location: str) -> DataFrame:
+    """Late or short deliveries per supplier, shipment and purchase order."""
     return supply.shipment_delays(_silver(spark, location))
 
 
 def supplier_lead_time(spark: SparkSession, location: str) -> DataFrame:
+    """Receipt lines and mean lead time per supplier."""
     return supply.supplier_lead_time(_gold(spark, location))
 
 
 def supplier_tiers(spark: SparkSession, location: str) -> DataFrame:
+    """Lead-time tier of each supplier."""
     return supply.supplier_tiers(_gold(spark, location))
 
 
 def category_supply_risk(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue and purchasing lead time per category, with a risk flag."""
     return supply.category_supply_risk(_gold(spark, location))
 
 
 # Data quality --------------------------------------------------------------------
 
 def inventory_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Snapshot rows that disagree with the ledger."""
     return quality.inventory_reconciliation(_silver(spark, location))
 
 
 def sales_before_opening(spark: SparkSession, location: str) -> DataFrame:
+    """Orders dated before their store opened."""
     return quality.sales_before_opening(_silver(spark, location))
 
 
 def category_product_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Products per category of the product dimension."""
     return quality.category_product_counts(_gold(spark, location))
 
 
 def column_contract_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Type, nulls and lengths of every raw column against its limits."""
     return quality.column_contract_audit(_silver(spark, location))
 
 
 def foreign_key_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Orphan child rows per declared relationship."""
     return quality.foreign_key_audit(_silver(spark, location))
 
 
 def unique_key_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Duplicated values per primary or unique key."""
     return quality.unique_key_audit(_silver(spark, location))
 
 
 def over_returned_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Sales lines returned more than they sold."""
     return quality.over_returned_lines(_silver(spark, location))
 
