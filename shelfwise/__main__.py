@@ -1,6 +1,10 @@
-"""Run one job from the command line, e.g. with spark-submit:
+"""Run one job from the command line:
 
-    spark-submit --py-files shelfwise.zip -m shelfwise annual_profit /data/retail --output /data/reports/annual_profit
+    python -m shelfwise annual_profit /data/retail --output /data/reports/annual_profit
+
+or on a cluster, with the package zipped onto the executors' path:
+
+    spark-submit --py-files shelfwise.zip shelfwise/__main__.py annual_profit /data/retail --output ...
 
 The job reads the raw tables at the location; its result is written as Parquet
 to ``--output`` (replacing what is there) or, without it, shown on the console.
