@@ -134,3 +134,26 @@ def test_yoy_matrix_filters_and_calendar_alignment(spark):
     assert abs(kpis.avg_order_value - 57.5) < 1e-12
     none = customer_kpis(gold, start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31), state="nowhere").first()
     assert none.avg_order_value is None and none.vip_customers == 0
+
+
+def test_store_stock_value_carries_forward_per_store(spark):
+    silver = bundle(
+        spark,
+        product=[product(1, cost=2)],
+        retail_store=[store(1), store(2)],
+        shopper=[shopper(1)],
+        inventory_transaction=[
+            movement(1, 1, 1, 10, "Restock", "2022-06-10 00:00:00"),
+            movement(2, 1, 2, 5, "Restock", "2023-03-10 00:00:00"),
+        ],
+        sales_order=[order(1, sid=1, when="2023-01-20 00:00:00")],
+        sales_order_line=[line(1, 1, 1, qty=3, price=10)],
+    )
+    gold = Warehouse(silver)
+    rows = {(r.store_id, r.month_start): r.stock_value for r in finance.stock_value_by_store(gold).collect()}
+    assert rows[(1, dt.date(2023, 1, 1))] == Decimal("20.00") and rows[(1, dt.date(2025, 12, 1))] == Decimal("20.00")
+    assert rows[(2, dt.date(2023, 2, 1))] is None and rows[(2, dt.date(2023, 3, 1))] == Decimal("10.00")
+    turnover = {(r.store_id, r.month_start): r for r in finance.store_stock_turnover(gold).collect()}
+    jan = turnover[(1, dt.date(2023, 1, 1))]
+    assert jan.cogs == Decimal("6.00") and abs(jan.turnover - 0.3) < 1e-12
+    assert turnover[(2, dt.date(2023, 1, 1))].turnover == 0.0
