@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import lengths, mixing, quality, sentences, simhash, urls
+from shelfwise.llm import lengths, mixing, quality, repeats, sentences, simhash, urls
 from shelfwise.llm.tokenizer import default_tokenizer
 from shelfwise.sources.raw import table_path
 
@@ -54,3 +54,9 @@ def quality_ledger(spark: SparkSession, location: str) -> DataFrame:
 def passage_removal(spark: SparkSession, location: str) -> DataFrame:
     """Every document without the sentences of repeated passages."""
     return sentences.remove_repeated_passages(_table(spark, location, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, location: str) -> DataFrame:
+    """What the removal of repeated 200-byte strings takes from every document, with the digest of the rest."""
+    kept = repeats.remove_repeats(_table(spark, location, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
