@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import lengths, mixing, quality, repeats, sentences, simhash, urls
+from shelfwise.llm import lengths, mixing, packing, quality, repeats, sentences, simhash, urls, vectors
 from shelfwise.llm.tokenizer import default_tokenizer
 from shelfwise.sources.raw import table_path
 
@@ -60,3 +60,14 @@ def repeated_bytes(spark: SparkSession, location: str) -> DataFrame:
     """What the removal of repeated 200-byte strings takes from every document, with the digest of the rest."""
     kept = repeats.remove_repeats(_table(spark, location, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Every vector's number of links and group; one vector of each group is kept."""
+    groups = vectors.near_duplicates(_table(spark, location, "embeddings"))
+    return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """Where every piece of every tokenised document lies in the training sequences."""
+    return packing.pack(packing.token_pieces(_table(spark, location, "documents"), default_tokenizer()))
