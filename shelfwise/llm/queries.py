@@ -58,8 +58,8 @@ def passage_removal(spark: SparkSession, location: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, location: str) -> DataFrame:
     """What the removal of repeated 200-byte strings takes from every document, with the digest of the rest."""
-    kept = repeats.remove_repeats(_table(spark, location, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = repeats.remove_repeats(_table(spark, location, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256"))
 
 
 def embedding_groups(spark: SparkSession, location: str) -> DataFrame:

@@ -251,32 +251,49 @@ def whole_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[in
 def remove_repeats(documents: DataFrame, width: int = WIDTH, characters: bool = False) -> DataFrame:
     """Remove every byte that a ``width``-byte string covers which also starts elsewhere in the corpus.
 
-    Returns one row per input row: doc_id, ``kept`` (the remaining bytes, joined),
-    n_bytes, n_removed and n_spans (maximal removed ranges). Strings never cross
-    documents, may overlap, and are judged on the input, so all copies of a
-    repeat go, the first included. With ``characters``, ranges shrink to whole
-    UTF-8 characters and ``kept`` is valid text. Null texts count as empty; texts
-    shorter than ``width`` stay whole; rows that repeat an id and text are copies
-    of each other. Only doc_id and text are read. Intermediate tables go to the
-    shared folder.
+    Returns the columns of ``documents`` other than text, and a struct ``rest``
+    with ``kept`` (the remaining bytes, joined), n_bytes, n_removed and n_spans
+    (maximal removed ranges). Strings never cross documents, may overlap, and are
+    judged on the input, so all copies of a repeat go, the first included. With
+    ``characters``, ranges shrink to whole UTF-8 characters and ``kept`` is valid
+    text. Null texts count as empty; texts shorter than ``width`` stay whole; rows
+    that repeat an id and text are copies of each other. A column named ``rest``
+    is replaced. Intermediate tables go to the shared folder.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     # The digest tells rows with one id but different texts apart.
-    keyed = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), F.xxhash64(data).alias("digest"), data.alias("data"))
+    names = {"_key": F.coalesce("doc_id", F.lit(NO_ID)), "_digest": F.xxhash64(data), "_data": data}
+    keyed = documents.select(*[expression.alias(name[1:]) for name, expression in names.items()])
+    spans = repeated_spans(keyed, width).withColumnsRenamed({"key": "_key", "digest": "_digest", "firsts": "_firsts", "lasts": "_lasts"})
 
     @F.pandas_udf("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, first, last in zip(texts, firsts, lasts):
-            spans = covered(first, last, width) if first is not None else []
+            ranges = covered(first, last, width) if first is not None else []
             if characters:
-                spans = whole_characters(text, spans)
-            edges = [0, *(x for span in spans for x in span), len(text)]
+                ranges = whole_characters(text, ranges)
+            edges = [0, *(x for span in ranges for x in span), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((kept, len(text), len(text) - len(kept), len(spans)))
+            rows.append((kept, len(text), len(text) - len(kept), len(ranges)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
+    others = [c for c in documents.columns if c not in ("text", "rest")]
     return (
-        keyed.join(repeated_spans(keyed, width), ["key", "digest"], "left")
-        .select(F.nullif("key", F.lit(NO_ID)).alias("doc_id"), cut("data", "firsts", "lasts").alias("c"))
-        .select("doc_id", "c.*"))
+        documents.withColumns(names).select(*others, *names).join(spans, ["_key", "_digest"], "left")
+        .select(*others, cut("_data", "_firsts", "_lasts").alias("rest")))
+
+
+def clean_texts(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``documents`` with repeats removed from their texts, whole characters only.
+
+    ``n_chars``, if there, becomes the new length. Documents of which the removal
+    leaves nothing but white space go; texts without repeats stay as they are,
+    null and empty ones included.
+    """
+    left = remove_repeats(documents.withColumn("_null", F.col("text").isNull()), width, characters=True)
+    text = F.when(~F.col("_null"), F.decode("rest.kept", "UTF-8"))
+    new = {"text": text} | ({"n_chars": F.length(text)} if "n_chars" in documents.columns else {})
+    stays = (F.col("rest.n_removed") == 0) | (F.trim(F.regexp_replace(text, r"\s+", " ")) != "")
+    return left.filter(stays).select(*[
+        new[c].cast(documents.schema[c].dataType).alias(c) if c in new else F.col(c) for c in documents.columns])
