@@ -32,7 +32,7 @@ def number_text(c: Column, decimals: int = 0) -> Column:
 
 def percent_text(c: Column, decimals: int = 2) -> Column:
     """A fraction as a percentage, e.g. 0.125 -> '12.50%'."""
-    rounded = F.round(c * 100, decimals)
+    rounded = F.round(c.cast("decimal(38,16)") * 100, decimals)
     return F.when(c.isNotNull(), _signed(rounded, decimals, suffix="%"))
 
 

@@ -217,30 +217,34 @@ def basket_attach_rate(silver: RetailTables, n: int | None = 50) -> DataFrame:
     return out.limit(n) if n is not None else out
 
 
-def store_bundles(gold: Warehouse, lead: str = "Laptops", attached: str = "Cables & Chargers") -> DataFrame:
+def store_bundles(gold: Warehouse, lead: str = "Laptops", attached: str = "Cables & Chargers",
+                  parts: int = 8) -> DataFrame:
     """Lead-category lines paired with attached-category lines of the same customer and day.
 
-    Both sides are collapsed to counts per (customer, day, ...) before the join.
+    Only lines of the two categories are built, and both sides are collapsed to
+    counts per customer, day and name before the join. The lead side of a
+    customer's day is dealt over ``parts`` join keys and the attached side repeated
+    on each, so one very busy customer does not pair up in a single task.
     """
-    facts = gold.fct_sales.select("customer_key", "date_key", "store_key", "product_key").join(
-        gold.dim_product.filter(F.col("category_name").isin(lead, attached)).select(
-            "product_key", "product_name", "category_name"
-        ),
-        "product_key",
-    )
+    products = gold.dim_product.filter(F.col("category_name").isin(lead, attached)).select(
+        "product_key", "product_name", "category_name")
+    lines = gold.sales_lines.select("customer_key", "date_key", "store_key", "product_key").join(products, "product_key")
+    counts = lines.groupBy("customer_key", "date_key", "store_key", "category_name", "product_name").agg(F.count(F.lit(1)).alias("n"))
     lead_side = (
-        facts.filter(F.col("category_name") == lead)
+        counts.filter(F.col("category_name") == lead)
         .join(gold.dim_store.select("store_key", "store_name"), "store_key")
         .groupBy("customer_key", "date_key", "store_name", F.col("product_name").alias("lead_product"))
-        .agg(F.count(F.lit(1)).alias("a"))
+        .agg(F.sum("n").alias("a"))
+        .withColumn("part", F.pmod(F.xxhash64("store_name", "lead_product"), F.lit(parts)).cast("int"))
     )
     attached_side = (
-        facts.filter(F.col("category_name") == attached)
+        counts.filter(F.col("category_name") == attached)
         .groupBy("customer_key", "date_key", F.col("product_name").alias("attached_product"))
-        .agg(F.count(F.lit(1)).alias("b"))
+        .agg(F.sum("n").alias("b"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     )
     pairs = (
-        lead_side.join(attached_side, ["customer_key", "date_key"])
+        lead_side.join(attached_side, ["customer_key", "date_key", "part"])
         .groupBy("store_name", "lead_product", "attached_product")
         .agg(F.sum(F.col("a") * F.col("b")).cast("bigint").alias("pair_count"))
     )
@@ -263,3 +267,21 @@ def approx_monthly_customers(silver: RetailTables, rsd: float = 0.01) -> DataFra
     )
     customers = F.least(F.greatest(F.col("estimate"), F.lit(1)), F.col("orders")).cast("bigint")
     return agg.select("store_id", "month", "orders", customers.alias("customers"))
+
+
+def customer_lifetime_value(gold: Warehouse) -> DataFrame:
+    """Per customer with sales: first and last order date, months between, orders, revenue and profit.
+
+    Covers all history and every order status, as the warehouse segments do.
+    Lines are added up per order and then per customer.
+    """
+    per_order = gold.fct_sales.groupBy("customer_key", "sales_order_id").agg(
+        F.min("date_key").alias("day"), F.sum(amount()).alias("revenue"),
+        F.sum(amount("quantity", "standard_cost")).alias("cogs"))
+    totals = per_order.groupBy("customer_key").agg(
+        date_of_key(F.min("day")).alias("first_order_date"), date_of_key(F.max("day")).alias("last_order_date"),
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum("cogs").alias("cogs"))
+    return totals.join(gold.dim_customer.select("customer_key", "full_name"), "customer_key").select(
+        "customer_key", "full_name", "first_order_date", "last_order_date",
+        month_offset("last_order_date", "first_order_date").alias("tenure_months"), "orders", "revenue",
+        (F.col("revenue") - F.col("cogs")).cast(TOTAL).alias("profit"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import (
@@ -28,7 +28,7 @@ from shelfwise.functions.measures import (
     ratio,
     ts,
 )
-from shelfwise.operators.warehouse import Warehouse
+from shelfwise.operators.warehouse import Warehouse, returned_per_line
 from shelfwise.sources.raw import RetailTables
 
 COMPLETED = "Completed"
@@ -110,18 +110,9 @@ def quarterly_yoy(silver: RetailTables) -> DataFrame:
     )
 
 
-def sales_by(gold: Warehouse, *keys: str) -> DataFrame:
-    """fct_sales reduced to ``keys``: revenue, COGS and fact-row count."""
-    return gold.fct_sales.groupBy(*keys).agg(
-        F.sum(amount()).alias("revenue"),
-        F.sum(amount("quantity", "standard_cost")).alias("cogs"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-
-
 def store_revenue_share(gold: Warehouse) -> DataFrame:
     """Per store name and city: revenue and its percentage of all revenue."""
-    per_store = sales_by(gold, "store_key").join(
+    per_store = gold.sales_per_product("store_key").groupBy("store_key").agg(F.sum("revenue").alias("revenue")).join(
         gold.dim_store.select("store_key", "store_name", "city"), "store_key"
     )
     shares = per_store.groupBy("store_name", "city").agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
@@ -153,19 +144,15 @@ def store_performance(gold: Warehouse) -> DataFrame:
     )
 
 
-def _by_category(gold: Warehouse, facts: DataFrame) -> DataFrame:
+def _by_category(gold: Warehouse, where: Column | None = None) -> DataFrame:
     """Product-level totals joined to the product dimension for names and categories."""
-    per_product = facts.groupBy("product_key").agg(
-        F.sum(amount()).alias("revenue"),
-        F.sum(amount("quantity", "standard_cost")).alias("cogs"),
-    )
-    return per_product.join(gold.dim_product.select("product_key", "product_name", "category_name"), "product_key")
+    return gold.sales_per_product(where=where).join(gold.dim_product.select("product_key", "product_name", "category_name"), "product_key")
 
 
 def category_margins(gold: Warehouse) -> DataFrame:
     """Per category name (NULL a group): revenue, COGS, profit and margin percentage."""
     return (
-        _by_category(gold, gold.fct_sales)
+        _by_category(gold)
         .groupBy("category_name")
         .agg(F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum("cogs").cast(TOTAL).alias("cogs"))
         .withColumn("profit", (F.col("revenue") - F.col("cogs")).cast(TOTAL))
@@ -176,9 +163,8 @@ def category_margins(gold: Warehouse) -> DataFrame:
 
 def top_margin_products(gold: Warehouse, since: dt.date = dt.date(2023, 1, 1), n: int = 10) -> DataFrame:
     """The ``n`` product name and category groups with the highest margin from ``since`` on."""
-    facts = gold.fct_sales.filter(F.col("date_key") >= int(since.strftime("%Y%m%d")))
     groups = (
-        _by_category(gold, facts)
+        _by_category(gold, F.col("date_key") >= int(since.strftime("%Y%m%d")))
         .groupBy("product_name", "category_name")
         .agg(F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum("cogs").alias("cogs"))
         .withColumn("profit", (F.col("revenue") - F.col("cogs")).cast(TOTAL))
@@ -275,21 +261,25 @@ def monthly_kpi_scorecard(silver: RetailTables, as_of: str = "2026-01-01 00:00:0
 
 
 def profit_snapshot(gold: Warehouse) -> DataFrame:
-    """Per year, month, store name and category: revenue, profit and distinct orders."""
-    facts = gold.fct_sales.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-    per_order = facts.groupBy("month_key", "store_key", "product_key", "sales_order_id").agg(
+    """Per year, month, store name and category: revenue, profit and distinct orders.
+
+    Lines meet the product once, for cost and category, and are reduced to one row
+    per category and order. An order has one store, so orders are then counted rows.
+    """
+    products = gold.dim_product.select("product_key", "standard_cost", "category_name")
+    lines = gold.sales_lines.select(
+        (F.col("date_key") / 100).cast("int").alias("month_key"), "store_key", "product_key", "sales_order_id", "quantity", "unit_price")
+    per_order = lines.join(products, "product_key").groupBy("month_key", "store_key", "category_name", "sales_order_id").agg(
         F.sum(amount()).alias("revenue"), F.sum(amount("quantity", "standard_cost")).alias("cogs")
     )
-    named = per_order.join(gold.dim_store.select("store_key", "store_name"), "store_key").join(
-        gold.dim_product.select("product_key", "category_name"), "product_key"
-    )
+    named = per_order.join(gold.dim_store.select("store_key", "store_name"), "store_key")
     first_day = F.make_date((F.col("month_key") / 100).cast("int"), (F.col("month_key") % 100).cast("int"), F.lit(1))
     return (
         named.groupBy("month_key", "store_name", "category_name")
         .agg(
             F.sum("revenue").cast(TOTAL).alias("revenue"),
             F.sum("cogs").alias("cogs"),
-            F.count_distinct("sales_order_id").alias("orders"),
+            F.count(F.lit(1)).alias("orders"),
         )
         .select(
             (F.col("month_key") / 100).cast("int").alias("year"),
@@ -318,11 +308,8 @@ def executive_kpis(gold: Warehouse) -> DataFrame:
     Each fact is aggregated once, as a scalar subquery, and the five values are
     unpivoted from a single row.
     """
-    sales = gold.fct_sales.agg(
-        F.struct(
-            F.sum(amount()).alias("revenue"),
-            F.sum(amount("quantity", "standard_cost")).alias("cogs"),
-        )
+    sales = gold.sales_per_product().agg(
+        F.struct(F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
     ).scalar()
     stock = gold.fct_inventory.agg(F.sum("quantity_change")).scalar()
     lead = gold.fct_purchasing.agg(F.avg("lead_time_days")).scalar()
@@ -345,7 +332,7 @@ def _month_spine(gold: Warehouse) -> DataFrame:
 
 
 def _monthly_stock_delta(gold: Warehouse) -> DataFrame:
-    per_product = gold.fct_inventory.groupBy(
+    per_product = gold.stock_movements().groupBy(
         (F.col("date_key") / 100).cast("int").alias("month_key"), "product_key"
     ).agg(F.sum("quantity_change").alias("units"))
     return (
@@ -387,7 +374,7 @@ def stock_value_by_store(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1))
         "store_key", "store_name",
         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
     ).withColumn("month_key", (F.year("month_start") * 100 + F.month("month_start")).cast("int"))
-    per_product = gold.fct_inventory.groupBy(
+    per_product = gold.stock_movements().groupBy(
         "store_key", (F.col("date_key") / 100).cast("int").alias("month_key"), "product_key"
     ).agg(F.sum("quantity_change").alias("units"))
     deltas = (
@@ -413,9 +400,9 @@ def store_stock_turnover(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1),
     COGS / closing stock value (0 when the stock value is 0); the store drill-down
     of ``monthly_yoy_turnover``."""
     lo, hi = start.year * 100 + start.month, end.year * 100 + end.month
-    cogs = gold.fct_sales.groupBy(
+    cogs = gold.sales_per_product(
         F.col("store_key").alias("store_id"), (F.col("date_key") / 100).cast("int").alias("month_key")
-    ).agg(money_sum(amount("quantity", "standard_cost")).alias("raw_cogs"))
+    ).groupBy("store_id", "month_key").agg(money_sum(F.col("cogs")).alias("raw_cogs"))
     stock = stock_value_by_store(gold, start=start).withColumn(
         "month_key", (F.year("month_start") * 100 + F.month("month_start")).cast("int")
     ).filter((F.col("month_key") >= lo) & (F.col("month_key") < hi))
@@ -436,8 +423,8 @@ def monthly_yoy_turnover(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1),
     growth and turnover (COGS / closing stock value)."""
     lo, hi = start.year * 100 + start.month, end.year * 100 + end.month
     sales = (
-        gold.fct_sales.groupBy((F.col("date_key") / 100).cast("int").alias("month_key"))
-        .agg(money_sum(amount()).alias("raw_revenue"), money_sum(amount("quantity", "standard_cost")).alias("raw_cogs"))
+        gold.sales_per_product((F.col("date_key") / 100).cast("int").alias("month_key")).groupBy("month_key")
+        .agg(money_sum(F.col("revenue")).alias("raw_revenue"), money_sum(F.col("cogs")).alias("raw_cogs"))
     )
     stock = monthly_closing_stock(gold, start=start).select(
         (F.year("month_start") * 100 + F.month("month_start")).alias("month_key"), "stock_value"
@@ -471,3 +458,28 @@ def monthly_yoy_turnover(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1),
         .orderBy("month_key")
         .select("month_label", "revenue", "cogs", "profit", "stock_value", "prior_revenue", "growth", "turnover")
     )
+
+
+def net_profit_bridge(silver: RetailTables) -> DataFrame:
+    """Per month and category of Completed orders: gross sales, discounts, returns, net sales, cost and net profit.
+
+    Returned units of a line count whatever the return's date and leave both sales
+    and cost. Lines are added up per month and product before the product is
+    looked up.
+    """
+    discount = F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(18,2)"))
+    back = F.coalesce(F.col("returned"), F.lit(0).cast("bigint"))
+    lines = completed_lines(silver).join(
+        returned_per_line(silver).select("sales_order_line_id", "returned"), "sales_order_line_id", "left")
+    per_product = lines.groupBy(F.trunc("order_date", "month").alias("month"), "product_id").agg(
+        F.sum(amount()).alias("gross_sales"), F.sum(F.col("quantity") * discount).alias("discounts"),
+        F.sum(back * (F.col("unit_price") - discount)).alias("returns"), F.sum(F.col("quantity") - back).alias("units"))
+    return (
+        per_product.join(silver.product.select("product_id", "category_name", "standard_cost"), "product_id")
+        .groupBy("month", "category_name")
+        .agg(*[F.sum(c).cast(TOTAL).alias(c) for c in ("gross_sales", "discounts", "returns")],
+             F.sum(F.col("units") * F.col("standard_cost")).cast(TOTAL).alias("cost"))
+        .withColumn("net_sales", (F.col("gross_sales") - F.col("discounts") - F.col("returns")).cast(TOTAL))
+        .select("month", "category_name", "gross_sales", "discounts", "returns", "net_sales", "cost",
+                (F.col("net_sales") - F.col("cost")).cast(TOTAL).alias("net_profit"))
+    )

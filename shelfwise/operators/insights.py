@@ -23,14 +23,13 @@ def _key(d: dt.date) -> int:
 
 
 def store_row_security(facts: DataFrame, security_mapping: DataFrame, user: str) -> DataFrame:
-    """Keep the fact rows of the stores mapped to ``user`` (exact match); no mapping, no rows.
+    """Keep the rows of the stores mapped to ``user`` (exact match); no mapping, no rows.
 
-    A filter for reporting, not an access-control boundary.
+    Works on any fact with a ``store_key`` and keeps its columns. A filter for
+    reporting, not an access-control boundary.
     """
     allowed = security_mapping.filter(F.col("user_email") == user).select("store_key")
-    return facts.join(allowed, "store_key", "left_semi").select(
-        "sales_line_key", "store_key", "product_key", "quantity", "unit_price"
-    )
+    return facts.join(allowed, "store_key", "left_semi").select(facts.columns)
 
 
 def unrealized_revenue(gold: Warehouse) -> DataFrame:
@@ -38,7 +37,8 @@ def unrealized_revenue(gold: Warehouse) -> DataFrame:
     rate to b, and (orders with a but not b) x b's list price.
 
     Orders are collapsed to distinct (order, product) first, so the self-join
-    emits one row per pair of distinct products in an order.
+    emits one row per pair of distinct products in an order. Products are looked
+    up for the totals only, one row per product or pair.
     """
     per_product, both = _basket_pairs(gold)
     orders_with_a = per_product.select(F.col("product_key").alias("product_a"), F.col("orders").alias("n_a"))
@@ -56,7 +56,7 @@ def unrealized_revenue(gold: Warehouse) -> DataFrame:
 
 def _basket_pairs(gold: Warehouse) -> tuple[DataFrame, DataFrame]:
     """(orders per product, orders per ordered product pair) over distinct (order, product)."""
-    baskets = gold.fct_sales.select("sales_order_id", "product_key").distinct()
+    baskets = gold.sales_lines.select("sales_order_id", "product_key").distinct()
     a = baskets.select("sales_order_id", F.col("product_key").alias("product_a"))
     b = baskets.select("sales_order_id", F.col("product_key").alias("product_b"))
     both = (
@@ -65,7 +65,8 @@ def _basket_pairs(gold: Warehouse) -> tuple[DataFrame, DataFrame]:
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders_with_both"))
     )
-    per_product = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
+    per_product = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders")).join(
+        gold.dim_product.select("product_key"), "product_key", "left_semi")
     return per_product, both
 
 
@@ -95,15 +96,11 @@ def product_days_to_sell(gold: Warehouse, start: dt.date = dt.date(2025, 1, 1),
     """Per product: revenue, profit and margin in [start, end], units on hand at ``end`` and
     days to sell them at the period's mean daily units sold (NULL when none sold)."""
     days = (end - start).days + 1
-    in_period = gold.fct_sales.filter(F.col("date_key").between(_key(start), _key(end)))
-    sales = in_period.groupBy("product_key").agg(
-        F.sum(amount()).cast(TOTAL).alias("revenue"),
-        F.sum(amount("quantity", "standard_cost")).alias("cogs"),
-        F.sum("quantity").alias("units"),
-    )
-    stock = gold.fct_inventory.filter(F.col("date_key") <= _key(end)).groupBy("product_key").agg(
+    sales = gold.sales_per_product(where=F.col("date_key").between(_key(start), _key(end))).select(
+        "product_key", F.col("revenue").cast(TOTAL).alias("revenue"), "cogs", "units")
+    stock = gold.stock_movements().filter(F.col("date_key") <= _key(end)).groupBy("product_key").agg(
         F.sum("quantity_change").cast("bigint").alias("closing_units")
-    )
+    ).join(gold.dim_product.select("product_key"), "product_key", "left_semi")
     joined = sales.join(stock, "product_key", "full")
     units = F.col("units")
     return joined.select(
@@ -201,37 +198,26 @@ def kpi_alerts(kpis: DataFrame, rules: DataFrame) -> DataFrame:
     ).orderBy("metric", "direction")
 
 
-# Scenario tables are parameter tables: a handful of rows chosen by a person.
-MAX_SCENARIOS = 1000
-
-
-def what_if_profit(gold: Warehouse, scenarios: DataFrame) -> DataFrame:
+def what_if_profit(gold: Warehouse, scenarios: DataFrame, buckets: int = 64) -> DataFrame:
     """Revenue, profit and margin per scenario and category at constant volume.
 
-    Facts are reduced to one row per category first. The scenario table (scenario,
-    price_factor, cost_factor) is read as one array value in a scalar subquery,
-    with its size checked against ``MAX_SCENARIOS``, and each category row is
-    expanded over it, so no join pairs the two tables.
+    The result is every scenario (scenario, price_factor, cost_factor) for every
+    category by definition. Facts are reduced to one row per category first. Each
+    scenario falls into one of ``buckets`` buckets, each category is repeated once
+    per bucket, and an equality join pairs them, so any number of scenarios
+    spreads over the tasks.
     """
-    per_product = gold.fct_sales.groupBy("product_key").agg(
-        F.sum(amount()).alias("revenue"), F.sum(amount("quantity", "standard_cost")).alias("cogs")
-    )
     per_category = (
-        per_product.join(gold.dim_product.select("product_key", "category_name"), "product_key")
+        gold.sales_per_product().select("product_key", "revenue", "cogs").join(gold.dim_product.select("product_key", "category_name"), "product_key")
         .groupBy("category_name")
         .agg(F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
     )
-    listed = scenarios.agg(
-        F.collect_list(F.struct("scenario", F.col("price_factor").cast("double").alias("price_factor"),
-                                F.col("cost_factor").cast("double").alias("cost_factor"))).alias("s")
-    ).scalar()
-    checked = F.when(F.size(listed) <= MAX_SCENARIOS, listed).otherwise(
-        F.raise_error(F.lit(f"more than {MAX_SCENARIOS} what-if scenarios"))
-    )
-    applied = per_category.select("category_name", "revenue", "cogs", F.explode(checked).alias("x")).select(
-        F.col("x.scenario").alias("scenario"), "category_name",
-        (F.col("revenue").cast("double") * F.col("x.price_factor")).alias("revenue"),
-        (F.col("cogs").cast("double") * F.col("x.cost_factor")).alias("cost"),
+    repeated = per_category.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    dealt = scenarios.withColumn("_bucket", F.pmod(F.xxhash64(*scenarios.columns), F.lit(buckets)).cast("int"))
+    applied = dealt.join(repeated, "_bucket").select(
+        "scenario", "category_name",
+        (F.col("revenue").cast("double") * F.col("price_factor").cast("double")).alias("revenue"),
+        (F.col("cogs").cast("double") * F.col("cost_factor").cast("double")).alias("cost"),
     )
     return applied.select(
         "scenario", "category_name", "revenue", (F.col("revenue") - F.col("cost")).alias("profit"),

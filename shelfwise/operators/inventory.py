@@ -64,7 +64,7 @@ def stock_health(silver: RetailTables, as_of: str = "2026-01-01 00:00:00", days:
     snap = silver.inventory_balance.select("store_id", "product_id", F.col("quantity_on_hand").alias("on_hand"))
     rows = snap.join(velocity, ["store_id", "product_id"], "left")
     rate = F.col("daily_rate")
-    cover = F.try_divide((F.col("on_hand") * F.lit(days)).cast("double"), F.col("units").cast("double"))
+    cover = F.try_divide((F.col("on_hand").cast("bigint") * days).cast("double"), F.col("units").cast("double"))
     days_left = (
         F.when(F.col("on_hand") < 0, F.lit(0))
         .when(rate.isNull(), F.lit(999))
@@ -184,10 +184,10 @@ def _band(stock: Column, bands) -> Column:
     return expr
 
 
-def _ledger_balances(gold: Warehouse, stores: DataFrame) -> DataFrame:
+def _ledger_balances(gold: Warehouse, stores: DataFrame, store_ids: list[int] | None = None) -> DataFrame:
     """Ledger balance per (store, product) for the given stores, with names attached."""
     per_pair = (
-        gold.fct_inventory.join(stores.select("store_key"), "store_key", "left_semi")
+        gold.stock_movements(store_ids).join(stores.select("store_key"), "store_key", "left_semi")
         .groupBy("store_key", "product_key")
         .agg(F.sum("quantity_change").alias("stock"))
     )
@@ -199,8 +199,10 @@ def _ledger_balances(gold: Warehouse, stores: DataFrame) -> DataFrame:
 def low_stock_store(gold: Warehouse, store_name: str = "Web Shop", threshold: int = 150) -> DataFrame:
     """Low-stock report for the store(s) of one name: ledger balance below ``threshold``."""
     stores = gold.dim_store.filter(F.col("store_name") == store_name)
+    # The few stores of one name, so that the ledger scan reads only theirs.
+    ids = [row[0] for row in stores.select("store_key").collect()]
     rows = (
-        _ledger_balances(gold, stores)
+        _ledger_balances(gold, stores, ids)
         .groupBy("store_name", "category_name", "product_name", "sku")
         .agg(F.sum("stock").cast("bigint").alias("current_stock"))
         .filter(F.col("current_stock") < threshold)

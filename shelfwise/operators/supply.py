@@ -100,8 +100,7 @@ def category_supply_risk(gold: Warehouse, risk_days: int = 14) -> DataFrame:
     """
     products = gold.dim_product.select("product_key", "category_name")
     sales = (
-        gold.fct_sales.groupBy("product_key").agg(F.sum(amount()).alias("revenue"))
-        .join(products, "product_key")
+        gold.sales_per_product().select("product_key", "revenue").join(products, "product_key")
         .groupBy("category_name").agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
     )
     leads = (
@@ -154,3 +153,21 @@ def supplier_fill_rate(silver: RetailTables) -> DataFrame:
         .withColumn("fill_rate", ratio("received", "ordered"))
         .orderBy("supplier_name", "month")
     )
+
+
+def purchase_price_variance(silver: RetailTables) -> DataFrame:
+    """Per supplier and product: the weighted price on purchase orders against current standard cost.
+
+    Every order line counts, received or not. ``variance`` is positive where the
+    supplier charges more than standard cost; ratios are NULL at a divisor of 0.
+    Lines are added up before supplier and product are looked up.
+    """
+    po = silver.purchase_order.select("purchase_order_id", "supplier_id")
+    bought = silver.purchase_order_line.join(po, "purchase_order_id").groupBy("supplier_id", "product_id").agg(
+        F.sum("quantity_ordered").alias("units"), F.sum(F.col("quantity_ordered") * F.col("unit_cost")).alias("paid"))
+    named = bought.join(silver.stock_supplier.select("supplier_id", "supplier_name"), "supplier_id").join(
+        silver.product.select("product_id", "product_name", "standard_cost"), "product_id")
+    expected = F.col("units") * F.col("standard_cost")
+    return named.withColumn("variance", (F.col("paid") - expected).cast(TOTAL)).select(
+        "supplier_id", "product_id", "supplier_name", "product_name", "units", ratio("paid", "units").alias("avg_unit_cost"),
+        "standard_cost", "variance", ratio("variance", expected).alias("variance_rate"))

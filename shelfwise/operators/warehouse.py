@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.measures import CALENDAR_END, CALENDAR_START, date_key, in_calendar
+from shelfwise.functions.measures import CALENDAR_END, CALENDAR_START, amount, date_key, in_calendar
 from shelfwise.sources.raw import RetailTables
 
 
@@ -81,10 +81,12 @@ def returned_per_line(silver: RetailTables) -> DataFrame:
     )
 
 
-def fct_sales(silver: RetailTables) -> DataFrame:
-    """One row per distinct sales line whose order, product, store and customer exist.
+def sales_lines(silver: RetailTables) -> DataFrame:
+    """Distinct sales lines whose order, store and customer exist, under the fact's names.
 
-    Orders are filtered to the calendar and to known stores and customers before
+    The product is not looked up: reports that add up products do so first and
+    then join one row per product, so a product on very many lines never gathers
+    in one task. Orders are filtered to the calendar and to known stores and customers before
     they meet the lines, so the large join sees only rows that survive.
     """
     orders = (
@@ -98,11 +100,9 @@ def fct_sales(silver: RetailTables) -> DataFrame:
     # check already produced; returns (summed per line) join after that, and
     # Catalyst drops that join entirely when a query does not read returns.
     returns = returned_per_line(silver).select("sales_order_line_id", "returned")
-    costs = silver.product.select("product_id", "standard_cost")
     return (
         silver.sales_order_line.join(orders, "sales_order_id")
         .join(returns, "sales_order_line_id", "left")
-        .join(costs, "product_id")
         .select(
             F.col("sales_order_line_id").alias("sales_line_key"),
             "sales_order_id",
@@ -112,13 +112,21 @@ def fct_sales(silver: RetailTables) -> DataFrame:
             "date_key",
             "quantity",
             "unit_price",
-            "standard_cost",
             "discount_amount",
             F.coalesce(F.col("returned"), F.lit(0)).cast("bigint").alias("return_quantity"),
         )
     )
 
 
+def fct_sales(silver: RetailTables) -> DataFrame:
+    """One row per distinct sales line whose order, product, store and customer exist."""
+    costs = silver.product.select(F.col("product_id").alias("product_key"), "standard_cost")
+    return sales_lines(silver).join(costs, "product_key").select(
+        "sales_line_key", "sales_order_id", "product_key", "store_key", "customer_key", "date_key", "quantity",
+        "unit_price", "standard_cost", "discount_amount", "return_quantity",
+    )
+
+
 def _receipts(silver: RetailTables) -> DataFrame:
     """Receipts with their PO line, PO and an existing product (inner joins)."""
     po = silver.purchase_order.select("purchase_order_id", "supplier_id", F.col("order_date").alias("po_date"))
@@ -172,12 +180,15 @@ def fct_purchasing_lenient(silver: RetailTables) -> DataFrame:
     )
 
 
-def fct_inventory(silver: RetailTables) -> DataFrame:
-    """One row per distinct ledger movement whose product and store exist, in the calendar."""
+def stock_movements(silver: RetailTables, where: Column | None = None) -> DataFrame:
+    """Distinct ledger movements in the calendar whose store exists, under the fact's names.
+
+    ``where`` is a further condition on the ledger's own columns; it and the
+    calendar reach the scan. The product is not looked up, as in ``sales_lines``.
+    """
+    wanted = in_calendar("transaction_date") if where is None else in_calendar("transaction_date") & where
     return (
-        silver.inventory_transaction
-        .filter(in_calendar("transaction_date"))
-        .join(silver.product.select("product_id"), "product_id", "left_semi")
+        silver.matching("inventory_transaction", wanted)
         .join(silver.retail_store.select("store_id"), "store_id", "left_semi")
         .select(
             F.col("transaction_id").alias("inventory_key"),
@@ -190,6 +201,13 @@ def fct_inventory(silver: RetailTables) -> DataFrame:
     )
 
 
+def fct_inventory(silver: RetailTables) -> DataFrame:
+    """One row per distinct ledger movement whose product and store exist, in the calendar."""
+    products = silver.product.select(F.col("product_id").alias("product_key"))
+    moves = stock_movements(silver)
+    return moves.join(products, "product_key", "left_semi").select(moves.columns)
+
+
 class Warehouse:
     """The gold model built lazily from a silver bundle.
 
@@ -243,6 +261,28 @@ class Warehouse:
     def fct_inventory(self) -> DataFrame:
         return self._get("fct_inventory", lambda: fct_inventory(self.silver))
 
+    @property
+    def sales_lines(self) -> DataFrame:
+        """Sales lines before the product lookup, for reports that add up products first."""
+        return self._get("sales_lines", lambda: sales_lines(self.silver))
+
+    def stock_movements(self, store_ids: list[int] | None = None) -> DataFrame:
+        """Ledger movements before the product lookup, of the given stores only if there are any."""
+        where = None if store_ids is None else F.col("store_id").isin(store_ids)
+        return stock_movements(self.silver, where)
+
+    def sales_per_product(self, *keys: str | Column, where: Column | None = None) -> DataFrame:
+        """Per ``keys`` and product of the dimension: units, revenue, COGS and lines.
+
+        Lines are added up before they meet the product, which has one current
+        cost, so the cost of a group is its units times that.
+        """
+        lines = self.sales_lines if where is None else self.sales_lines.filter(where)
+        totals = lines.groupBy(*keys, "product_key").agg(
+            F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        return totals.join(self.dim_product.select("product_key", "standard_cost"), "product_key").withColumn(
+            "cogs", F.col("units") * F.col("standard_cost"))
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -261,6 +301,13 @@ class PublishedWarehouse(Warehouse):
             self._cache[name] = self.spark.read.parquet(f"{self.path}/{name}")
         return self._cache[name]
 
+    @property
+    def sales_lines(self) -> DataFrame:
+        return self.fct_sales
+
+    def stock_movements(self, store_ids: list[int] | None = None) -> DataFrame:
+        return self.fct_inventory if store_ids is None else self.fct_inventory.filter(F.col("store_key").isin(store_ids))
+
 
 def published_warehouse(spark: SparkSession, root: str) -> PublishedWarehouse:
     """The newest committed gold version under a refresh root, for reports to read."""

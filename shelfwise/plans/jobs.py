@@ -353,8 +353,8 @@ def inventory_merge(spark: SparkSession, location: str) -> DataFrame:
     return read_version(spark, root, "inventory_balance")
 
 
-def _run_ledger_stream(spark: SparkSession, location: str, job: str, writer_for) -> str:
-    root = run_dir(spark, job)
+def _run_ledger_stream(spark: SparkSession, location: str, job: str, writer_for, root: str | None) -> str:
+    root = root or run_dir(spark, job)
     path = table_path(location, "inventory_transaction")
     # A one-character glob matches exactly this table (a file or a folder of
     # files), which the streaming file source needs to be given as a pattern.
@@ -364,19 +364,27 @@ def _run_ledger_stream(spark: SparkSession, location: str, job: str, writer_for)
     return f"{root}/table"
 
 
-def inventory_stream(spark: SparkSession, location: str) -> DataFrame:
-    """Stream the ledger into the balance change table until all of it is read; return balances."""
+def inventory_stream(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Stream the ledger into the balance change table until all of it is read; return balances.
+
+    ``root`` names the folder of the table and its checkpoint. A later call with
+    the same root reads only the files that are new since; without one, each call
+    starts in a fresh folder.
+    """
     silver = _silver(spark, location)
-    table = _run_ledger_stream(spark, location, "inventory_stream", ledger_stream.balance_writer)
+    table = _run_ledger_stream(spark, location, "inventory_stream", ledger_stream.balance_writer, root)
     return ledger_stream.read_balances(spark, table, silver.inventory_balance)
 
 
-def low_stock_alert_stream(spark: SparkSession, location: str) -> DataFrame:
-    """Stream the ledger into the low-stock change table until all of it is read; return the list."""
+def low_stock_alert_stream(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Stream the ledger into the low-stock change table until all of it is read; return the list.
+
+    ``root`` works as in ``inventory_stream``.
+    """
     silver = _silver(spark, location)
     table = _run_ledger_stream(
         spark, location, "low_stock_alert_stream",
-        lambda root: ledger_stream.alert_writer(root, silver.product, silver.retail_store),
+        lambda table_root: ledger_stream.alert_writer(table_root, silver.product, silver.retail_store), root,
     )
     return ledger_stream.read_alerts(spark, table)
 
@@ -387,6 +395,15 @@ def _new_ids(rows: DataFrame, existing: DataFrame, id_col: str, order_cols: list
     return number_rows(rows, order_cols, start=top, name=id_col)
 
 
+def _ids_from_source(rows: DataFrame, existing: DataFrame, id_col: str, source_id: str) -> DataFrame:
+    """Give each new row the largest existing id plus the id of its one source row.
+
+    Unique because source ids are, and needs neither a sort nor a stored copy.
+    """
+    top = F.coalesce(existing.agg(F.max(id_col)).scalar(), F.lit(0)).cast("bigint")
+    return rows.withColumn(id_col, top + F.col(source_id))
+
+
 def _append(path: str, rows: DataFrame) -> DataFrame:
     """Append ``rows`` to the table at ``path`` and return the table read back."""
     table_write(rows, path, mode="append")
@@ -419,7 +436,7 @@ def _append_movements(spark: SparkSession, silver: RetailTables, job: str, movem
                       reference: str) -> DataFrame:
     """Append stock movements to a ledger table with new transaction ids; return them."""
     root = run_dir(spark, job)
-    numbered = _new_ids(movements, silver.raw("inventory_transaction"), "transaction_id", [reference])
+    numbered = _ids_from_source(movements, silver.raw("inventory_transaction"), "transaction_id", reference)
     written = _append(f"{root}/inventory_transaction", numbered)
     return written.select(*movements.columns)
 
@@ -468,7 +485,7 @@ def order_payments(spark: SparkSession, location: str) -> DataFrame:
     payments = operations.order_payments(silver)
     root = run_dir(spark, "order_payments")
     empty = spark.createDataFrame([], "payment_id bigint")
-    written = _append(f"{root}/payment", _new_ids(payments, empty, "payment_id", ["sales_order_id"]))
+    written = _append(f"{root}/payment", _ids_from_source(payments, empty, "payment_id", "sales_order_id"))
     return written.select(*payments.columns)
 
 
@@ -544,3 +561,20 @@ def over_returned_lines(spark: SparkSession, location: str) -> DataFrame:
     """Sales lines returned more than they sold."""
     return quality.over_returned_lines(_silver(spark, location))
 
+
+
+# Detail behind the reports -------------------------------------------------------
+
+def customer_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
+    """Orders, revenue and profit of every customer over all history."""
+    return customers.customer_lifetime_value(_gold(spark, location))
+
+
+def purchase_price_variance(spark: SparkSession, location: str) -> DataFrame:
+    """Prices paid per supplier and product against standard cost."""
+    return supply.purchase_price_variance(_silver(spark, location))
+
+
+def net_profit_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """From gross sales to net profit per month and category."""
+    return finance.net_profit_bridge(_silver(spark, location))

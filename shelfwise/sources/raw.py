@@ -8,7 +8,7 @@ analysis counts; ``raw`` gives the table exactly as delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -83,6 +83,17 @@ class RetailTables:
             self._clean[table] = collapse_replays(self.raw(table), table)
         return self._clean[table]
 
+    def matching(self, table: str, condition: Column) -> DataFrame:
+        """The table's rows that meet ``condition``, replayed copies counted once.
+
+        Copies are equal, so the filter runs before they are collapsed: it reaches
+        the scan, and only matching rows are shuffled.
+        """
+        return self._collapse(self.raw(table).filter(condition), table)
+
+    def _collapse(self, df: DataFrame, table: str) -> DataFrame:
+        return collapse_replays(df, table)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
             return self.table(name)

@@ -96,9 +96,13 @@ def current_rows(spark: SparkSession, root: str, keys: list[str], values: list[s
 
 
 def compact(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str) -> None:
-    """Fold all committed changes into a new snapshot named after the newest batch."""
-    newest, _ = _committed(spark, root)
-    if newest is None:
+    """Fold all committed changes into a new snapshot named after the newest batch.
+
+    Does nothing if no batch came since the last one, so a committed snapshot is
+    never written again.
+    """
+    newest, compaction = _committed(spark, root)
+    if newest is None or compaction == "c" + newest:
         return
     name = "c" + newest
     current_rows(spark, root, keys, values, schema).write.mode("overwrite").parquet(f"{root}/{COMPACTED}/{name}")
