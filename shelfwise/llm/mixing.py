@@ -118,8 +118,9 @@ def _refine(docs: DataFrame, sources: DataFrame, shift: int, last: bool) -> Data
 
 def take_mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
     """The mixed corpus: every row of ``documents`` as many times as the mix takes it."""
-    copies = mix_sources(documents, weights, max_epochs).select("doc_id", "copies").distinct()
+    copies = mix_sources(documents, weights, max_epochs).select(
+        F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")).filter("_copies > 0").distinct()
     return (
-        documents.join(copies.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-        .filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(documents.columns)
+        documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
     )
