@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.suffix_array import permuted_common_prefixes, suffix_array
-from shelfwise.sources.sinks import run_dir, table_write
+from shelfwise.sources.sinks import run_dir
 
 WIDTH = 200
 #: Longest piece in windows; longer stretches with one anchor are cut.
@@ -173,7 +173,7 @@ def _sort_shards(width: int):
 
 
 def _stored(df: DataFrame, folder: str) -> DataFrame:
-    table_write(df, folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -197,7 +197,7 @@ def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     counted instead, which spreads them over all tasks.
     """
     folder = run_dir(keyed.sparkSession, "repeats")
-    cut = _stored(keyed.mapInPandas(_cut_pieces(width), "key bigint, digest bigint, start int, windows int, anchor bigint, again boolean, content bigint"),
+    cut = _stored(keyed.mapInPandas(_cut_pieces(width), "key bigint, digest int, start int, windows int, anchor bigint, again boolean, content bigint"),
                   f"{folder}/pieces")
     again = cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
     again = again.filter("n > 1 OR again").select("anchor")
@@ -216,10 +216,11 @@ def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     counted = hashed.groupBy("high", "low").agg(F.sum("times").alias("times")).filter("times > 1").select("high", "low")
     found = sorted_.unionByName(
         hashed.join(counted, ["high", "low"], "left_semi").select("anchor", "content", F.col("at").alias("first"), F.col("at").alias("last")))
-    return (
-        shared.join(found, ["anchor", "content"])
-        .groupBy("key", "digest").agg(F.collect_list(F.col("start") + F.col("first")).alias("firsts"),
-                                      F.collect_list(F.col("start") + F.col("last")).alias("lasts")))
+    # One row per piece, so the join back gives one row per place where it stands.
+    runs = found.groupBy("anchor", "content").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    moved = F.transform("runs", lambda run: F.struct((F.col("start") + run["first"]).alias("first"), (F.col("start") + run["last"]).alias("last")))
+    spans = shared.join(runs, ["anchor", "content"]).groupBy("key", "digest").agg(F.flatten(F.collect_list(moved)).alias("runs"))
+    return spans.select("key", "digest", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts"))
 
 
 def covered(firsts: np.ndarray, lasts: np.ndarray, width: int) -> list[tuple[int, int]]:
@@ -262,7 +263,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, characters: bool =
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     # The digest tells rows with one id but different texts apart.
-    names = {"_key": F.coalesce("doc_id", F.lit(NO_ID)), "_digest": F.xxhash64(data), "_data": data}
+    names = {"_key": F.coalesce("doc_id", F.lit(NO_ID)), "_digest": F.hash(data), "_data": data}
     keyed = documents.select(*[expression.alias(name[1:]) for name, expression in names.items()])
     spans = repeated_spans(keyed, width).withColumnsRenamed({"key": "_key", "digest": "_digest", "firsts": "_firsts", "lasts": "_lasts"})
 
@@ -287,13 +288,16 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, characters: bool =
 def clean_texts(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """``documents`` with repeats removed from their texts, whole characters only.
 
-    ``n_chars``, if there, becomes the new length. Documents of which the removal
+    ``n_chars``, if there, becomes the new length where something went. Documents of which the removal
     leaves nothing but white space go; texts without repeats stay as they are,
     null and empty ones included.
     """
     left = remove_repeats(documents.withColumn("_null", F.col("text").isNull()), width, characters=True)
     text = F.when(~F.col("_null"), F.decode("rest.kept", "UTF-8"))
-    new = {"text": text} | ({"n_chars": F.length(text)} if "n_chars" in documents.columns else {})
-    stays = (F.col("rest.n_removed") == 0) | (F.trim(F.regexp_replace(text, r"\s+", " ")) != "")
+    untouched = F.col("rest.n_removed") == 0
+    new = {"text": text}
+    if "n_chars" in documents.columns:
+        new["n_chars"] = F.when(untouched, F.col("n_chars")).otherwise(F.length(text))
+    stays = untouched | (F.trim(F.regexp_replace(text, r"\s+", " ")) != "")
     return left.filter(stays).select(*[
         new[c].cast(documents.schema[c].dataType).alias(c) if c in new else F.col(c) for c in documents.columns])
