@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tokenizer import load_encoding
+from shelfwise.sources.sinks import shared_dir
 
 #: Lengths per block when summing from the longest down.
 BLOCK = 1024
@@ -45,8 +46,10 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     Sums run inside blocks of lengths, with the blocks' totals added, so no task
     reads the whole histogram.
     """
+    shared_dir(histogram.sparkSession)
+    # Read twice below; the checkpoint keeps the texts from being encoded twice.
     rows = histogram.withColumn("block", F.floor(F.col("length") / BLOCK)).withColumn(
-        "tokens", F.col("length") * F.col("documents"))
+        "tokens", F.col("length") * F.col("documents")).checkpoint()
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t")).select(
         "block", F.coalesce(F.sum("d").over(longer), F.lit(0)).alias("docs_above"),
