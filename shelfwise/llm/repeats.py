@@ -183,13 +183,17 @@ def _wanted(keyed: DataFrame, contents: DataFrame) -> DataFrame:
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"),
         F.collect_list("anchor").alias("anchors"), F.collect_list("content").alias("contents"),
         F.collect_list(F.col("n") > 1).alias("twice"))
-    return keyed.join(lists, ["key", "digest"]).select("data", "starts", "windows", "anchors", "contents", "twice")
+    # Reading every column here, as the last join does, lets both joins share one shuffle of the texts.
+    others = F.struct(*[c for c in keyed.columns if c not in ("key", "digest", "data")], F.lit(0))
+    return keyed.join(lists, ["key", "digest"]).select(
+        "data", "starts", "windows", "anchors", "contents", "twice", F.length(others.cast("string")).alias("others"))
 
 
 def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     """Runs of repeated windows per text: (key, digest, firsts, lasts).
 
-    ``keyed`` has the texts as ``data`` under (key, digest). Equal pieces are
+    ``keyed`` has the texts as ``data`` under (key, digest), and any other columns
+    that the caller needs when it joins the result back to it. Equal pieces are
     reduced to one that counts twice before any text moves, so neither large
     groups of copies nor a passage in very many documents gathers in one task.
     What remains under one anchor is sorted in one array if it fits; an anchor
@@ -197,7 +201,7 @@ def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     counted instead, which spreads them over all tasks.
     """
     folder = run_dir(keyed.sparkSession, "repeats")
-    cut = _stored(keyed.mapInPandas(_cut_pieces(width), "key bigint, digest int, start int, windows int, anchor bigint, again boolean, content bigint"),
+    cut = _stored(keyed.select("key", "digest", "data").mapInPandas(_cut_pieces(width), "key bigint, digest int, start int, windows int, anchor bigint, again boolean, content bigint"),
                   f"{folder}/pieces")
     again = cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
     again = again.filter("n > 1 OR again").select("anchor")
@@ -263,9 +267,11 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, characters: bool =
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     # The digest tells rows with one id but different texts apart.
-    names = {"_key": F.coalesce("doc_id", F.lit(NO_ID)), "_digest": F.hash(data), "_data": data}
-    keyed = documents.select(*[expression.alias(name[1:]) for name, expression in names.items()])
-    spans = repeated_spans(keyed, width).withColumnsRenamed({"key": "_key", "digest": "_digest", "firsts": "_firsts", "lasts": "_lasts"})
+    others = [c for c in documents.columns if c not in ("text", "rest")]
+    keyed = documents.select(
+        *[F.col(f"`{c}`").alias(f"column{i}") for i, c in enumerate(others)],
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), F.hash(data).alias("digest"), data.alias("data"))
+    spans = repeated_spans(keyed, width)
 
     @F.pandas_udf("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
@@ -279,10 +285,8 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, characters: bool =
             rows.append((kept, len(text), len(text) - len(kept), len(ranges)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    others = [c for c in documents.columns if c not in ("text", "rest")]
-    return (
-        documents.withColumns(names).select(*others, *names).join(spans, ["_key", "_digest"], "left")
-        .select(*others, cut("_data", "_firsts", "_lasts").alias("rest")))
+    return keyed.join(spans, ["key", "digest"], "left").select(
+        *[F.col(f"column{i}").alias(c) for i, c in enumerate(others)], cut("data", "firsts", "lasts").alias("rest"))
 
 
 def clean_texts(documents: DataFrame, width: int = WIDTH) -> DataFrame:
