@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import TOTAL, amount, date_of_key, month_offset, ratio
 from shelfwise.operators.finance import completed_lines
+from shelfwise.operators.keys import number_rows
 from shelfwise.operators.warehouse import Warehouse
 from shelfwise.sources.raw import RetailTables
 
@@ -145,34 +146,33 @@ def _quintile_score(value: Column, bounds: Column) -> Column:
     return F.least(F.lit(1) + passed[0] + passed[1] + passed[2] + passed[3], F.lit(5)).cast("int")
 
 
-def rfm_quintile_scores(silver: RetailTables, accuracy: int = 100000) -> DataFrame:
+def rfm_quintile_scores(silver: RetailTables) -> DataFrame:
     """Score each customer 1-5 on recency, frequency and spend.
 
     A customer's score is 1 + floor(5 p), p being the share of customers strictly
     worse on that measure. p >= k/5 exactly when the value is above the value at
-    rank ceil(k N / 5), so four approximate percentiles per measure (one global
-    sketch, merged across executors) decide every score. Recency is negated so
-    that larger is better on all three measures.
+    rank ceil(k N / 5), so four values per measure decide every score. They are
+    read off the customers numbered in the order of each measure, with the
+    customer id parting equal values between tasks. Recency is negated so that
+    larger is better on all three measures.
     """
     m = rfm_measures(silver).select(
         "customer_id",
-        (-F.col("recency_days")).cast("double").alias("r"),
-        F.col("orders").cast("double").alias("f"),
-        F.col("spend").cast("double").alias("s"),
+        (-F.col("recency_days")).cast(TOTAL).alias("r"),
+        F.col("orders").cast(TOTAL).alias("f"),
+        F.col("spend").alias("s"),
     )
-    qs = F.array(*[F.lit(k / 5) for k in range(1, 5)])
-    bounds = m.agg(
-        F.struct(
-            F.percentile_approx("r", qs, accuracy).alias("r"),
-            F.percentile_approx("f", qs, accuracy).alias("f"),
-            F.percentile_approx("s", qs, accuracy).alias("s"),
-        )
-    ).scalar()
+    values = m.select("customer_id", F.posexplode(F.array("r", "f", "s")).alias("measure", "value"))
+    ranked = number_rows(values, ["measure", "value", "customer_id"], name="rank")
+    n = ranked.count() // 3
+    ranks = [measure * n + -(-k * n // 5) for measure in range(3) for k in range(1, 5)]
+    at = {row["rank"]: row["value"] for row in ranked.filter(F.col("rank").isin(ranks)).select("rank", "value").collect()}
+    bounds = [F.array(*[F.lit(at.get(rank)).cast(TOTAL) for rank in ranks[i : i + 4]]) for i in (0, 4, 8)]
     scored = m.select(
         "customer_id",
-        _quintile_score(F.col("r"), bounds.getField("r")).alias("r_score"),
-        _quintile_score(F.col("f"), bounds.getField("f")).alias("f_score"),
-        _quintile_score(F.col("s"), bounds.getField("s")).alias("m_score"),
+        _quintile_score(F.col("r"), bounds[0]).alias("r_score"),
+        _quintile_score(F.col("f"), bounds[1]).alias("f_score"),
+        _quintile_score(F.col("s"), bounds[2]).alias("m_score"),
     )
     return scored.withColumn(
         "rfm_code", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),

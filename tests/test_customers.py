@@ -88,23 +88,16 @@ def test_rfm_quintile_scores_match_exact_shares(spark, small_dir):
     assert n == len(silver_scores)
 
     def exact(values, better_is_larger):
-        out = {}
-        for cid, v in values.items():
-            worse = sum(1 for w in values.values() if (w < v if better_is_larger else w > v))
-            p = worse / n
-            near = any(abs(p - k / 5) <= 0.01 for k in range(1, 5))
-            out[cid] = (min(1 + int(5 * p), 5), near)
-        return out
+        worse = {v: sum(1 for w in values.values() if (w < v if better_is_larger else w > v)) for v in set(values.values())}
+        return {cid: 1 + 5 * worse[v] // n for cid, v in values.items()}
 
     checks = [
         ("r_score", exact({m.customer_id: m.recency_days for m in measures}, False)),
         ("f_score", exact({m.customer_id: m.orders for m in measures}, True)),
-        ("m_score", exact({m.customer_id: float(m.spend) for m in measures}, True)),
+        ("m_score", exact({m.customer_id: m.spend for m in measures}, True)),
     ]
     for field, truth in checks:
-        for cid, (score, near) in truth.items():
-            got = getattr(silver_scores[cid], field)
-            assert got == score or (near and abs(got - score) == 1), (field, cid, got, score)
+        assert {cid: getattr(r, field) for cid, r in silver_scores.items()} == truth
     for r in silver_scores.values():
         assert r.rfm_code == f"{r.r_score}{r.f_score}{r.m_score}"
 
