@@ -223,3 +223,23 @@ def what_if_profit(gold: Warehouse, scenarios: DataFrame, buckets: int = 64) ->
         "scenario", "category_name", "revenue", (F.col("revenue") - F.col("cost")).alias("profit"),
         ratio(F.col("revenue") - F.col("cost"), "revenue").alias("margin"),
     ).orderBy("scenario", "category_name")
+
+
+def branch_performance_by_user(gold: Warehouse, store_access: DataFrame) -> DataFrame:
+    """Sales and stock figures of every store that a user may see, per user and store.
+
+    Figures are added up per store once and then handed to its users, so all users
+    of a store get the same ones. E-mails are compared as given.
+    """
+    orders = gold.fct_sales.groupBy("store_key", "sales_order_id").agg(
+        F.sum(amount()).alias("revenue"), F.sum(amount("quantity", "standard_cost")).alias("cost"))
+    sales = orders.groupBy("store_key").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"))
+    stock = gold.fct_inventory.groupBy("store_key").agg(F.sum("quantity_change").alias("stock_units"))
+    stores = gold.dim_store.select("store_key", "store_name").join(sales, "store_key", "left").join(stock, "store_key", "left")
+    figure = lambda c: F.coalesce(F.col(c), F.lit(0))
+    grants = store_access.select("user_email", F.col("store_id").alias("store_key")).distinct()
+    return grants.join(stores, "store_key").select(
+        "user_email", F.col("store_key").alias("store_id"), "store_name", figure("orders").cast("bigint").alias("orders"),
+        figure("revenue").cast(TOTAL).alias("revenue"), (figure("revenue") - figure("cost")).cast(TOTAL).alias("profit"),
+        figure("stock_units").cast("bigint").alias("stock_units"))

@@ -253,3 +253,70 @@ def gold_validation_suite(silver: RetailTables, gold: Warehouse) -> DataFrame:
         orphan_inventory_dates(gold),
         revenue_check(silver, gold),
     ])
+
+
+def payment_reconciliation(silver: RetailTables, payment: DataFrame) -> DataFrame:
+    """Orders whose successful payments differ from what is due.
+
+    Due is the gross total of the order's distinct lines, 0 for a Cancelled order.
+    Lines and payments are summed per order before they meet, so neither repeats
+    the other; an order id that only one of the tables knows counts too.
+    """
+    due = silver.sales_order_line.groupBy("sales_order_id").agg(F.sum(amount()).alias("gross"))
+    success = F.col("payment_status") == "Success"
+    paid = payment.groupBy("sales_order_id").agg(
+        F.sum(F.when(success, F.col("payment_amount"))).alias("paid"),
+        F.count_if(success).alias("successful_payments"),
+        F.count_if(F.col("payment_status") == "Failed").alias("failed_payments"),
+    )
+    orders = silver.sales_order.select("sales_order_id", "order_status")
+    zero = F.lit(0)
+    return (
+        orders.join(due, "sales_order_id", "full").join(paid, "sales_order_id", "full")
+        .filter(F.col("sales_order_id").isNotNull())
+        .select(
+            "sales_order_id", "order_status",
+            F.when(F.col("order_status") == "Cancelled", zero).otherwise(F.coalesce("gross", zero)).cast(TOTAL).alias("due"),
+            F.coalesce("paid", zero).cast(TOTAL).alias("paid"),
+            F.coalesce("successful_payments", zero).cast("bigint").alias("successful_payments"),
+            F.coalesce("failed_payments", zero).cast("bigint").alias("failed_payments"),
+        )
+        .filter(F.col("due") != F.col("paid"))
+        .select("sales_order_id", "order_status", "due", "paid", (F.col("paid") - F.col("due")).cast(TOTAL).alias("difference"),
+                "successful_payments", "failed_payments")
+    )
+
+
+def ledger_lineage_audit(silver: RetailTables) -> DataFrame:
+    """Sales lines, receipts and returns without exactly one ledger movement of the right quantity.
+
+    Every movement counts for each document it names. Movements are summed per
+    document first, so a document named very often stays one row in the join.
+    """
+    orders = silver.sales_order.filter(~F.col("order_status").eqNullSafe("Cancelled")).select("sales_order_id")
+    sources = [
+        ("sale", silver.sales_order_line.join(orders, "sales_order_id", "left_semi"), "sales_order_line_id", -F.col("quantity")),
+        ("receipt", silver.goods_receipt, "shipment_line_id", F.col("quantity_received")),
+        ("return", silver.customer_return, "return_id", F.col("return_quantity")),
+    ]
+    documents = union_all([
+        rows.select(F.lit(kind).alias("document"), F.col(key).alias("document_id"), change.cast("bigint").alias("expected_change"))
+        for kind, rows, key, change in sources])
+    references = F.array(*[F.struct(F.lit(kind).alias("document"), F.col(column).alias("document_id")) for kind, column in (
+        ("sale", "reference_sales_line_id"), ("receipt", "reference_shipment_line_id"), ("return", "reference_return_id"))])
+    posted = (
+        silver.inventory_transaction.select("quantity_change", F.inline(references))
+        .filter(F.col("document_id").isNotNull())
+        .groupBy("document", "document_id")
+        .agg(F.count(F.lit(1)).alias("movements"), F.sum("quantity_change").alias("posted_change"))
+    )
+    found = documents.join(posted, ["document", "document_id"], "left").select(
+        "document", "document_id", "expected_change",
+        F.coalesce("movements", F.lit(0)).cast("bigint").alias("movements"),
+        F.coalesce("posted_change", F.lit(0)).cast("bigint").alias("posted_change"),
+    )
+    issue = (
+        F.when(F.col("movements") == 0, "missing").when(F.col("movements") > 1, "repeated")
+        .when(~F.col("posted_change").eqNullSafe(F.col("expected_change")), "wrong quantity")
+    )
+    return found.withColumn("issue", issue).filter(F.col("issue").isNotNull())

@@ -578,3 +578,25 @@ def purchase_price_variance(spark: SparkSession, location: str) -> DataFrame:
 def net_profit_bridge(spark: SparkSession, location: str) -> DataFrame:
     """From gross sales to net profit per month and category."""
     return finance.net_profit_bridge(_silver(spark, location))
+
+
+# Payments, lineage, access and the text feed ----------------------------------------
+
+def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Orders that are unpaid, partly paid, overpaid, cancelled but paid, or unknown."""
+    return quality.payment_reconciliation(_silver(spark, location), spark.read.parquet(table_path(location, "payment")))
+
+
+def ledger_lineage_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that the stock ledger posts never, repeatedly or with a wrong quantity."""
+    return quality.ledger_lineage_audit(_silver(spark, location))
+
+
+def branch_performance_by_user(spark: SparkSession, location: str) -> DataFrame:
+    """Each user's stores with their sales and stock figures."""
+    return insights.branch_performance_by_user(_gold(spark, location), spark.read.parquet(table_path(location, "store_access")))
+
+
+def text_feed_load(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Load the tills' text feed into a typed table and a quarantine table; return the rows of both."""
+    return silver_plan.load_till_feed(spark.read.parquet(table_path(location, "till_feed")), target or run_dir(spark, "text_feed_load"))

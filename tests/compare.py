@@ -14,7 +14,7 @@ from shelfwise.sources.schemas import RAW_TABLES
 def duckdb_result(location: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "payment", "store_access"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{location}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
