@@ -10,6 +10,7 @@ read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -389,104 +390,98 @@ def low_stock_alert_stream(spark: SparkSession, location: str, root: str | None
     return ledger_stream.read_alerts(spark, table)
 
 
-def _new_ids(rows: DataFrame, existing: DataFrame, id_col: str, order_cols: list[str]) -> DataFrame:
-    """Number new rows after the largest existing id, in ``order_cols`` order (a total order)."""
-    top = F.coalesce(existing.agg(F.max(id_col)).scalar(), F.lit(0)).cast("bigint")
-    return number_rows(rows, order_cols, start=top, name=id_col)
+def _highest_id(spark: SparkSession, paths: list[str], id_col: str) -> int:
+    """The largest id in those tables among ``paths`` that exist; 0 without any."""
+    highest = 0
+    for path in paths:
+        try:
+            table = spark.read.parquet(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        highest = max(highest, table.agg(F.max(id_col)).first()[0] or 0)
+    return highest
 
 
-def _ids_from_source(rows: DataFrame, existing: DataFrame, id_col: str, source_id: str) -> DataFrame:
-    """Give each new row the largest existing id plus the id of its one source row.
+def _append(spark: SparkSession, location: str, root: str, table: str, id_col: str, rows: DataFrame,
+            order_cols: list[str] | None = None, source_id: str | None = None) -> DataFrame:
+    """Append ``rows`` with new ids to ``table`` under ``root``; return them read back.
 
-    Unique because source ids are, and needs neither a sort nor a stored copy.
+    Ids follow the largest one of the source table and of the table appended to.
+    Rows are numbered in ``order_cols`` order (a total order), or take the id of
+    their one source row on top, which needs neither a sort nor a stored copy.
     """
-    top = F.coalesce(existing.agg(F.max(id_col)).scalar(), F.lit(0)).cast("bigint")
-    return rows.withColumn(id_col, top + F.col(source_id))
-
-
-def _append(path: str, rows: DataFrame) -> DataFrame:
-    """Append ``rows`` to the table at ``path`` and return the table read back."""
-    table_write(rows, path, mode="append")
-    return rows.sparkSession.read.parquet(path)
+    path = f"{root}/{table}"
+    top = _highest_id(spark, [table_path(location, table), path], id_col)
+    if source_id:
+        numbered = rows.withColumn(id_col, (F.lit(top) + F.col(source_id)).cast("bigint"))
+    else:
+        numbered = number_rows(rows, order_cols, start=top, name=id_col)
+    table_write(numbered, path, mode="append")
+    return spark.read.schema(numbered.schema).parquet(path).filter(F.col(id_col) > top)
 
 
 PO_LINE_COLUMNS = ["store_id", "product_id", "supplier_id", "order_date", "expected_delivery_date", "po_status",
                    "quantity_ordered", "unit_cost"]
 
 
-def _append_purchase_orders(spark: SparkSession, silver: RetailTables, job: str, lines: DataFrame) -> DataFrame:
+def _append_purchase_orders(spark: SparkSession, location: str, root: str, lines: DataFrame) -> DataFrame:
     """Append one new purchase order per store and its lines, with new ids; return the lines."""
-    root = run_dir(spark, job)
-    headers = _new_ids(
-        lines.select("store_id", "supplier_id", "order_date", "expected_delivery_date", "po_status").distinct(),
-        silver.purchase_order, "purchase_order_id", ["store_id"],
-    )
-    _append(f"{root}/purchase_order", headers.select(
-        "purchase_order_id", "supplier_id", "store_id", "order_date", "expected_delivery_date", "po_status"))
-    numbered = _new_ids(
-        lines.join(headers.select("store_id", "purchase_order_id"), "store_id"),
-        silver.purchase_order_line, "po_line_id", ["store_id", "product_id"],
-    )
-    written = _append(f"{root}/purchase_order_line", numbered.select(
-        "po_line_id", "purchase_order_id", *PO_LINE_COLUMNS))
+    headers = _append(
+        spark, location, root, "purchase_order", "purchase_order_id",
+        lines.select("store_id", "supplier_id", "order_date", "expected_delivery_date", "po_status").distinct(), ["store_id"])
+    written = _append(
+        spark, location, root, "purchase_order_line", "po_line_id",
+        lines.join(headers.select("store_id", "purchase_order_id"), "store_id"), ["store_id", "product_id"])
     return written.select(*PO_LINE_COLUMNS)
 
 
-def _append_movements(spark: SparkSession, silver: RetailTables, job: str, movements: DataFrame,
-                      reference: str) -> DataFrame:
-    """Append stock movements to a ledger table with new transaction ids; return them."""
-    root = run_dir(spark, job)
-    numbered = _ids_from_source(movements, silver.raw("inventory_transaction"), "transaction_id", reference)
-    written = _append(f"{root}/inventory_transaction", numbered)
-    return written.select(*movements.columns)
-
+# The jobs below append to the tables under ``target``, or under a fresh folder without one.
 
-def post_sales_to_ledger(spark: SparkSession, location: str) -> DataFrame:
+def post_sales_to_ledger(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Append a Sale movement per sales line to a ledger table; return the movements."""
-    silver = _silver(spark, location)
-    return _append_movements(spark, silver, "post_sales_to_ledger", operations.post_sales_to_ledger(silver),
-                             "reference_sales_line_id")
+    movements = operations.post_sales_to_ledger(_silver(spark, location))
+    root = target or run_dir(spark, "post_sales_to_ledger")
+    return _append(spark, location, root, "inventory_transaction", "transaction_id", movements,
+                   source_id="reference_sales_line_id").select(*movements.columns)
 
 
-def post_receipts_to_ledger(spark: SparkSession, location: str) -> DataFrame:
+def post_receipts_to_ledger(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Append a Restock movement per goods receipt to a ledger table; return the movements."""
-    silver = _silver(spark, location)
-    return _append_movements(spark, silver, "post_receipts_to_ledger", operations.post_receipts_to_ledger(silver),
-                             "reference_shipment_line_id")
+    movements = operations.post_receipts_to_ledger(_silver(spark, location))
+    root = target or run_dir(spark, "post_receipts_to_ledger")
+    return _append(spark, location, root, "inventory_transaction", "transaction_id", movements,
+                   source_id="reference_shipment_line_id").select(*movements.columns)
 
 
-def opening_stock_orders(spark: SparkSession, location: str) -> DataFrame:
+def opening_stock_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Append an opening purchase order per store covering every product; return its lines."""
-    silver = _silver(spark, location)
-    return _append_purchase_orders(spark, silver, "opening_stock_orders", operations.opening_stock_orders(silver))
+    lines = operations.opening_stock_orders(_silver(spark, location))
+    return _append_purchase_orders(spark, location, target or run_dir(spark, "opening_stock_orders"), lines)
 
 
-def replenishment_orders(spark: SparkSession, location: str) -> DataFrame:
+def replenishment_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Append a reorder per store for products below five units; return its lines."""
-    silver = _silver(spark, location)
-    return _append_purchase_orders(spark, silver, "replenishment_orders", operations.replenishment_orders(silver))
+    lines = operations.replenishment_orders(_silver(spark, location))
+    return _append_purchase_orders(spark, location, target or run_dir(spark, "replenishment_orders"), lines)
 
 
-def receive_purchase_orders(spark: SparkSession, location: str) -> DataFrame:
+def receive_purchase_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Receive the replenishment lines: one new shipment per store's order, one receipt per line."""
-    silver = _silver(spark, location)
-    receipts = operations.receive_purchase_orders(operations.replenishment_orders(silver))
-    root = run_dir(spark, "receive_purchase_orders")
-    shipments = _new_ids(receipts.select("store_id").distinct(), silver.goods_receipt, "shipment_id", ["store_id"])
-    numbered = _new_ids(receipts.join(shipments, "store_id"), silver.goods_receipt, "shipment_line_id",
-                        ["store_id", "product_id"])
-    written = _append(f"{root}/goods_receipt", numbered)
-    return written.select(*receipts.columns)
+    receipts = operations.receive_purchase_orders(operations.replenishment_orders(_silver(spark, location)))
+    root = target or run_dir(spark, "receive_purchase_orders")
+    top = _highest_id(spark, [table_path(location, "goods_receipt"), f"{root}/goods_receipt"], "shipment_id")
+    shipments = number_rows(receipts.select("store_id").distinct(), ["store_id"], start=top, name="shipment_id")
+    return _append(spark, location, root, "goods_receipt", "shipment_line_id", receipts.join(shipments, "store_id"),
+                   ["store_id", "product_id"]).select(*receipts.columns)
 
 
-def order_payments(spark: SparkSession, location: str) -> DataFrame:
+def order_payments(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Append one payment per order with lines, with new payment ids; return the payments."""
-    silver = _silver(spark, location)
-    payments = operations.order_payments(silver)
-    root = run_dir(spark, "order_payments")
-    empty = spark.createDataFrame([], "payment_id bigint")
-    written = _append(f"{root}/payment", _ids_from_source(payments, empty, "payment_id", "sales_order_id"))
-    return written.select(*payments.columns)
+    payments = operations.order_payments(_silver(spark, location))
+    root = target or run_dir(spark, "order_payments")
+    return _append(spark, location, root, "payment", "payment_id", payments, source_id="sales_order_id").select(*payments.columns)
 
 
 def prune_empty_orders(spark: SparkSession, location: str) -> DataFrame:

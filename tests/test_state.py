@@ -157,3 +157,19 @@ def test_alert_list_drops_pairs_that_recover_and_survives_compaction(spark):
     got = {(r.store_id, r.product_id, r.current_stock, r.stock_status) for r in
            ledger_stream.read_alerts(spark, work).collect()}
     assert got == {(1, 2, 400, "Urgent"), (2, 1, 1999, "Restock Needed")}
+
+
+def test_batches_appended_to_one_table_have_unique_ids(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="append-")
+    batches = [jobs.post_sales_to_ledger(spark, small_dir, target).count(),
+               jobs.post_receipts_to_ledger(spark, small_dir, target).count(),
+               jobs.post_sales_to_ledger(spark, small_dir, target).count()]
+    assert batches[0] == batches[2] > 0 and batches[1] > 0
+    ids = spark.read.parquet(f"{target}/inventory_transaction").select("transaction_id")
+    assert ids.count() == ids.distinct().count() == sum(batches)
+    old = spark.read.parquet(f"{small_dir}/inventory_transaction.parquet").select("transaction_id")
+    assert ids.join(old, "transaction_id").count() == 0
+    first = jobs.replenishment_orders(spark, small_dir, target).count()
+    assert jobs.replenishment_orders(spark, small_dir, target).count() == first
+    lines = spark.read.parquet(f"{target}/purchase_order_line")
+    assert lines.select("po_line_id").distinct().count() == 2 * first
