@@ -53,13 +53,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3,
                 key: str = "doc_id") -> DataFrame:
-    """How often the mix takes each document: (key, size, source_size, target, copies).
+    """How often the mix takes each document: (key, source, size, source_size, target, copies).
 
     ``size`` is the document's number of words (0 for null text) and ``target``
     its source's words wanted, see ``source_targets``. A target of 2.3 times the
     source takes every document twice and, by hash, documents with 0.3 of the
-    words once more. One row per input row; rows that repeat a key are taken
-    alike. A source without words has target 0 and gives nothing.
+    words once more. One row per input row; rows of a source that repeat a key are
+    taken alike. A source without words has target 0 and gives nothing.
 
     The texts are read once; the passes over the histogram use a checkpoint of
     key, source, size and hash.
@@ -81,7 +81,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), ma
         sources = _refine(docs, sources, bits - DIGIT * level, last=level == LEVELS).checkpoint()
     picked = docs.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     copies = F.col("whole") + (F.col("hash") < F.col("bucket")).cast("int")
-    return picked.select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies"))
+    return picked.select(F.col("key").alias(key), "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def _refine(docs: DataFrame, sources: DataFrame, shift: int, last: bool) -> DataFrame:
@@ -119,8 +119,7 @@ def _refine(docs: DataFrame, sources: DataFrame, shift: int, last: bool) -> Data
 def take_mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
     """The mixed corpus: every row of ``documents`` as many times as the mix takes it."""
     copies = mix_sources(documents, weights, max_epochs).select(
-        F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")).filter("_copies > 0").distinct()
-    return (
-        documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
-    )
+        F.col("doc_id").alias("id"), F.col("source").alias("of"), "copies").filter("copies > 0").distinct()
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & F.col("row.source").eqNullSafe(F.col("of"))
+    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

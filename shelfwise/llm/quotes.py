@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.sinks import shared_dir
 
-#: Quote marks at the start of a line: ``>``, ``> >``, ``>>``.
-MARKS = r"\A((?:[ ]?>)*)[ ]?"
+#: Quote marks at the start of a line: ``>``, ``> >``, ``>>``. The possessive
+#: repeat keeps the stack flat on lines with very many marks.
+MARKS = r"\A((?:[ ]?>)*+)[ ]?"
 
 
 def without_quotes(text: Column) -> Column:

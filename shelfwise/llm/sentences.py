@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.sources.sinks import shared_dir
 
 #: A sentence ends after closing punctuation that white space follows, or at a line's end.
-SENTENCE = re.compile(r"[^\s].*?(?:[.!?…]+(?=\s)|$)", re.MULTILINE)
+SENTENCE = re.compile(r"[^\s].*?(?:[.!?…](?=\s)|$)", re.MULTILINE)
 RUN = 3
 #: Runs with fewer words are too common to count as a passage.
 MIN_WORDS = 12

@@ -25,6 +25,8 @@ BITS = 64
 SEED = 42
 #: Shingle hashes whose bits are counted at once, which bounds memory for long texts.
 BLOCK = 1 << 16
+#: Stands for a null id, after all others.
+NO_ID = (1 << 63) - 1
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -94,6 +96,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     only, and large groups of copies cost nothing beyond their fingerprints.
     """
     prints = documents.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    return prints.join(_groups(prints, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint's group: (fingerprint, label, component_id); a label names one group."""
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     linked = connected_components(close_fingerprints(classes, max_bits))
     labelled = (
@@ -101,15 +108,21 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("label")).checkpoint()
     )
     smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
-    groups = labelled.join(smallest, "label").select("fingerprint", "component_id").checkpoint()
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return labelled.join(smallest, "label").select("fingerprint", "label", "component_id").checkpoint()
 
 
 def keep_one_per_group(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``documents`` that have the smallest doc_id of their near-duplicate group.
+    """One row of ``documents`` from every near-duplicate group, with all its columns.
 
-    Rows that repeat that id with an equal text are reduced to one.
+    The smallest doc_id stays, known ids before null ones. Where rows share that id
+    the text's hash decides, and of rows with equal id and text one stays.
     """
-    groups = near_duplicates(documents, shingle, max_bits)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    key, digest = F.coalesce("doc_id", F.lit(NO_ID)), F.coalesce(F.xxhash64("text"), F.lit(0))
+    prints = documents.select(
+        key.alias("key"), digest.alias("digest"), "doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    first = (
+        prints.join(_groups(prints, max_bits), "fingerprint")
+        .groupBy("label").agg(F.min(F.struct("key", "digest")).alias("row")).select("row.*").distinct())
+    return (
+        documents.select(F.struct("*").alias("row"), key.alias("key"), digest.alias("digest"))
+        .join(first, ["key", "digest"], "left_semi").dropDuplicates(["key", "digest"]).select("row.*"))

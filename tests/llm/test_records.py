@@ -59,7 +59,7 @@ def test_threads_from_nested_quotes(spark):
         while above is not None:
             text, above, marks = text + "\n\n" + mark(words[above], marks), parent[above], ">" + marks
         rows.append((i, i * 10, text))
-    rows += [(20, 500, None), (21, 510, "> quoted from nowhere\nMine"), (None, 1, "x"), rows[3]]
+    rows += [(20, 500, None), (21, 510, ">" * 50_000 + " quoted from nowhere\nMine"), (None, 1, "x"), rows[3]]
     got = {r.message_id: r for r in quotes.reply_threads(spark.createDataFrame(rows, "message_id bigint, sent bigint, text string")).collect()}
     assert set(got) == {*words, 20, 21} and got[21].text == "Mine" and got[20].text is None
     for i in words:

@@ -55,6 +55,13 @@ def test_fingerprints_and_groups(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({group[k] for k in group}) and kept.columns == docs.columns
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    a, b, c, d = (prose(i, 60) for i in range(20, 24))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, c), (None, c), (None, d), (3, d), (4, None), (5, "")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (1, b), (None, c), (3, d), (4, None)])
+
+
 @pytest.mark.parametrize("bits", [1, 2, 3, 5])
 def test_close_fingerprints_find_every_pair(spark, bits):
     rng = random.Random(bits)
@@ -154,6 +161,19 @@ def test_mix_meets_targets(spark):
     assert again == {r.doc_id: r.copies for r in got}
 
 
+def test_mix_takes_rows_that_share_an_id_by_their_source(spark):
+    rows = [(i, "w " * 10, s) for i in range(200) for s in ("a", "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    copies = {(r.doc_id, r.source): r.copies for r in mixing.mix_sources(docs).collect()}
+    taken = Counter((r.doc_id, r.source) for r in mixing.take_mix(docs).collect())
+    assert taken == {k: n for k, n in copies.items() if n} and len(set(copies.values())) > 1
+
+
+def test_sentences_of_long_runs_of_marks():
+    text = "." * 200_000 + "x ends here?! Next one... Last"
+    assert [text[a:b][-9:] for a, b in sentences.sentence_spans(text)] == ["ds here?!", "xt one...", "Last"]
+
+
 def test_lengths_and_packing_round_trip(docs):
     encoding = load_encoding(default_tokenizer())
     ids = {k: encoding.encode(t or "", allowed_special="all") for k, t in local(docs)}
