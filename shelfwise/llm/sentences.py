@@ -1,8 +1,9 @@
 """Removing passages that repeat across documents, sentence by sentence.
 
-Every run of several consecutive sentences is hashed. Runs found more than once
-in the corpus are joined back to the documents, and each sentence inside a run
-that is not the run's first occurrence is removed.
+Runs of consecutive sentences are hashed: every three, and the shortest runs with
+enough words from and up to every sentence, so that one long sentence is a passage
+too. Runs found more than once in the corpus are joined back to the documents, and
+each sentence inside a run that is not the run's first occurrence is removed.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -17,11 +19,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.sinks import shared_dir
 
-#: A sentence ends after closing punctuation that white space follows, or at a line's end.
-SENTENCE = re.compile(r"[^\s].*?(?:[.!?…](?=\s)|$)", re.MULTILINE)
+#: A sentence ends after closing punctuation that white space follows, after full-width
+#: punctuation, which needs none, or at a line's end.
+SENTENCE = re.compile(r"[^\s].*?(?:[.!?…؟۔।॥။።។](?=\s)|[。！？｡]+[」』”’）]*|$)", re.MULTILINE)
+#: Letters of scripts that put no spaces between words (Thai to Burmese, Khmer, kana, Han).
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 RUN = 3
 #: Runs with fewer words are too common to count as a passage.
 MIN_WORDS = 12
+#: Words that make a passage of any number of sentences, even one.
+ENOUGH_WORDS = 25
 
 
 def sentence_spans(text: str) -> list[tuple[int, int]]:
@@ -29,17 +36,42 @@ def sentence_spans(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in SENTENCE.finditer(text)]
 
 
-def run_hashes(text: str, run: int = RUN, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, int]]:
-    """(first sentence, two 64-bit hashes) of every run of ``run`` sentences with enough words.
+def passage_runs(sizes: list[int], run: int = RUN, min_words: int = MIN_WORDS, enough: int = ENOUGH_WORDS) -> list[tuple[int, int]]:
+    """(first sentence, sentences) of the runs to compare, from the words in each sentence.
 
-    Sentences are compared by their words, so spacing does not matter.
+    These are the runs of ``run`` sentences with ``min_words``, a shorter text as a
+    whole, and from and up to every sentence the shortest run with ``enough`` words.
+    Together they cover every sentence of any stretch with ``enough`` words. Runs
+    whose sentences the first kind covers anyway are left out.
     """
-    words = [text[a:b].split() for a, b in sentence_spans(text)]
-    for i in range(len(words) - run + 1):
-        inside = words[i : i + run]
-        if sum(map(len, inside)) >= min_words:
-            digest = xxhash.xxh3_128_digest("\n".join(map(" ".join, inside)).encode("utf-8", "surrogatepass"))
-            yield i, int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True)
+    count = len(sizes)
+    whole = {(0, count)} if 0 < count < run and sum(sizes) >= min_words else set()
+    upto = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    full = upto[run:] - upto[:-run] >= min_words if count >= run else np.zeros(0, bool)
+    missing = np.concatenate([[0], np.cumsum(~full)])
+    ends = np.searchsorted(upto, upto[:-1] + enough)
+    starts = np.searchsorted(upto, upto[1:] - enough, "right") - 1
+    pairs = [(i, end) for i, end in enumerate(ends.tolist()) if end <= count]
+    pairs += [(start, i + 1) for i, start in enumerate(starts.tolist()) if start >= 0]
+    extra = {(a, b - a) for a, b in pairs if b - a < run or missing[b - run + 1] > missing[a]}
+    return sorted(whole | extra | {(i, run) for i in np.flatnonzero(full).tolist()})
+
+
+def run_hashes(text: str, run: int = RUN, min_words: int = MIN_WORDS,
+               enough: int = ENOUGH_WORDS) -> Iterator[tuple[int, int, int, int]]:
+    """(first sentence, sentences, two 64-bit hashes) of every run in ``passage_runs``.
+
+    Sentences are compared by their words, so spacing does not matter. Two letters
+    of a script without spaces count as a word.
+    """
+    sentences = [text[a:b].split() for a, b in sentence_spans(text)]
+    sizes = list(map(len, sentences))
+    joined = list(map(" ".join, sentences))
+    if UNSPACED.search(text):
+        sizes = [n + len(UNSPACED.findall(words)) // 2 for n, words in zip(sizes, joined)]
+    for i, n in passage_runs(sizes, run, min_words, enough):
+        digest = xxhash.xxh3_128_digest("\n".join(joined[i : i + n]).encode("utf-8", "surrogatepass"))
+        yield i, n, int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True)
 
 
 def without_sentences(text: str, removed: set[int]) -> str:
@@ -50,14 +82,18 @@ def without_sentences(text: str, removed: set[int]) -> str:
     return "".join(kept + [text[a:end] for i, ((a, _), end) in enumerate(zip(spans, ends)) if i not in removed])
 
 
-def remove_repeated_passages(documents: DataFrame, run: int = RUN, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, run: int = RUN, min_words: int = MIN_WORDS,
+                             enough: int = ENOUGH_WORDS) -> DataFrame:
     """Drop sentences that a non-first repeated run covers.
 
+    Every repeated stretch of whole sentences with ``enough`` words goes, whatever
+    their number, and so do ``run`` sentences, or a whole text of fewer, with
+    ``min_words``. Parts of a sentence are not compared.
+
     Returns one row per input row: doc_id, ``text`` without the sentences,
     ``n_sentences`` and ``n_removed``. The first occurrence is the one with the
     smallest doc_id, then the earliest in the text. Null texts stay null with
-    counts of 0; texts with fewer than ``run`` sentences stay as they are; rows
-    with a null doc_id never hold a first occurrence unless all do. Rows that
+    counts of 0; rows with a null doc_id never hold a first occurrence unless all do. Rows that
     repeat a doc_id count as one document, so copies under one id all stay.
 
     Only hashes and positions are shuffled to find the runs. A run that occurs in
@@ -71,34 +107,34 @@ def remove_repeated_passages(documents: DataFrame, run: int = RUN, min_words: in
             rows = []
             for key, digest, text in zip(batch["key"], batch["digest"], batch["text"]):
                 seen = set()
-                for at, high, low in run_hashes(text or "", run, min_words):
-                    rows.append((key, digest, at, high, low, (high, low) in seen))
+                for at, size, high, low in run_hashes(text or "", run, min_words, enough):
+                    rows.append((key, digest, at, size, high, low, (high, low) in seen))
                     seen.add((high, low))
-            yield pd.DataFrame(rows, columns=["key", "digest", "at", "high", "low", "again"])
+            yield pd.DataFrame(rows, columns=["key", "digest", "at", "size", "high", "low", "again"])
 
     # A null id sorts after all others; the digest tells rows with one id but different texts apart.
     keyed = documents.select(
         "doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("key"),
         F.coalesce(F.xxhash64("text"), F.lit(0)).alias("digest"))
     runs = keyed.select("key", "digest", "text").mapInPandas(
-        hashed, "key bigint, digest bigint, at int, high bigint, low bigint, again boolean").checkpoint()
+        hashed, "key bigint, digest bigint, at int, size int, high bigint, low bigint, again boolean").checkpoint()
     repeated = (
         runs.groupBy("high", "low").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1").select("high", "low", "first"))
     removed = (
         runs.join(repeated, ["high", "low"]).filter("again OR key > first")
-        .groupBy("key", "digest").agg(F.collect_set("at").alias("starts")))
+        .groupBy("key", "digest").agg(F.collect_list("at").alias("starts"), F.collect_list("size").alias("sizes")))
 
     @F.pandas_udf("text string, n_sentences int, n_removed int")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, first in zip(texts, starts):
-            gone = {i + k for i in (first if first is not None else ()) for k in range(run)}
+        for text, first, size in zip(texts, starts, sizes):
+            gone = {i + k for i, n in zip(first, size) for k in range(n)} if first is not None else set()
             count = len(sentence_spans(text)) if text else 0
             rows.append((without_sentences(text, gone) if gone else text, count, len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed"])
 
     return (
         keyed.join(removed, ["key", "digest"], "left")
-        .select("doc_id", cut("text", "starts").alias("c")).select("doc_id", "c.*")
+        .select("doc_id", cut("text", "starts", "sizes").alias("c")).select("doc_id", "c.*")
     )

@@ -134,6 +134,32 @@ def test_repeated_passage_goes_everywhere_but_first(spark):
     assert got[1].text == rows[1][1] and got[3].text == own[3] + "Last words of 3." and got[6].text is None
 
 
+def test_long_passages_of_few_sentences_go_too(spark):
+    one = " ".join(WORDS[:60]) + ". "
+    two = " ".join(WORDS[100:130]) + ". Short end here. "
+    tail = " ".join(WORDS[200:230]) + ". And " + " ".join(WORDS[230:260]) + ". "
+    han = "".join(chr(0x4E00 + i) + ("。" if i % 20 == 19 else "") for i in range(80))
+    texts = [f"Own {i} begins. {p}Own {i} ends." for p in (one, two) for i in (len(p), len(p) + 1)]
+    texts += ["It was said that the cut " + tail + "Here ends the first.", "cut " + tail + "There ends the second."]
+    texts += ["甲乙丙。" + han + "丁。", "戊己。" + han + "庚辛。"]
+    texts += [" ".join(WORDS[300:315]) + "."] * 2 + ["Too short to count."] * 2
+    rows = list(enumerate(texts))
+    got = {r.doc_id: r for r in sentences.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [got[i].n_removed for i in range(len(rows))] == [0, 1, 0, 2, 0, 1, 0, 4, 0, 1, 0, 0]
+    assert got[1].text == texts[1].replace(one, "") and got[3].text == texts[3].replace(two, "") and got[7].text == "戊己。庚辛。"
+
+
+def test_runs_cover_every_stretch_with_enough_words():
+    rng = random.Random(8)
+    for _ in range(300):
+        sizes = [rng.choice([1, 2, 3, 9, 30]) for _ in range(rng.randint(1, 12))]
+        runs = sentences.passage_runs(sizes)
+        for a in range(len(sizes)):
+            for b in range(a + 1, len(sizes) + 1):
+                if sum(sizes[a:b]) >= sentences.ENOUGH_WORDS:
+                    assert {i + k for i, n in runs if a <= i and i + n <= b for k in range(n)} == set(range(a, b))
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 40), ["a", "b", None, "z"][min(3, rng.randrange(12))]) for i in range(6000)]
