@@ -49,10 +49,12 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Quantiser:
-    """Coarse centres (unit vectors) and the code words of the residuals' subspaces."""
+    """Coarse centres (unit vectors), the code words of the residuals' subspaces and how the vectors spread."""
 
     centres: np.ndarray
     words: np.ndarray  # subspace, word, dimension
+    turned: np.ndarray  # the centres times the vectors' covariance, scaled to trace 1
+    even: float  # part of the variance along one direction if all that matter had the same
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, seed: int = 0) -> "Quantiser":
@@ -60,7 +62,14 @@ class Quantiser:
         centres = _centres(sample, lists, rng)
         centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
         rest = (sample - centres[_nearest(sample, centres)]).reshape(len(sample), SUBSPACES, -1)
-        return cls(centres, np.stack([_centres(rest[:, s], WORDS, rng) for s in range(SUBSPACES)]))
+        words = np.stack([_centres(rest[:, s], WORDS, rng) for s in range(SUBSPACES)])
+        mean = sample.mean(axis=0)
+        covariance = sample.T @ sample / len(sample) - np.outer(mean, mean)
+        total = np.trace(covariance)
+        if total < 1e-9:  # all vectors alike: nothing is known about directions
+            return cls(centres, words, np.zeros_like(centres), 1.0)
+        covariance /= total
+        return cls(centres, words, centres @ covariance, float((covariance**2).sum()))
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(list, codes, coding error) of unit vectors."""
@@ -70,15 +79,24 @@ class Quantiser:
         decoded = np.stack([self.words[s][codes[:, s]] for s in range(SUBSPACES)], axis=1)
         return near, codes.astype(np.uint8), np.sqrt(((rest - decoded) ** 2).sum(axis=(1, 2)))
 
-    def probes(self, points: np.ndarray, near: np.ndarray, reach: float) -> list[np.ndarray]:
-        """Lists with a higher number whose border is within ``reach`` of each vector."""
+    def probes(self, points: np.ndarray, near: np.ndarray, farthest: float, reach: float) -> list[np.ndarray]:
+        """Lists with a higher number that may hold vectors within ``farthest`` of each vector.
+
+        Neighbours are taken to differ as the vectors do at large, so the step
+        towards another list has a standard deviation that follows from the variance
+        along the line between the two centres. Lists whose border is nearer than
+        ``reach`` of these count, and none whose border is beyond ``farthest``.
+        """
         out = []
+        own_spread = (self.turned * self.centres).sum(axis=1)
         for i in range(0, len(points), 512):
             rows, own = points[i : i + 512], near[i : i + 512]
             score = rows @ self.centres.T
             apart = np.sqrt(np.maximum(2 - 2 * self.centres[own] @ self.centres.T, 1e-12))
             border = (score[np.arange(len(rows)), own][:, None] - score) / apart
-            close = (border <= reach) & (np.arange(len(self.centres)) > own[:, None])
+            part = (own_spread[own][:, None] + own_spread - 2 * self.turned[own] @ self.centres.T) / apart**2
+            limit = farthest * np.minimum(1, reach * np.sqrt(np.maximum(part, self.even)))
+            close = (border <= limit + 1e-9) & (np.arange(len(self.centres)) > own[:, None])
             out += [np.flatnonzero(row) for row in close]
         return out
 
@@ -158,7 +176,9 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9, key: str = "vec_i
     The quantisers are fitted on at most ``SAMPLE`` distinct vectors; all vectors
     are indexed and searched. Only the choice of lists can miss a link: a vector
     visits every list whose border is nearer than ``reach`` standard deviations of
-    what a neighbour at the threshold distance moves in one direction. Look-up
+    what a neighbour at the threshold distance moves in that direction, judged by the
+    sample's covariance. Where that is more than the threshold distance itself, as
+    with vectors of few effective dimensions, no link is missed. Look-up
     distances are used with their error bound and lose nothing.
 
     Equal vectors are one entry with a count. Long lists are compared in parts of
@@ -179,7 +199,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9, key: str = "vec_i
     for i, row in enumerate(chosen.toLocalIterator()):
         sample[i, : len(row[0])] = row[0]
     quantiser = Quantiser.fit(_unit(sample), max(1, min(LISTS, size // LIST)))
-    border = reach * np.sqrt((2 - 2 * least) / longest)
+    farthest = np.sqrt(2 - 2 * least)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -188,7 +208,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9, key: str = "vec_i
                 points[i, : len(values)] = values
             near, codes, error = quantiser.encode(_unit(points))
             yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "home": near, "codes": [c.tobytes() for c in codes], "error": error,
-                                "vector": [p.tobytes() for p in points], "probes": quantiser.probes(_unit(points), near, border)})
+                                "vector": [p.tobytes() for p in points], "probes": quantiser.probes(_unit(points), near, farthest, reach)})
 
     filed = classes.select("id", "copies", "_vector").mapInPandas(
         index, "id bigint, copies bigint, home int, codes binary, error double, vector binary, probes array<int>").checkpoint()

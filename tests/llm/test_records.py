@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from shelfwise.llm import quotes, urls, vectors
 from shelfwise.llm.graph import connected_components
@@ -48,6 +49,20 @@ def test_embedding_links_match_brute_force(spark):
     assert all((got[10_000 + i].n_links, got[10_000 + i].component_id) == (0, 10_000 + i) for i in range(len(odd)))
 
 
+@pytest.mark.parametrize("rank, width, stray", [(15, 256, 0), (48, 48, 1024)])
+def test_embedding_links_of_few_directions_or_beside_an_overlong_vector(spark, monkeypatch, rank, width, stray):
+    monkeypatch.setattr(vectors, "LIST", 16)  # many lists, so that most neighbours lie in different ones
+    rng = np.random.default_rng(5)
+    turn = np.linalg.qr(rng.normal(size=(width, rank)))[0].T
+    base = rng.normal(size=(700, rank))
+    points = np.concatenate([base, base + rng.normal(scale=0.42, size=base.shape)]) @ turn
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(5000, [0.0] * (stray - 1) + [1.0])] * bool(stray)
+    got = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(points)
+    assert links > 500 and 0.995 * links <= sum(r.n_links for r in got) <= links
+
+
 def test_threads_from_nested_quotes(spark):
     rng = random.Random(1)
     words = {i: f"Message {i} says {rng.random()}\nand more in line two" for i in range(12)}
