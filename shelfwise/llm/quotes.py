@@ -1,9 +1,10 @@
 """Conversations from messages that quote each other.
 
 Mail and forum messages repeat what they answer behind ``>`` marks, nested once
-per reply. Each quoted passage is normalised and hashed, and an equality join
-finds the message that first wrote it. That gives every message its parent, and
-the parents give the thread and the place in it; the quotes themselves are dropped.
+per reply. Each quoted passage is normalised and hashed, and the latest earlier
+message that wrote it is looked up, if possible one that quotes what the reply quotes
+below it. That gives every message its parent, and the parents give the thread and
+the place in it; the quotes themselves are dropped.
 """
 
 from __future__ import annotations
@@ -41,6 +42,47 @@ def passages(messages: DataFrame) -> DataFrame:
     ).select("within", "id", "sent", "level", F.md5(F.lower(F.array_join("lines.words", " "))).alias("digest"))
 
 
+def lookup_keys(found: DataFrame) -> DataFrame:
+    """What each quote level is looked up by: (id, sent, level, rank, key), from ``passages``.
+
+    A level's passages are keyed alone (rank 0), with all passages of the next
+    deeper level (1), and all together with those (2). A message's own words are
+    level 0, so its keys equal those of the replies that quote it.
+    """
+    deeper = F.lead("own").over(Window.partitionBy("id").orderBy("level"))
+    levels = found.groupBy("within", "id", "sent", "level").agg(F.array_sort(F.collect_set("digest")).alias("own"))
+    levels = levels.withColumn("deeper", F.md5(F.array_join(F.coalesce(deeper, F.array().cast("array<string>")), " ")))
+    key = lambda rank, words: F.struct(F.lit(rank).alias("rank"), F.unhex(F.md5(F.concat_ws("|", F.lit(rank), "within", words, *["deeper"] * (rank > 0)))).alias("key"))
+    keys = F.concat(F.transform("own", lambda d: key(0, d)), F.transform("own", lambda d: key(1, d)),
+                    F.when(F.size("own") > 1, F.array(key(2, F.array_join("own", " ")))).otherwise(F.array()))
+    return levels.select("id", "sent", "level", F.explode(keys).alias("k")).select("id", "sent", "level", "k.*")
+
+
+def latest_authors(keys: DataFrame) -> DataFrame:
+    """The latest earlier author of every quoted key: (id, level, rank, by), ``by`` being (sent, id).
+
+    Rows are dealt out by ranges of key and time, so a key in very many messages
+    is spread over tasks; each range starts with the author that those before it
+    end with.
+    """
+    order = ["sent", "author", "id"]  # at one time quotes come first, as their authors must be earlier
+    author = F.when(F.col("author"), F.struct("sent", "id"))
+    ranged = (
+        keys.filter("sent IS NOT NULL").withColumn("author", F.col("level") == 0)
+        .repartitionByRange("key", *order).withColumn("part", F.spark_partition_id()).checkpoint())
+    # One row per range, so the ordered window and the broadcast stay small.
+    ends = ranged.groupBy("part").agg(F.min("key").alias("first"), F.max(F.struct("key", author.alias("by"))).alias("last"))
+    ends = ends.withColumn("upto", F.max("last.by").over(Window.partitionBy("last.key").orderBy("part")))
+    before = F.lag(F.struct("last.key", "upto")).over(Window.orderBy("part"))
+    ends = ends.withColumn("before", before).filter("before.key = first").select("part", F.col("first").alias("key"), F.col("before.upto").alias("carried"))
+    earlier = Window.partitionBy("part", "key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("by", F.last(author, ignorenulls=True).over(earlier)).filter("NOT author")
+        .join(F.broadcast(ends), ["part", "key"], "left")
+        .withColumn("by", F.coalesce("by", F.when(F.col("carried.sent") < F.col("sent"), F.col("carried"))))
+        .filter("by IS NOT NULL").select("id", "level", "rank", "by"))
+
+
 def reply_threads(messages: DataFrame, key: str = "message_id", sent: str = "sent", text: str = "text",
                   within: str | None = None) -> DataFrame:
     """Messages without quotes, with their places in the reply-ordered conversation.
@@ -49,13 +91,14 @@ def reply_threads(messages: DataFrame, key: str = "message_id", sent: str = "sen
     message id. The parent is the message that a reply quotes at the lowest level,
     the latest one if it quotes several; it must be sent earlier and, with
     ``within``, agree in that column (a list or forum). If several messages wrote
-    the same passage, the first one counts as its author. ``thread_id`` is the
+    the same passage, those whose own quotes are the reply's next deeper ones come
+    first, and of these the latest before the reply. ``thread_id`` is the
     first message of the conversation and ``depth`` the number of replies since;
     a conversation reads in the order of depth and time. Messages that quote
     nothing known start a thread. Null texts stay null; rows with a null id are
     left out; of rows that repeat an id the earliest stays.
 
-    Passages are reduced to one author each before the join, so one that very many
+    Every quote finds one author in a sorted pass, so a passage that very many
     messages quote or repeat makes no pairs.
     """
     shared_dir(messages.sparkSession)
@@ -63,12 +106,9 @@ def reply_threads(messages: DataFrame, key: str = "message_id", sent: str = "sen
     one = messages.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(
         F.min(F.struct(F.col(sent).alias("sent"), F.coalesce(group, F.lit("")).alias("within"), F.col(text).alias("text"))).alias("m")
     ).select("id", "m.*").checkpoint()
-    found = passages(one).checkpoint()
-    authors = found.filter("level = 0").groupBy("within", "digest").agg(F.min(F.struct("sent", "id")).alias("by"))
     parents = (
-        found.filter("level > 0").join(authors, ["within", "digest"])
-        .filter((F.col("by.sent") < F.col("sent")) & (F.col("by.id") != F.col("id")))
-        .groupBy("id").agg(F.max(F.struct((-F.col("level")).alias("near"), F.col("by.sent").alias("sent"), F.col("by.id").alias("parent"))).alias("p"))
+        latest_authors(lookup_keys(passages(one)).checkpoint())
+        .groupBy("id").agg(F.max(F.struct((-F.col("level")).alias("near"), "rank", F.col("by.sent").alias("sent"), F.col("by.id").alias("parent"))).alias("p"))
         .select("id", F.col("p.parent").alias("parent_id")))
     climbed = one.select("id").join(parents, "id", "left").select(
         "id", "parent_id", F.coalesce("parent_id", "id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth")).checkpoint()

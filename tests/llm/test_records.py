@@ -82,3 +82,20 @@ def test_threads_from_nested_quotes(spark):
         while parent[chain[-1]] is not None:
             chain.append(parent[chain[-1]])
         assert (got[i].parent_id, got[i].thread_id, got[i].depth, got[i].text) == (parent[i], chain[-1], len(chain) - 1, words[i])
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])  # false: common passages spread over several ranges
+def test_common_answers_stay_in_their_threads(spark, coalesce):
+    n, rows = 60, []
+    for i in range(n):
+        rows += [(i, i, f"Shall I send part {i}?"), (100 + i, 100 + i, f"Yes, please.\n> Shall I send part {i}?"),
+                 (200 + i, 200 + i, f"Sent {i}.\n> Yes, please.\n> > Shall I send part {i}?")]
+    rows += [(300, 130, "Good.\n> Yes, please."), (301, 400, "Great.\n> Yes, please."), (302, 100, "Early.\n> Yes, please.")]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, coalesce)
+    try:
+        got = {r.message_id: r for r in quotes.reply_threads(spark.createDataFrame(rows, "message_id bigint, sent bigint, text string")).collect()}
+    finally:
+        spark.conf.unset(name)
+    assert all((got[200 + i].parent_id, got[200 + i].thread_id, got[200 + i].depth) == (100 + i, i, 2) for i in range(n))
+    assert [got[i].parent_id for i in (300, 301, 302)] == [129, 159, None]
