@@ -85,12 +85,12 @@ def _cut_pieces(width: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
-            for key, digest, data in zip(batch["key"], batch["digest"], batch["data"]):
+            for key, digest, data, copies in zip(batch["key"], batch["digest"], batch["data"], batch["copies"]):
                 start, windows, anchor, again = pieces(data or b"", width)
                 if len(start):
                     content = [xxhash.xxh3_64_intdigest(data[a : a + n + width - 1]) for a, n in zip(start.tolist(), windows.tolist())]
                     parts.append(pd.DataFrame({"key": key, "digest": digest, "start": start, "windows": windows,
-                                               "anchor": anchor, "again": again, "content": np.array(content, np.uint64).view(np.int64)}))
+                                               "anchor": anchor, "again": again, "copies": copies, "content": np.array(content, np.uint64).view(np.int64)}))
             if parts:
                 yield pd.concat(parts)
 
@@ -189,11 +189,27 @@ def _wanted(keyed: DataFrame, contents: DataFrame) -> DataFrame:
         "data", "starts", "windows", "anchors", "contents", "twice", F.length(others.cast("string")).alias("others"))
 
 
+def _one_of_each(keyed: DataFrame, folder: str) -> DataFrame | None:
+    """One row per (key, digest) with ``copies`` (2 for more), or None if no row repeats another's.
+
+    Only rows that repeat are gathered, each at most once per input split.
+    """
+    same = ["key", "digest"]
+    repeating = _stored(keyed.groupBy(same).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(same), f"{folder}/repeating")
+    if repeating.isEmpty():
+        return None
+    texts = keyed.select(*same, "data")
+    merged = texts.join(repeating, same, "left_semi").groupBy(same).agg(F.first("data").alias("data"))
+    single = texts.join(repeating, same, "left_anti")
+    return _stored(single.withColumn("copies", F.lit(1)).unionByName(merged.withColumn("copies", F.lit(2))), f"{folder}/texts")
+
+
 def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     """Runs of repeated windows per text: (key, digest, firsts, lasts).
 
     ``keyed`` has the texts as ``data`` under (key, digest), and any other columns
-    that the caller needs when it joins the result back to it. Equal pieces are
+    that the caller needs when it joins the result back to it. Rows that repeat a
+    (key, digest) are read once and count as two copies. Equal pieces are
     reduced to one that counts twice before any text moves, so neither large
     groups of copies nor a passage in very many documents gathers in one task.
     What remains under one anchor is sorted in one array if it fits; an anchor
@@ -201,21 +217,24 @@ def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     counted instead, which spreads them over all tasks.
     """
     folder = run_dir(keyed.sparkSession, "repeats")
-    cut = _stored(keyed.select("key", "digest", "data").mapInPandas(_cut_pieces(width), "key bigint, digest int, start int, windows int, anchor bigint, again boolean, content bigint"),
+    merged = _one_of_each(keyed, folder)
+    texts = keyed if merged is None else merged
+    copies = F.lit(1).alias("copies") if merged is None else F.col("copies")
+    cut = _stored(texts.select("key", "digest", "data", copies).mapInPandas(_cut_pieces(width), "key bigint, digest int, start int, windows int, anchor bigint, again boolean, copies int, content bigint"),
                   f"{folder}/pieces")
-    again = cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
+    again = cut.groupBy("anchor").agg(F.sum("copies").alias("n"), F.max("again").alias("again"))
     again = again.filter("n > 1 OR again").select("anchor")
     shared = _stored(cut.drop("again").join(again, "anchor", "left_semi"), f"{folder}/shared")
     contents = shared.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("key", "digest", "start", "windows")])
+        F.sum("copies").alias("n"), *[F.first(c).alias(c) for c in ("key", "digest", "start", "windows")])
     contents = _stored(contents, f"{folder}/contents")
     large = contents.groupBy("anchor").agg(F.sum(F.col("windows") + width).alias("bytes")).filter(F.col("bytes") > ARRAY_BYTES)
     sorted_ = (
-        _wanted(keyed, contents.join(large, "anchor", "left_anti"))
+        _wanted(texts, contents.join(large, "anchor", "left_anti"))
         .mapInPandas(_read_pieces(width), "anchor bigint, content bigint, twice boolean, piece binary")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInPandas(_sort_shards(width), "anchor bigint, content bigint, first int, last int"))
-    hashed = _wanted(keyed, contents.join(large, "anchor", "left_semi")).mapInPandas(
+    hashed = _wanted(texts, contents.join(large, "anchor", "left_semi")).mapInPandas(
         _hash_windows(width), "anchor bigint, content bigint, at int, times int, high bigint, low bigint")
     counted = hashed.groupBy("high", "low").agg(F.sum("times").alias("times")).filter("times > 1").select("high", "low")
     found = sorted_.unionByName(
@@ -224,7 +243,9 @@ def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     runs = found.groupBy("anchor", "content").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     moved = F.transform("runs", lambda run: F.struct((F.col("start") + run["first"]).alias("first"), (F.col("start") + run["last"]).alias("last")))
     spans = shared.join(runs, ["anchor", "content"]).groupBy("key", "digest").agg(F.flatten(F.collect_list(moved)).alias("runs"))
-    return spans.select("key", "digest", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts"))
+    spans = spans.select("key", "digest", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts"))
+    # Stored, the spans of a text in very many rows can be joined back in several tasks.
+    return spans if merged is None else _stored(spans, f"{folder}/spans")
 
 
 def covered(firsts: np.ndarray, lasts: np.ndarray, width: int) -> list[tuple[int, int]]:

@@ -118,6 +118,17 @@ def test_repeats_match_brute_force(docs, monkeypatch, array_bytes):
     assert sorted(got) == sorted(expected)
 
 
+def test_rows_delivered_many_times_are_read_once(spark):
+    rows = [(1, prose(30, 300))] * 40 + [(None, prose(31, 300))] * 40 + [(2, prose(32, 300))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    keyed = docs.select(F.coalesce("doc_id", F.lit(repeats.NO_ID)).alias("key"), F.hash("text").alias("digest"), F.col("text").cast("binary").alias("data"))
+    spans = repeats.repeated_spans(keyed, 48).collect()
+    assert len(spans) == 2 and all(len(r.firsts) < 300 for r in spans)
+    rest = repeats.remove_repeats(docs, 48).select("doc_id", "rest.*").collect()
+    assert Counter((r.doc_id, r.n_removed == r.n_bytes, r.n_removed) for r in rest) == Counter(
+        (k, k != 2, len(t) if k != 2 else 0) for k, t in rows)
+
+
 def test_cleaned_texts_are_valid_and_keep_columns(docs):
     clean = repeats.clean_texts(docs, 48)
     rows = {r.doc_id: r for r in clean.collect()}
