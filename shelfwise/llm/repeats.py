@@ -220,7 +220,7 @@ def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     merged = _one_of_each(keyed, folder)
     texts = keyed if merged is None else merged
     copies = F.lit(1).alias("copies") if merged is None else F.col("copies")
-    cut = _stored(texts.select("key", "digest", "data", copies).mapInPandas(_cut_pieces(width), "key bigint, digest int, start int, windows int, anchor bigint, again boolean, copies int, content bigint"),
+    cut = _stored(texts.select("key", "digest", "data", copies).mapInPandas(_cut_pieces(width), "key bigint, digest bigint, start int, windows int, anchor bigint, again boolean, copies int, content bigint"),
                   f"{folder}/pieces")
     again = cut.groupBy("anchor").agg(F.sum("copies").alias("n"), F.max("again").alias("again"))
     again = again.filter("n > 1 OR again").select("anchor")
@@ -291,7 +291,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, characters: bool =
     others = [c for c in documents.columns if c not in ("text", "rest")]
     keyed = documents.select(
         *[F.col(f"`{c}`").alias(f"column{i}") for i, c in enumerate(others)],
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), F.hash(data).alias("digest"), data.alias("data"))
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), F.xxhash64(data).alias("digest"), data.alias("data"))
     spans = repeated_spans(keyed, width)
 
     @F.pandas_udf("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")

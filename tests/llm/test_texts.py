@@ -121,7 +121,7 @@ def test_repeats_match_brute_force(docs, monkeypatch, array_bytes):
 def test_rows_delivered_many_times_are_read_once(spark):
     rows = [(1, prose(30, 300))] * 40 + [(None, prose(31, 300))] * 40 + [(2, prose(32, 300))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    keyed = docs.select(F.coalesce("doc_id", F.lit(repeats.NO_ID)).alias("key"), F.hash("text").alias("digest"), F.col("text").cast("binary").alias("data"))
+    keyed = docs.select(F.coalesce("doc_id", F.lit(repeats.NO_ID)).alias("key"), F.xxhash64("text").alias("digest"), F.col("text").cast("binary").alias("data"))
     spans = repeats.repeated_spans(keyed, 48).collect()
     assert len(spans) == 2 and all(len(r.firsts) < 300 for r in spans)
     rest = repeats.remove_repeats(docs, 48).select("doc_id", "rest.*").collect()
@@ -129,6 +129,13 @@ def test_rows_delivered_many_times_are_read_once(spark):
         (k, k != 2, len(t) if k != 2 else 0) for k, t in rows)
 
 
+def test_texts_without_ids_are_told_apart(spark):
+    texts = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    a, b = texts.groupBy(F.hash(F.col("text").cast("binary"))).agg(F.min("text"), F.max("text"), F.count("text").alias("n")).filter("n > 1").first()[1:3]
+    rest = repeats.remove_repeats(spark.createDataFrame([(None, a), (None, b), (1, a)], "doc_id bigint, text string"), 48)
+    assert sorted((r.rest.n_removed, bytes(r.rest.kept)) for r in rest.collect()) == [(0, b.encode()), (128, b""), (128, b"")]
+
+
 def test_cleaned_texts_are_valid_and_keep_columns(docs):
     clean = repeats.clean_texts(docs, 48)
     rows = {r.doc_id: r for r in clean.collect()}
