@@ -92,9 +92,11 @@ def remove_repeated_passages(documents: DataFrame, run: int = RUN, min_words: in
 
     Returns one row per input row: doc_id, ``text`` without the sentences,
     ``n_sentences`` and ``n_removed``. The first occurrence is the one with the
-    smallest doc_id, then the earliest in the text. Null texts stay null with
-    counts of 0; rows with a null doc_id never hold a first occurrence unless all do. Rows that
-    repeat a doc_id count as one document, so copies under one id all stay.
+    smallest doc_id, then the earliest in the text; of different texts under one id
+    only one counts as the first. Null texts stay null with
+    counts of 0. Rows
+    with a null doc_id are documents of their own that come after all others. Rows that
+    repeat a doc_id and text count as one document, so such copies all stay.
 
     Only hashes and positions are shuffled to find the runs. A run that occurs in
     very many documents is reduced to one row before the shuffle, and the join
@@ -112,17 +114,19 @@ def remove_repeated_passages(documents: DataFrame, run: int = RUN, min_words: in
                     seen.add((high, low))
             yield pd.DataFrame(rows, columns=["key", "digest", "at", "size", "high", "low", "again"])
 
-    # A null id sorts after all others; the digest tells rows with one id but different texts apart.
-    keyed = documents.select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("key"),
-        F.coalesce(F.xxhash64("text"), F.lit(0)).alias("digest"))
+    # The digest tells rows with one id but different texts apart. A null id sorts after all
+    # others; such rows get a number as digest, stored so that it stays the same.
+    named = documents.filter("doc_id IS NOT NULL").select("doc_id", "text", F.col("doc_id").alias("key"), F.xxhash64("text").alias("digest"))
+    nameless = documents.filter("doc_id IS NULL").select(
+        "doc_id", "text", F.lit((1 << 63) - 1).alias("key"), F.monotonically_increasing_id().alias("digest")).checkpoint()
+    keyed = named.unionByName(nameless)
     runs = keyed.select("key", "digest", "text").mapInPandas(
         hashed, "key bigint, digest bigint, at int, size int, high bigint, low bigint, again boolean").checkpoint()
     repeated = (
-        runs.groupBy("high", "low").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
+        runs.groupBy("high", "low").agg(F.min(F.struct("key", "digest")).alias("first"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1").select("high", "low", "first"))
     removed = (
-        runs.join(repeated, ["high", "low"]).filter("again OR key > first")
+        runs.join(repeated, ["high", "low"]).filter(F.col("again") | (F.struct("key", "digest") > F.col("first")))
         .groupBy("key", "digest").agg(F.collect_list("at").alias("starts"), F.collect_list("size").alias("sizes")))
 
     @F.pandas_udf("text string, n_sentences int, n_removed int")

@@ -167,6 +167,13 @@ def test_long_passages_of_few_sentences_go_too(spark):
     assert got[1].text == texts[1].replace(one, "") and got[3].text == texts[3].replace(two, "") and got[7].text == "戊己。庚辛。"
 
 
+def test_passages_without_ids_or_under_one_id_stay_once(spark):
+    a, b = (" ".join(WORDS[i : i + 40]) + "." for i in (0, 50))
+    rows = [(None, a)] * 3 + [(7, b + " One."), (7, b + " Two.")]
+    got = sentences.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((r.doc_id, r.n_removed) for r in got) == Counter([(None, 0), (None, 1), (None, 1), (7, 0), (7, 1)])
+
+
 def test_runs_cover_every_stretch_with_enough_words():
     rng = random.Random(8)
     for _ in range(300):
