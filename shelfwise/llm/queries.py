@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import lengths, mixing, packing, quality, repeats, sentences, simhash, urls, vectors
+from shelfwise.llm import lengths, mixing, packing, phrases, quality, repeats, sentences, simhash, urls, vectors
 from shelfwise.llm.tokenizer import default_tokenizer
 from shelfwise.sources.raw import table_path
 
@@ -71,3 +71,8 @@ def embedding_groups(spark: SparkSession, location: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Where every piece of every tokenised document lies in the training sequences."""
     return packing.pack(packing.token_pieces(_table(spark, location, "documents"), default_tokenizer()))
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return phrases.collocations(_table(spark, location, "documents"))
