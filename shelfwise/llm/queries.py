@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import lengths, mixing, packing, phrases, quality, repeats, sentences, simhash, urls, vectors
+from shelfwise.llm import lengths, mixing, packing, phrases, quality, repeats, search, sentences, simhash, urls, vectors
 from shelfwise.llm.tokenizer import default_tokenizer
 from shelfwise.sources.raw import table_path
 
@@ -76,3 +76,8 @@ def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
     """The 2000 phrases of every language whose words belong together most."""
     return phrases.collocations(_table(spark, location, "documents"))
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """The 50 documents that best match every benchmark item, to see what of it the corpus holds."""
+    return search.rank_documents(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
