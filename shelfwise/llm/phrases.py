@@ -169,7 +169,7 @@ def _merge_filters(length: int, least: int):
         rows, counts = merged(rows, np.frombuffer(b"".join(filters["counts"]), np.int64))
         often = counts >= least
         return pd.DataFrame({"quotient": (rows[often, 0] >> np.uint64(64 - BITS)).astype(np.int64),
-                             "ids": list(restore(rows[often]).view(np.int64)), "a": counts[often]})
+                             "ids": pd.Series(list(restore(rows[often]).view(np.int64)), dtype=object), "a": counts[often]})
 
     return merge
 

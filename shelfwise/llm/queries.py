@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import lengths, mixing, packing, phrases, quality, repeats, search, sentences, simhash, urls, vectors
+from shelfwise.llm import html_text, lengths, mixing, packing, phrases, quality, repeats, search, sentences, simhash, urls, vectors
 from shelfwise.llm.tokenizer import default_tokenizer
 from shelfwise.sources.raw import table_path
 
@@ -81,3 +81,9 @@ def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
     """The 50 documents that best match every benchmark item, to see what of it the corpus holds."""
     return search.rank_documents(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_text.extract_text(_table(spark, location, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

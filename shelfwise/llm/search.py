@@ -132,7 +132,7 @@ def _search(queries: list[np.ndarray], weights: np.ndarray, documents: int, occu
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, held = [], 0
-        for batch in batches:
+        for batch in batches if queries else ():
             for at in range(0, len(batch), 1000):
                 rows.append(batch.iloc[at : at + 1000])
                 held += rows[-1]["terms"].str.len().sum() // 4
