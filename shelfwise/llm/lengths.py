@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokenizer import load_encoding
+from shelfwise.llm.tokenizer import token_ids
 from shelfwise.sources.sinks import shared_dir
 
 #: Lengths per block when summing from the longest down.
@@ -20,9 +20,8 @@ def token_counts(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(tokenizer)
         for texts in batches:
-            yield pd.Series([len(encoding.encode(t, allowed_special="all")) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([len(token_ids(tokenizer, t)) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokenizer import load_encoding
+from shelfwise.llm.tokenizer import token_ids
 from shelfwise.sources.sinks import shared_dir
 
 #: Pieces that one island packs; the expected waste is less than one sequence per block.
@@ -37,12 +37,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
     null or empty text is one piece that holds only the end.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer)
         columns = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * with_ids
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(tokenizer, text or ""), end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(min(first, len(ids)), len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):

@@ -6,7 +6,9 @@ import functools
 import json
 import os
 
+import numpy as np
 import tiktoken
+import tokenizers
 
 #: How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,3 +40,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     letters = _byte_of_letter()
     ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+@functools.cache
+def _own_library(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """A text's token ids as unsigned 32-bit numbers.
+
+    The fast encoder gives up on very long runs of white space; the vocabulary file's
+    own library then encodes the text, to the same ids.
+    """
+    try:
+        return load_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_own_library(path).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import lengths, mixing, packing, quality, repeats, sentences, simhash
 from shelfwise.llm.suffix_array import permuted_common_prefixes, suffix_array
-from shelfwise.llm.tokenizer import default_tokenizer, load_encoding
+from shelfwise.llm.tokenizer import default_tokenizer, load_encoding, token_ids
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int"
 WORDS = [f"w{i}" for i in range(400)]
@@ -258,3 +258,9 @@ def test_clashing_columns(docs):
     assert quality.keep_good(extra).columns == simhash.keep_one_per_group(extra).columns == extra.columns
     assert repeats.clean_texts(extra, 48).columns == mixing.take_mix(extra).columns == extra.columns
     assert quality.keep_good(extra).count() and mixing.take_mix(extra).count() and repeats.clean_texts(extra, 48).count()
+
+
+def test_tokens_of_very_long_white_space():
+    for text in (" " * 1_000_000 + "end", "a" + "\n" * 1_000_000, "\t" * 1_000_000):
+        ids = token_ids(default_tokenizer(), text)
+        assert load_encoding(default_tokenizer()).decode(ids.tolist()) == text
