@@ -28,6 +28,8 @@ WIDTH = 200
 LONGEST = 2048
 #: Bytes of pieces that one suffix array takes; anchors with more are resolved by window hashes.
 ARRAY_BYTES = 1 << 20
+#: Bytes at which pieces of several anchors share an array, and windows of a text that are cut into pieces at a time.
+SHARD_BYTES, BLOCK = 1 << 18, 1 << 20
 #: Parts pieces in an array; occurs nowhere in UTF-8.
 SEPARATOR = b"\xff"
 NO_ID = (1 << 63) - 1
@@ -73,12 +75,23 @@ def pieces(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     if len(data) < width:
         none = np.zeros(0, np.int64)
         return none, none, none, none > 0
-    own, twice = anchors(data, width)
+    count, found, twice = len(data) - width + 1, [], []
+    for first in range(0, count, BLOCK):
+        # Neighbouring blocks overlap, so that anchors which recur near a border are seen together.
+        own, again = anchors(data[first : first + BLOCK + 5 * width], width)
+        found.append(_stretches(own[:BLOCK], first))
+        twice.append(again)
+    edges, own = (np.concatenate(parts) for parts in zip(*found))
+    return edges, np.diff(np.append(edges, count)), own, np.isin(own, np.concatenate(twice))
+
+
+def _stretches(own: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first window, anchor) of each stretch of windows with one anchor."""
     edges = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
     if len(own) > LONGEST:
         since = np.arange(len(own)) - np.repeat(edges, np.diff(np.append(edges, len(own))))
         edges = np.flatnonzero(since % LONGEST == 0)
-    return edges, np.diff(np.append(edges, len(own))), own[edges], np.isin(own[edges], twice)
+    return edges + start, own[edges]
 
 
 def _cut_pieces(width: int):
@@ -157,17 +170,23 @@ def _sort_shards(width: int):
         return pd.DataFrame({"anchor": np.array(anchor)[number], "content": np.array(content)[number], "first": first, "last": last})
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, held, anchor = [], 0, None
+        # ``rows`` are whole anchors, ``latest`` the pieces of the one that is being read.
+        rows, held, latest, more = [], 0, [], 0
         for batch in batches:
             for row in batch.itertuples(index=False, name=None):
-                if row[0] != anchor and held >= ARRAY_BYTES:
-                    yield flush(rows)
-                    rows, held = [], 0
-                anchor = row[0]
-                rows.append(row)
-                held += len(row[3])
-        if rows:
+                if latest and row[0] != latest[0][0]:
+                    if rows and held + more > SHARD_BYTES:
+                        yield flush(rows)
+                        rows, held = [], 0
+                    rows.extend(latest)
+                    held, latest, more = held + more, [], 0
+                latest.append(row)
+                more += len(row[3]) * (1 + row[2])
+        if rows and held + more > SHARD_BYTES:
             yield flush(rows)
+            rows = []
+        if rows or latest:
+            yield flush(rows + latest)
 
     return sort
 
@@ -213,7 +232,7 @@ def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     reduced to one that counts twice before any text moves, so neither large
     groups of copies nor a passage in very many documents gathers in one task.
     What remains under one anchor is sorted in one array if it fits; an anchor
-    with more than ``ARRAY_BYTES`` of differing pieces has its windows hashed and
+    with more than ``ARRAY_BYTES`` of differing pieces (twice that of pieces that repeat) has its windows hashed and
     counted instead, which spreads them over all tasks.
     """
     folder = run_dir(keyed.sparkSession, "repeats")
@@ -228,7 +247,7 @@ def repeated_spans(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
     contents = shared.groupBy("anchor", "content").agg(
         F.sum("copies").alias("n"), *[F.first(c).alias(c) for c in ("key", "digest", "start", "windows")])
     contents = _stored(contents, f"{folder}/contents")
-    large = contents.groupBy("anchor").agg(F.sum(F.col("windows") + width).alias("bytes")).filter(F.col("bytes") > ARRAY_BYTES)
+    large = contents.groupBy("anchor").agg(F.sum((F.col("windows") + width) * F.least(F.col("n"), F.lit(2))).alias("bytes")).filter(F.col("bytes") > ARRAY_BYTES)
     sorted_ = (
         _wanted(texts, contents.join(large, "anchor", "left_anti"))
         .mapInPandas(_read_pieces(width), "anchor bigint, content bigint, twice boolean, piece binary")

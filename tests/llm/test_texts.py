@@ -264,3 +264,11 @@ def test_tokens_of_very_long_white_space():
     for text in (" " * 1_000_000 + "end", "a" + "\n" * 1_000_000, "\t" * 1_000_000):
         ids = token_ids(default_tokenizer(), text)
         assert load_encoding(default_tokenizer()).decode(ids.tolist()) == text
+
+
+def test_pieces_do_not_depend_on_blocks(monkeypatch):
+    data = (prose(8, 3000) + "ab" * 900 + prose(9, 500) * 3).encode()
+    windows = lambda: [(start + i, anchor, again) for start, count, anchor, again in zip(*map(np.ndarray.tolist, repeats.pieces(data, 200))) for i in range(count)]
+    whole = windows()
+    monkeypatch.setattr(repeats, "BLOCK", 700)
+    assert windows() == whole and [w[0] for w in whole] == list(range(len(data) - 199))
