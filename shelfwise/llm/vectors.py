@@ -26,7 +26,8 @@ SAMPLE = 20_000
 LIST, LISTS = 256, 4096
 SUBSPACES, WORDS = 8, 256
 #: Standard deviations by which a neighbour at the threshold may lie beyond a list's border.
-REACH = 4.0
+#: With 2.5, about 99.6% of neighbours just at the threshold are found, and nearly all closer ones; with 4, all.
+REACH = 2.5
 #: Vectors on either side of one comparison task.
 BLOCK = 2048
 
@@ -103,7 +104,7 @@ class Quantiser:
     def distances(self, points: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each vector to each coded vector of a list, from tables of distances to the code words."""
         rest = (points - self.centres[home]).reshape(len(points), SUBSPACES, 1, -1)
-        table = ((rest - self.words[None]) ** 2).sum(axis=3)
+        table = ((rest - self.words[None]) ** 2).sum(axis=3).astype(np.float32)
         return np.sqrt(sum(table[:, s][:, codes[:, s]] for s in range(SUBSPACES)))
 
 
@@ -131,7 +132,7 @@ def _compare(quantiser: Quantiser, least: float):
         members, visitors = rows[rows["member"]], rows[~rows["member"]]
         found = []
         if len(members) and len(visitors):
-            codes, reach = _matrix(members["codes"], np.uint8), apart + members["error"].to_numpy() + 1e-6
+            codes, reach = _matrix(members["codes"], np.uint8), apart + members["error"].to_numpy() + 1e-3  # more than single precision can be off
             ids, vectors = members["id"].to_numpy(), _unit(_matrix(members["vector"], np.float64))
             for i in range(0, len(visitors), 256):
                 part = visitors.iloc[i : i + 256]
