@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.bitmaps import bitmap, held
 from shelfwise.sources.sinks import run_dir
 
 #: Bytes at which pieces end; no phrase runs across them.
@@ -31,8 +32,6 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + BREAKS, bytes(range(97, 123)) + b"\xff" * len(BREAKS))
 #: Words per shard, and words that share one range of quotients when shards are merged.
 SHARD, RANGE = 1 << 21, 1 << 20
-#: Upper quotient bits that the bitmap of frequent phrases tells apart.
-BITS = 26
 #: Bytes of a text that are split into words at a time.
 BLOCK = 1 << 20
 FACTORS = [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9]
@@ -130,8 +129,7 @@ def _count_grams(length: int, ranges: int, salt: str, frequent: np.ndarray | Non
         grams = np.lib.stride_tricks.sliding_window_view(words, length) if len(words) >= length else np.zeros((0, length), np.uint64)
         good = (grams != 0).all(axis=1)
         if frequent is not None and len(grams):
-            shorter = permute(np.lib.stride_tricks.sliding_window_view(words, length - 1))[:, 0] >> np.uint64(64 - BITS)
-            known = (frequent[shorter >> np.uint64(3)] >> (shorter & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            known = held(frequent, permute(np.lib.stride_tricks.sliding_window_view(words, length - 1))[:, 0])
             good &= known[:-1] & known[1:]
         rows, counts = merged(permute(grams[good]), np.ones(good.sum(), np.int64))
         place = (rows[:, 0] >> np.uint64(32)).astype(np.int64) * ranges >> 32
@@ -141,7 +139,7 @@ def _count_grams(length: int, ranges: int, salt: str, frequent: np.ndarray | Non
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, WordIds] = {}
-        ids, held = [], 0
+        ids, size = [], 0
         for batch in batches:
             for lang, data in zip(batch["lang"], batch["data"]):
                 if lang not in known:
@@ -150,12 +148,12 @@ def _count_grams(length: int, ranges: int, salt: str, frequent: np.ndarray | Non
                     known[lang] = WordIds(lang, salt)
                 for block in tokens(data):
                     ids.append(np.fromiter(map(known[lang].__getitem__, block), np.uint64, len(block)))
-                    held += len(block)
+                    size += len(block)
                 ids.append(np.zeros(1, np.uint64))
-                held += 1
-                if held >= SHARD:
+                size += 1
+                if size >= SHARD:
                     yield from flush(ids)
-                    ids, held = [], 0
+                    ids, size = [], 0
         if ids:
             yield from flush(ids)
 
@@ -168,23 +166,12 @@ def _merge_filters(length: int, least: int):
         rows = np.concatenate([np.frombuffer(r, np.uint64).reshape(length, -1) for r in filters["rows"]], axis=1).T
         rows, counts = merged(rows, np.frombuffer(b"".join(filters["counts"]), np.int64))
         often = counts >= least
-        return pd.DataFrame({"quotient": (rows[often, 0] >> np.uint64(64 - BITS)).astype(np.int64),
+        return pd.DataFrame({"quotient": rows[often, 0].view(np.int64),
                              "ids": pd.Series(list(restore(rows[often]).view(np.int64)), dtype=object), "a": counts[often]})
 
     return merge
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """Which quotients frequent phrases have; its size does not depend on their number."""
-    number = F.col("quotient") + 1  # these functions count from 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
-    found = np.zeros((1 << BITS) // 32768, "V4096")
-    for row in parts.collect():
-        found[row.part - 1] = bytes(row.bits)
-    return found.view(np.uint8)
-
-
 def collocations(documents: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, top: int | None = 2000) -> DataFrame:
     """The phrases of 2 to ``longest`` words that belong together most, per language.
 
@@ -224,7 +211,7 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, covere
         phrases = stored(filters.groupBy("range").applyInPandas(_merge_filters(length, least), "quotient bigint, ids array<bigint>, a bigint"), f"length{length}")
         levels.append(phrases.select("ids", "a"))
         if length < longest:
-            frequent = _bitmap(phrases)
+            frequent = bitmap(phrases, F.col("quotient"))
 
     counts = levels[0]
     for level in levels[1:]:

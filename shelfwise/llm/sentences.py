@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.sources.sinks import shared_dir
+from shelfwise.llm.bitmaps import bitmap, held
+from shelfwise.sources.sinks import run_dir
 
 #: A sentence ends after closing punctuation that white space follows, after full-width
 #: punctuation, which needs none, or at a line's end.
@@ -98,11 +99,12 @@ def remove_repeated_passages(documents: DataFrame, run: int = RUN, min_words: in
     with a null doc_id are documents of their own that come after all others. Rows that
     repeat a doc_id and text count as one document, so such copies all stay.
 
-    Only hashes and positions are shuffled to find the runs. A run that occurs in
+    Runs are stored once. Their first hashes alone show which can repeat; only those
+    runs are then compared and joined back with their positions. A run that occurs in
     very many documents is reduced to one row before the shuffle, and the join
     back to its occurrences can be split.
     """
-    shared_dir(documents.sparkSession)
+    spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "passages")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,8 +122,20 @@ def remove_repeated_passages(documents: DataFrame, run: int = RUN, min_words: in
     nameless = documents.filter("doc_id IS NULL").select(
         "doc_id", "text", F.lit((1 << 63) - 1).alias("key"), F.monotonically_increasing_id().alias("digest")).checkpoint()
     keyed = named.unionByName(nameless)
-    runs = keyed.select("key", "digest", "text").mapInPandas(
-        hashed, "key bigint, digest bigint, at int, size int, high bigint, low bigint, again boolean").checkpoint()
+    fields = "key bigint, digest bigint, at int, size int, high bigint, low bigint, again boolean"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(fields).parquet(f"{folder}/{name}")
+
+    every = stored(keyed.select("key", "digest", "text").mapInPandas(hashed, fields), "runs")
+    twice = bitmap(every.groupBy("high").count().filter("count > 1"), F.col("high"))
+
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[held(twice, batch["high"].to_numpy())]
+
+    runs = stored(every.mapInPandas(likely, fields), "likely")
     repeated = (
         runs.groupBy("high", "low").agg(F.min(F.struct("key", "digest")).alias("first"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1").select("high", "low", "first"))
