@@ -67,8 +67,8 @@ def stock_health(silver: RetailTables, as_of: str = "2026-01-01 00:00:00", days:
     cover = F.try_divide((F.col("on_hand").cast("bigint") * days).cast("double"), F.col("units").cast("double"))
     days_left = (
         F.when(F.col("on_hand") < 0, F.lit(0))
-        .when(rate.isNull(), F.lit(999))
-        .otherwise(F.floor(cover))
+        .when(rate.isNull() | (rate == 0), F.lit(999))
+        .otherwise(cover)
         .cast("int")
     )
     status = (

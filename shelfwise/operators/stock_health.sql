@@ -10,7 +10,7 @@ r AS (
   FROM inventory_balance b LEFT JOIN v ON v.store_id = b.store_id AND v.product_id = b.product_id
 )
 SELECT store_id, product_id, on_hand, coalesce(rate, 0.0) AS daily_rate,
-       CAST(CASE WHEN on_hand < 0 THEN 0 WHEN rate IS NULL THEN 999 ELSE floor(cover) END AS INTEGER) AS days_to_stockout,
+       CAST(CASE WHEN on_hand < 0 THEN 0 WHEN rate IS NULL OR rate = 0 THEN 999 ELSE trunc(cover) END AS INTEGER) AS days_to_stockout,
        CASE WHEN on_hand < 0 THEN 'DATA ERROR (Negative Stock)'
             WHEN on_hand = 0 THEN 'OUT OF STOCK'
             WHEN cover < 7 THEN 'CRITICAL (High Velocity)'

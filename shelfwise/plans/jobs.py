@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import customers, finance, insights, inventory, operations, quality, returns, supply
+from shelfwise.operators import costing, customers, finance, insights, inventory, operations, persons, quality, returns, supply
 from shelfwise.operators.keys import number_rows
 from shelfwise.operators.present import report_format as render
 from shelfwise.operators.warehouse import Warehouse
@@ -493,6 +493,16 @@ def prune_empty_orders(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{root}/removed_sales_order")
 
 
+def merge_duplicate_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Write one customer per person, the map from old to surviving ids and the reassigned orders; return the customers."""
+    silver, root = _silver(spark, location), run_dir(spark, "merge_duplicate_customers")
+    table_write(persons.surviving_ids(silver.shopper), f"{root}/surviving_customer")
+    survivors = spark.read.parquet(f"{root}/surviving_customer")
+    table_write(persons.reassign(silver.sales_order, survivors), f"{root}/sales_order")
+    table_write(persons.merged_customers(silver.shopper, spark.read.parquet(f"{root}/sales_order")), f"{root}/customer")
+    return spark.read.parquet(f"{root}/customer")
+
+
 def sellable_assortment(spark: SparkSession, location: str) -> DataFrame:
     """Products each store has in stock, with list price."""
     return operations.sellable_assortment(_silver(spark, location))
@@ -570,6 +580,11 @@ def purchase_price_variance(spark: SparkSession, location: str) -> DataFrame:
     return supply.purchase_price_variance(_silver(spark, location))
 
 
+def fifo_stock_value(spark: SparkSession, location: str) -> DataFrame:
+    """Stock on hand at the prices paid for it, oldest units sold first."""
+    return costing.fifo_stock_value(_silver(spark, location))
+
+
 def net_profit_bridge(spark: SparkSession, location: str) -> DataFrame:
     """From gross sales to net profit per month and category."""
     return finance.net_profit_bridge(_silver(spark, location))

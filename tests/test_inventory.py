@@ -12,7 +12,7 @@ from shelfwise.operators.warehouse import Warehouse
 def test_stock_health_statuses(spark):
     snapshot = [
         dict(inventory_id=i, product_id=p, store_id=1, quantity_on_hand=q)
-        for i, (p, q) in enumerate([(1, -5), (2, 0), (3, 20), (4, 100), (5, 5000), (6, 400), (7, 200), (8, 500)])
+        for i, (p, q) in enumerate([(1, -5), (2, 0), (3, 20), (4, 100), (5, 5000), (6, 400), (7, 200), (8, 500), (9, 10)])
     ]
     orders = [order(1, when="2025-12-20 10:00:00"), order(2, when="2025-11-01 10:00:00")]
     lines = [
@@ -22,6 +22,7 @@ def test_stock_health_statuses(spark):
         line(4, 1, 7, qty=30),  # 200 at 1/day: healthy
         line(5, 2, 6, qty=30),  # sold before the window: no rate
         line(6, 1, 8, qty=5), line(7, 1, 8, qty=-5),  # net zero units: rate 0
+        line(8, 1, 9, qty=-7),  # more given back than sold: a cover of -42.9 days, cut to -42
     ]
     silver = bundle(spark, inventory_balance=snapshot, sales_order=orders, sales_order_line=lines)
     rows = {r.product_id: r for r in inventory.stock_health(silver).collect()}
@@ -32,7 +33,8 @@ def test_stock_health_statuses(spark):
     assert rows[5].status == "Dead Stock (> 1 Year)"
     assert rows[6].status == "Healthy" and rows[6].daily_rate == 0.0 and rows[6].days_to_stockout == 999
     assert rows[7].status == "Healthy" and rows[7].days_to_stockout == 200
-    assert rows[8].status == "Dead Stock (> 1 Year)" and rows[8].daily_rate == 0.0
+    assert rows[8].status == "Dead Stock (> 1 Year)" and rows[8].daily_rate == 0.0 and rows[8].days_to_stockout == 999
+    assert rows[9].status == "CRITICAL (High Velocity)" and rows[9].days_to_stockout == -42
 
 
 def test_low_stock_totals_equal_their_details(spark, small_dir):
