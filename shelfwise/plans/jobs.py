@@ -23,7 +23,7 @@ from shelfwise.plans import gold as gold_plan
 from shelfwise.plans import silver as silver_plan
 from shelfwise.sources.raw import RetailTables, table_path
 from shelfwise.sources.sinks import new_version, publish_version, read_version, run_dir, table_write
-from shelfwise.streaming import ledger as ledger_stream
+from shelfwise.streaming.ledger import StockTable, alert_table, ledger_stream, low_stock_list
 
 
 def _silver(spark: SparkSession, location: str) -> RetailTables:
@@ -354,40 +354,36 @@ def inventory_merge(spark: SparkSession, location: str) -> DataFrame:
     return read_version(spark, root, "inventory_balance")
 
 
-def _run_ledger_stream(spark: SparkSession, location: str, job: str, writer_for, root: str | None) -> str:
-    root = root or run_dir(spark, job)
+def _follow_ledger(spark: SparkSession, location: str, root: str, table: StockTable) -> None:
+    """Stream all of the ledger that the table has not read yet into it."""
     path = table_path(location, "inventory_transaction")
     # A one-character glob matches exactly this table (a file or a folder of
     # files), which the streaming file source needs to be given as a pattern.
-    movements = ledger_stream.ledger_stream(spark, f"{path[:-1]}[{path[-1]}]")
-    query = ledger_stream.start_ledger_job(movements, writer_for(f"{root}/table"), f"{root}/checkpoint")
-    query.awaitTermination()
-    return f"{root}/table"
+    table.follow(ledger_stream(spark, f"{path[:-1]}[{path[-1]}]"), f"{root}/checkpoint").awaitTermination()
 
 
 def inventory_stream(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
-    """Stream the ledger into the balance change table until all of it is read; return balances.
+    """Stream the ledger into a table of absolute balances until all of it is read; return the table.
 
     ``root`` names the folder of the table and its checkpoint. A later call with
     the same root reads only the files that are new since; without one, each call
-    starts in a fresh folder.
+    starts in a fresh folder from the snapshot.
     """
-    silver = _silver(spark, location)
-    table = _run_ledger_stream(spark, location, "inventory_stream", ledger_stream.balance_writer, root)
-    return ledger_stream.read_balances(spark, table, silver.inventory_balance)
+    root = root or run_dir(spark, "inventory_stream")
+    table = StockTable(spark, f"{root}/table", _silver(spark, location).inventory_balance)
+    _follow_ledger(spark, location, root, table)
+    return table.read()
 
 
 def low_stock_alert_stream(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
-    """Stream the ledger into the low-stock change table until all of it is read; return the list.
+    """Stream the ledger into the low-stock table until all of it is read; return the list.
 
     ``root`` works as in ``inventory_stream``.
     """
-    silver = _silver(spark, location)
-    table = _run_ledger_stream(
-        spark, location, "low_stock_alert_stream",
-        lambda table_root: ledger_stream.alert_writer(table_root, silver.product, silver.retail_store), root,
-    )
-    return ledger_stream.read_alerts(spark, table)
+    silver, root = _silver(spark, location), root or run_dir(spark, "low_stock_alert_stream")
+    table = alert_table(spark, f"{root}/table", silver.product, silver.retail_store)
+    _follow_ledger(spark, location, root, table)
+    return low_stock_list(table)
 
 
 def _highest_id(spark: SparkSession, paths: list[str], id_col: str) -> int:

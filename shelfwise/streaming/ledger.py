@@ -1,37 +1,40 @@
 """Stock balances and low-stock alerts kept current from the stock ledger as a stream.
 
-The ledger is read with Structured Streaming in file order. A streaming
-``dropDuplicates`` on the movement id drops replayed copies whenever they arrive
-(its state is keyed and sharded by id across the shuffle partitions; use the
-RocksDB state store provider for large ledgers), and a stateful sum per
-(product, store) keeps each pair's absolute ledger total. There is no watermark:
-late movements must still count, and sums commute, so arrival order does not
-matter.
-
-Each micro-batch (update mode) hands the pairs whose totals changed to a
-``foreachBatch`` writer. The writer appends only those pairs, with their
-*absolute* values, to a change table partitioned by batch id, then records the
-batch in a commit log. The current table is the newest committed row per key,
-picked with a distributed ``max_by``; ``compact`` folds the changes into a new
-snapshot so reads stay short. A replayed batch rewrites its own partition with
-the same rows, so a restart never counts a movement twice, and a batch that
-failed before its commit is never read.
+``StockTable`` holds the absolute balance of every product and store, spread over
+buckets. Each micro-batch adds its movements to the balances and writes anew only
+the buckets that they touch, then records in a commit log which folder holds each
+bucket. The table is complete in itself: readers need neither the ledger nor the
+opening snapshot, and a batch that failed before its commit is never read.
+
+Movements may be delivered again at any time, and late ones must count, so the table
+remembers every movement id: exact bitmaps of 32,768 ids each, about one bit an id, in
+blocks that are written anew only when a batch brings ids of theirs. The stream itself
+keeps no state.
+
+Superseded folders are not read again. They can be expired by age; nothing here
+deletes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.inventory import ALL_STORE_BANDS, _band
 from shelfwise.sources.schemas import RAW_SCHEMAS
-from shelfwise.sources.sinks import COMMIT_LOG, publish_version
+from shelfwise.sources.sinks import COMMIT_LOG, table_write
 
 LEDGER = "inventory_transaction"
-CHANGES = "changes"
-COMPACTED = "compacted"
 PAIR = ["product_id", "store_id"]
+BALANCES = "product_id bigint, store_id bigint, quantity_on_hand bigint, last_updated timestamp_ntz"
+ALERTS = BALANCES + ", stock_status string"
+SEEN = "part bigint, ids binary"
+COMMITS = "batch bigint, buckets int, balances map<string,string>, seen map<string,string>"
+#: Pairs per bucket aimed at when a table is begun, and bitmaps per block of ids.
+BUCKET, BLOCK = 500_000, 1024
 
 
 def ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,145 +45,116 @@ def ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def running_ledger_sums(movements: DataFrame) -> DataFrame:
-    """Absolute ledger total per (product_id, store_id), each movement id counted once."""
-    return (
-        movements.dropDuplicates(["transaction_id"])
-        .groupBy(*PAIR)
-        .agg(F.sum("quantity_change").cast("bigint").alias("ledger_sum"))
-    )
-
-
-def _batch_name(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
-
-
-def _committed(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
-    """(newest committed batch, newest compaction) under ``root``."""
-    try:
-        log = spark.read.schema("version string").json(f"{root}/{COMMIT_LOG}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None, None
-        raise
-    row = log.agg(
-        F.max(F.when(F.col("version").startswith("b"), F.col("version"))).alias("batch"),
-        F.max(F.when(F.col("version").startswith("c"), F.col("version"))).alias("compaction"),
-    ).first()
-    return row["batch"], row["compaction"]
-
-
-def write_changes(changed: DataFrame, root: str, batch_id: int) -> None:
-    """Append one batch of changed rows (absolute values) and commit the batch."""
-    spark = changed.sparkSession
-    name = _batch_name(batch_id)
-    changed.write.mode("overwrite").parquet(f"{root}/{CHANGES}/batch={name}")
-    publish_version(spark, root, name)
-
-
-def current_rows(spark: SparkSession, root: str, keys: list[str], values: list[str],
-                 schema: str) -> DataFrame:
-    """The newest committed row per key: the compacted snapshot overlaid with later changes."""
-    newest, compaction = _committed(spark, root)
-    empty = spark.createDataFrame([], schema)
-    if newest is None:
-        return empty
-    upto = compaction[1:] if compaction else None
-    changes = spark.read.schema(f"{schema}, batch string").parquet(f"{root}/{CHANGES}")
-    changes = changes.filter(F.col("batch") <= newest)
-    if upto is not None:
-        base = spark.read.schema(schema).parquet(f"{root}/{COMPACTED}/{compaction}").withColumn("batch", F.lit(upto))
-        changes = changes.filter(F.col("batch") > upto).unionByName(base)
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
-
-
-def compact(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str) -> None:
-    """Fold all committed changes into a new snapshot named after the newest batch.
-
-    Does nothing if no batch came since the last one, so a committed snapshot is
-    never written again.
-    """
-    newest, compaction = _committed(spark, root)
-    if newest is None or compaction == "c" + newest:
-        return
-    name = "c" + newest
-    current_rows(spark, root, keys, values, schema).write.mode("overwrite").parquet(f"{root}/{COMPACTED}/{name}")
-    publish_version(spark, root, name)
-
-
-BALANCE_SCHEMA = "product_id bigint, store_id bigint, ledger_sum bigint, touched_at timestamp_ntz"
-ALERT_SCHEMA = "store_id bigint, product_id bigint, current_stock bigint, stock_status string"
+def _has(ids: Column, position: Column) -> Column:
+    """Whether a bitmap of ids has the bit at ``position``; a missing bitmap has none."""
+    byte = F.conv(F.hex(F.substring(ids, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.call_function("shiftright", byte, (position % 8).cast("int")) % 2 == 1, F.lit(False))
 
 
-def balance_writer(root: str):
-    """A ``foreachBatch`` function recording each changed pair's absolute ledger total."""
+class StockTable:
+    """Absolute stock balances under ``root``, kept current by batches of ledger movements.
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        write_changes(changed.select(*PAIR, "ledger_sum", F.localtimestamp().alias("touched_at")), root, batch_id)
-
-    return write
+    ``opening`` gives the balances before the ledger's first movement; it is read once,
+    when the table is begun. ``derive`` may add columns to rows that are written;
+    ``fields`` is the schema with these.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, opening: DataFrame | None = None,
+                 derive: Callable[[DataFrame], DataFrame] | None = None, fields: str = BALANCES):
+        self.spark, self.root, self.opening = spark, root, opening
+        self.derive, self.fields = derive or (lambda rows: rows), fields
+
+    def _commit(self) -> Row | None:
+        """The newest commit: where each bucket and each block of ids lies."""
+        try:
+            log = self.spark.read.schema(COMMITS).json(f"{self.root}/{COMMIT_LOG}")
+        except Exception as err:  # nothing committed yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return log.agg(F.max_by(F.struct("*"), "batch").alias("newest")).first().newest
+
+    def _parts(self, places: dict[str, str], schema: str) -> DataFrame:
+        paths = [f"{self.root}/{folder}/part_number={part}" for part, folder in places.items()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _store(self, rows: DataFrame, part: Column, folder: str) -> None:
+        table_write(rows.withColumn("part_number", part).repartition("part_number"), f"{self.root}/{folder}", partition_by=["part_number"])
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first batch."""
+        commit = self._commit()
+        return self._parts(commit.balances if commit else {}, self.fields)
+
+    def apply(self, movements: DataFrame, batch: int) -> None:
+        """Add the movements of one batch that no batch has brought yet.
+
+        A batch that is committed already, as after a crash before the stream noted it,
+        changes nothing.
+        """
+        commit = self._commit()
+        if commit and commit.batch >= batch:
+            return
+        name = f"batch={batch:012d}"
+        seen, balances = dict(commit.seen) if commit else {}, dict(commit.balances) if commit else {}
+
+        number, position = F.bitmap_bucket_number("transaction_id"), F.bitmap_bit_position("transaction_id").cast("int")
+        block = F.floor(F.col("part") / BLOCK).cast("string")
+        bits = movements.groupBy(number.alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("transaction_id")).alias("ids"))
+        table_write(bits, f"{self.root}/delivered/{name}")
+        bits = self.spark.read.schema(SEEN).parquet(f"{self.root}/delivered/{name}")
+        blocks = [row[0] for row in bits.select(block).distinct().toLocalIterator()]
+        known = self._parts({b: seen[b] for b in blocks if b in seen}, SEEN)
+
+        # Copies of a movement are equal, so any of them counts.
+        once = movements.groupBy("transaction_id").agg(*[F.first(c).alias(c) for c in (*PAIR, "quantity_change")])
+        fresh = once.withColumn("part", number).join(known, "part", "left").filter(~_has(F.col("ids"), position))
+        table_write(fresh.groupBy(*PAIR).agg(F.sum("quantity_change").cast("bigint").alias("change")), f"{self.root}/changes/{name}")
+        changes = self.spark.read.schema("product_id bigint, store_id bigint, change bigint").parquet(f"{self.root}/changes/{name}")
+
+        if commit:
+            buckets = commit.buckets
+        else:
+            buckets = 1 + (changes.count() + (self.opening.count() if self.opening is not None else 0)) // BUCKET
+        bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("string")
+        if commit or self.opening is None:
+            touched = [row[0] for row in changes.select(bucket).distinct().toLocalIterator()]
+            before = self._parts({b: balances[b] for b in touched if b in balances}, BALANCES)
+        else:
+            before = self.opening.select(*PAIR, "quantity_on_hand", "last_updated")
+            touched = [row[0] for row in before.select(*PAIR).unionByName(changes.select(*PAIR)).select(bucket).distinct().toLocalIterator()]
+        rows = before.join(changes, PAIR, "full").select(
+            *PAIR, (F.coalesce(F.col("quantity_on_hand").cast("bigint"), F.lit(0)) + F.coalesce("change", F.lit(0))).alias("quantity_on_hand"),
+            F.when(F.col("change").isNotNull(), F.localtimestamp()).otherwise(F.col("last_updated")).alias("last_updated"))
+        self._store(self.derive(rows), bucket, f"balances/{name}")
+        self._store(known.unionByName(bits).groupBy("part").agg(F.bitmap_or_agg("ids").alias("ids")), block, f"seen/{name}")
+        balances |= {b: f"balances/{name}" for b in touched}
+        seen |= {b: f"seen/{name}" for b in blocks}
+        done = self.spark.createDataFrame([(batch, buckets, balances, seen)], COMMITS)
+        done.coalesce(1).write.mode("append").json(f"{self.root}/{COMMIT_LOG}")
+
+    def follow(self, movements: DataFrame, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+        """Apply a ledger stream: all that is there now, or for ever every ``processing_time``."""
+        stream = movements.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
+        when = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+        return stream.trigger(**when).start()
+
+
+def alert_table(spark: SparkSession, root: str, products: DataFrame, stores: DataFrame, threshold: int = 2000) -> StockTable:
+    """Ledger balances with a ``stock_status`` where they are under ``threshold``.
+
+    Pairs at the threshold or above, or without a product or store row, have none.
+    """
+    def banded(rows: DataFrame) -> DataFrame:
+        known = rows.join(products.select("product_id", F.lit(True).alias("_product")), "product_id", "left").join(
+            stores.select("store_id", F.lit(True).alias("_store")), "store_id", "left")
+        listed = F.col("_product") & F.col("_store") & (F.col("quantity_on_hand") < threshold)
+        return known.withColumn("stock_status", F.when(listed, _band(F.col("quantity_on_hand"), ALL_STORE_BANDS))).drop("_product", "_store")
 
-def alert_writer(root: str, products: DataFrame, stores: DataFrame, threshold: int = 2000):
-    """A ``foreachBatch`` function keeping the all-store low-stock list current.
+    return StockTable(spark, root, derive=banded, fields=ALERTS)
 
-    Each changed pair is re-banded from its absolute total: below the threshold
-    (with an existing product and store) it is (re)listed, otherwise its row is
-    replaced by a removal marker (NULL status), so pairs rising to the
-    threshold leave the list.
-    """
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        known = changed.join(products.select("product_id"), "product_id", "left_semi").join(
-            stores.select("store_id"), "store_id", "left_semi"
-        )
-        listed = F.col("ledger_sum") < threshold
-        rows = known.select(
-            "store_id", "product_id", F.col("ledger_sum").alias("current_stock"),
-            F.when(listed, _band(F.col("ledger_sum"), ALL_STORE_BANDS)).alias("stock_status"),
-        )
-        write_changes(rows, root, batch_id)
-
-    return write
-
-
-def start_ledger_job(movements: DataFrame, writer, checkpoint: str, available_now: bool = True,
-                     processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start the running-sum stream with ``writer`` as its sink."""
-    stream = running_ledger_sums(movements).writeStream.outputMode("update").foreachBatch(writer).option(
-        "checkpointLocation", checkpoint
-    )
-    if name:
-        stream = stream.queryName(name)
-    if available_now:
-        stream = stream.trigger(availableNow=True)
-    elif processing_time:
-        stream = stream.trigger(processingTime=processing_time)
-    return stream.start()
-
-
-def read_balances(spark: SparkSession, root: str, opening: DataFrame) -> DataFrame:
-    """Current balances: opening snapshot plus the newest committed ledger total per pair."""
-    totals = current_rows(spark, root, PAIR, ["ledger_sum", "touched_at"], BALANCE_SCHEMA)
-    base = opening.select(*PAIR, "quantity_on_hand", "last_updated")
-    return base.join(totals, PAIR, "full").select(
-        *PAIR,
-        (F.coalesce(F.col("quantity_on_hand").cast("bigint"), F.lit(0))
-         + F.coalesce(F.col("ledger_sum"), F.lit(0))).alias("quantity_on_hand"),
-        F.coalesce(F.col("touched_at"), F.col("last_updated")).alias("last_updated"),
-    )
-
-
-def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The current low-stock list."""
-    rows = current_rows(spark, root, ["store_id", "product_id"], ["current_stock", "stock_status"], ALERT_SCHEMA)
-    return rows.filter(F.col("stock_status").isNotNull())
-
-
-def compact_balances(spark: SparkSession, root: str) -> None:
-    compact(spark, root, PAIR, ["ledger_sum", "touched_at"], BALANCE_SCHEMA)
-
-
-def compact_alerts(spark: SparkSession, root: str) -> None:
-    compact(spark, root, ["store_id", "product_id"], ["current_stock", "stock_status"], ALERT_SCHEMA)
+def low_stock_list(table: StockTable) -> DataFrame:
+    """The pairs that have a status in an alert table."""
+    return table.read().filter("stock_status IS NOT NULL").select(
+        "store_id", "product_id", F.col("quantity_on_hand").alias("current_stock"), "stock_status")

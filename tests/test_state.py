@@ -14,7 +14,7 @@ from shelfwise.plans.silver import write_silver
 from shelfwise.sources.raw import RetailTables
 from shelfwise.plans.silver import SilverTables
 from shelfwise.sources.sinks import latest_version
-from shelfwise.streaming import ledger as ledger_stream
+from shelfwise.streaming.ledger import StockTable, alert_table, ledger_stream, low_stock_list
 
 
 def _rows(df):
@@ -62,31 +62,29 @@ def _split_ledger(spark, location, folder, parts):
     return [f"{folder}/part={p:03d}" for p in range(parts)]
 
 
-def _stream_into(spark, source, root, writer):
-    movements = ledger_stream.ledger_stream(spark, source, max_files_per_trigger=1)
-    q = ledger_stream.start_ledger_job(movements, writer, f"{root}/checkpoint")
-    q.awaitTermination()
+def _stream_into(spark, source, root, table):
+    table.follow(ledger_stream(spark, source, max_files_per_trigger=1), f"{root}/checkpoint").awaitTermination()
 
 
-def test_inventory_stream_restarts_without_double_counting(spark, small_dir):
+def test_inventory_stream_restarts_without_double_counting(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("shelfwise.streaming.ledger.BUCKET", 200)
     silver = RetailTables(spark, small_dir)
     work = tempfile.mkdtemp(prefix="stream-")
     parts = _split_ledger(spark, small_dir, f"{work}/all", 4)
     landing = f"{work}/landing"
     os.makedirs(landing)
-    writer = ledger_stream.balance_writer(f"{work}/table")
     batch = operations.inventory_merge(silver.inventory_balance, silver.inventory_transaction).select(
         "product_id", "store_id", "quantity_on_hand"
     )
-    # First run sees two files, the second run the rest; the checkpoint carries the state.
+    # First run sees two files, the second run the rest.
     for p in parts[:2]:
         os.symlink(p, f"{landing}/{os.path.basename(p)}")
-    _stream_into(spark, f"{landing}/*/*.parquet", work, writer)
-    ledger_stream.compact_balances(spark, f"{work}/table")
+    _stream_into(spark, f"{landing}/*/*.parquet", work, StockTable(spark, f"{work}/table", silver.inventory_balance))
     for p in parts[2:]:
         os.symlink(p, f"{landing}/{os.path.basename(p)}")
-    _stream_into(spark, f"{landing}/*/*.parquet", work, writer)
-    streamed = ledger_stream.read_balances(spark, f"{work}/table", silver.inventory_balance)
+    # The opening snapshot is in the table by now, so a later run does without it.
+    _stream_into(spark, f"{landing}/*/*.parquet", work, StockTable(spark, f"{work}/table"))
+    streamed = StockTable(spark, f"{work}/table").read()
     assert _rows(streamed.select("product_id", "store_id", "quantity_on_hand")) == _rows(batch)
     untouched = streamed.join(silver.inventory_transaction.select("product_id", "store_id").distinct(),
                               ["product_id", "store_id"], "left_anti")
@@ -94,24 +92,41 @@ def test_inventory_stream_restarts_without_double_counting(spark, small_dir):
     assert _rows(untouched.select("product_id", "store_id", "last_updated")) == _rows(
         snapshot.join(untouched.select("product_id", "store_id"), ["product_id", "store_id"])
     )
-    ledger_stream.compact_balances(spark, f"{work}/table")
-    again = ledger_stream.read_balances(spark, f"{work}/table", silver.inventory_balance)
-    assert _rows(again.select("product_id", "store_id", "quantity_on_hand")) == _rows(batch)
-
-
-def test_replayed_batch_is_not_counted_twice(spark):
-    work = tempfile.mkdtemp(prefix="replay-")
-    rows = spark.createDataFrame([(1, 1, 5), (1, 2, -3)], "product_id bigint, store_id bigint, ledger_sum bigint")
-    writer = ledger_stream.balance_writer(work)
-    writer(rows, 0)
-    writer(rows, 0)  # the same batch again, as after a crash before the stream's own commit
-    later = spark.createDataFrame([(1, 1, 9)], "product_id bigint, store_id bigint, ledger_sum bigint")
-    writer(later, 1)
-    opening = spark.createDataFrame([(1, 1, 10, None)], "product_id bigint, store_id bigint, quantity_on_hand int, "
-                                                         "last_updated timestamp_ntz")
-    got = {(r.product_id, r.store_id): r.quantity_on_hand for r in
-           ledger_stream.read_balances(spark, work, opening).collect()}
-    assert got == {(1, 1): 19, (1, 2): -3}
+    # The whole ledger once more, as a new stream: every movement is known already.
+    table = StockTable(spark, f"{work}/table")
+    table.apply(spark.read.parquet(*[f"{p}/*.parquet" for p in parts]), 99)
+    assert _rows(table.read().select("product_id", "store_id", "quantity_on_hand")) == _rows(batch)
+
+
+def _movements(spark, *rows):
+    return spark.createDataFrame(list(rows), "transaction_id bigint, product_id bigint, store_id bigint, quantity_change int")
+
+
+def test_replayed_batches_and_movements_are_not_counted_twice(spark, monkeypatch):
+    monkeypatch.setattr("shelfwise.streaming.ledger.BLOCK", 2)  # few ids per block, so that batches touch different ones
+    opening = spark.createDataFrame([(1, 1, 10, None), (5, 5, 3, None)], "product_id bigint, store_id bigint, quantity_on_hand int, last_updated timestamp_ntz")
+    table = StockTable(spark, tempfile.mkdtemp(prefix="replay-"), opening)
+    assert table.read().count() == 0
+    first = _movements(spark, (1, 1, 1, 5), (32768, 1, 2, -3), (32769, 1, 2, -1), (1, 1, 1, 5))
+    table.apply(first, 0)
+    table.apply(first, 0)  # the same batch again, as after a crash before the stream's own commit
+    table.apply(_movements(spark, (10**12, 1, 1, 4), (1, 1, 1, 5), (2, 1, 1, 0)), 1)
+    table.apply(_movements(spark, (10**12, 1, 1, 4), (32769, 1, 2, -1), (32770, 7, 7, 1)), 2)
+    table.apply(_movements(spark), 3)
+    got = {(r.product_id, r.store_id): r.quantity_on_hand for r in table.read().collect()}
+    assert got == {(1, 1): 19, (1, 2): -4, (5, 5): 3, (7, 7): 1}
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, monkeypatch):
+    monkeypatch.setattr("shelfwise.streaming.ledger.BUCKET", 10)
+    root = tempfile.mkdtemp(prefix="buckets-")
+    table = StockTable(spark, root)
+    table.apply(_movements(spark, *[(i, i, 1, 1) for i in range(1, 200)]), 0)
+    table.apply(_movements(spark, (500, 7, 1, 1)), 1)
+    parts = [len([f for f in os.listdir(f"{root}/balances/{batch}") if f.startswith("part_number")]) for batch in sorted(os.listdir(f"{root}/balances"))]
+    assert parts[0] > 10 and parts[1] == 1
+    got = {r.product_id: r.quantity_on_hand for r in table.read().collect()}
+    assert got == {i: 1 + (i == 7) for i in range(1, 200)}
 
 
 def test_low_stock_alert_stream_matches_batch(spark, small_dir):
@@ -141,21 +156,15 @@ def test_reports_read_the_published_version(spark, small_dir):
     assert _rows(finance.store_performance(published)) == _rows(finance.store_performance(built))
 
 
-def test_alert_list_drops_pairs_that_recover_and_survives_compaction(spark):
-    work = tempfile.mkdtemp(prefix="alerts-")
+def test_alert_list_drops_pairs_that_recover(spark):
     products = spark.createDataFrame([(1,), (2,)], "product_id bigint")
     stores = spark.createDataFrame([(1,), (2,)], "store_id bigint")
-    writer = ledger_stream.alert_writer(work, products, stores, threshold=2000)
-    schema = "product_id bigint, store_id bigint, ledger_sum bigint"
-    writer(spark.createDataFrame([(1, 1, 50), (1, 2, 3000), (9, 1, 5)], schema), 0)
-    assert {(r.store_id, r.product_id, r.stock_status) for r in ledger_stream.read_alerts(spark, work).collect()} == {
-        (1, 1, "Critical")
-    }
-    writer(spark.createDataFrame([(1, 1, 2500), (2, 1, 400)], schema), 1)
-    ledger_stream.compact_alerts(spark, work)
-    writer(spark.createDataFrame([(1, 2, 1999)], schema), 2)
-    got = {(r.store_id, r.product_id, r.current_stock, r.stock_status) for r in
-           ledger_stream.read_alerts(spark, work).collect()}
+    table = alert_table(spark, tempfile.mkdtemp(prefix="alerts-"), products, stores, threshold=2000)
+    table.apply(_movements(spark, (1, 1, 1, 50), (2, 1, 2, 3000), (3, 9, 1, 5)), 0)
+    assert {(r.store_id, r.product_id, r.stock_status) for r in low_stock_list(table).collect()} == {(1, 1, "Critical")}
+    table.apply(_movements(spark, (4, 1, 1, 2450), (5, 2, 1, 400)), 1)
+    table.apply(_movements(spark, (6, 1, 2, -1001)), 2)
+    got = {tuple(r) for r in low_stock_list(table).collect()}
     assert got == {(1, 2, 400, "Urgent"), (2, 1, 1999, "Restock Needed")}
 
 
