@@ -34,12 +34,12 @@ from shelfwise.sources.raw import RetailTables
 COMPLETED = "Completed"
 
 
-def completed_lines(silver: RetailTables, since: str | None = None) -> DataFrame:
-    """Distinct lines of orders whose status is exactly Completed and whose date is set."""
+def completed_lines(silver: RetailTables, since: str | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Distinct lines (or the given ones) of orders whose status is exactly Completed and whose date is set."""
     orders = silver.sales_order.filter((F.col("order_status") == COMPLETED) & F.col("order_date").isNotNull())
     if since is not None:
         orders = orders.filter(F.col("order_date") >= ts(since))
-    return silver.sales_order_line.join(
+    return (silver.sales_order_line if lines is None else lines).join(
         orders.select("sales_order_id", "customer_id", "order_date"), "sales_order_id"
     )
 
@@ -82,10 +82,12 @@ def quarterly_yoy(silver: RetailTables) -> DataFrame:
     The comparison is positional (four rows back), so a quarter without sales
     shifts it; ``yoy_matrix`` gives the calendar-aligned comparison.
     """
-    lines = _with_costs(completed_lines(silver), silver)
+    per_product = completed_lines(silver).groupBy(
+        F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"), "product_id",
+    ).agg(F.sum(amount()).alias("revenue"), F.sum("quantity").alias("units"))
     quarters = (
-        lines.groupBy(F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"))
-        .agg(money_sum(amount()).alias("revenue"), money_sum(amount("quantity", "standard_cost")).alias("cogs"))
+        _with_costs(per_product, silver).groupBy("year", "quarter")
+        .agg(money_sum(F.col("revenue")).alias("revenue"), money_sum(amount("units", "standard_cost")).alias("cogs"))
         .withColumn("profit", (F.col("revenue") - F.col("cogs")).cast(TOTAL))
     )
     ytd = Window.partitionBy("year").orderBy("quarter").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -311,7 +313,8 @@ def executive_kpis(gold: Warehouse) -> DataFrame:
     sales = gold.sales_per_product().agg(
         F.struct(F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
     ).scalar()
-    stock = gold.fct_inventory.agg(F.sum("quantity_change")).scalar()
+    moved = gold.stock_movements().groupBy("product_key").agg(F.sum("quantity_change").alias("units"))
+    stock = moved.join(gold.dim_product.select("product_key"), "product_key", "left_semi").agg(F.sum("units")).scalar()
     lead = gold.fct_purchasing.agg(F.avg("lead_time_days")).scalar()
     revenue, cogs = sales.getField("revenue"), sales.getField("cogs")
     values = [revenue, cogs, revenue - cogs, stock, lead]
@@ -469,8 +472,9 @@ def net_profit_bridge(silver: RetailTables) -> DataFrame:
     """
     discount = F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(18,2)"))
     back = F.coalesce(F.col("returned"), F.lit(0).cast("bigint"))
-    lines = completed_lines(silver).join(
-        returned_per_line(silver).select("sales_order_line_id", "returned"), "sales_order_line_id", "left")
+    # Returns join on the partitioning by line that the replay check left.
+    lines = completed_lines(silver, lines=silver.sales_order_line.join(
+        returned_per_line(silver).select("sales_order_line_id", "returned"), "sales_order_line_id", "left"))
     per_product = lines.groupBy(F.trunc("order_date", "month").alias("month"), "product_id").agg(
         F.sum(amount()).alias("gross_sales"), F.sum(F.col("quantity") * discount).alias("discounts"),
         F.sum(back * (F.col("unit_price") - discount)).alias("returns"), F.sum(F.col("quantity") - back).alias("units"))

@@ -145,7 +145,8 @@ def yoy_matrix(gold: Warehouse, store: str | None = None, brand: str | None = No
     and products of that category; the comparison is by calendar month, so a
     month without sales never shifts it.
     """
-    facts = gold.fct_sales
+    month = [(F.col("date_key") / 10000).cast("int").alias("year"), ((F.col("date_key") / 100) % 100).cast("int").alias("month")]
+    facts = gold.sales_per_product(*month, *["store_key"] * (store is not None))
     if store is not None:
         facts = facts.join(gold.dim_store.filter(F.col("store_name") == store).select("store_key"),
                            "store_key", "left_semi")
@@ -156,10 +157,7 @@ def yoy_matrix(gold: Warehouse, store: str | None = None, brand: str | None = No
         if category is not None:
             products = products.filter(F.col("category_name") == category)
         facts = facts.join(products.select("product_key"), "product_key", "left_semi")
-    monthly = facts.groupBy(
-        (F.col("date_key") / 10000).cast("int").alias("year"),
-        ((F.col("date_key") / 100) % 100).cast("int").alias("month"),
-    ).agg(F.sum(amount()).cast(TOTAL).alias("revenue"))
+    monthly = facts.groupBy("year", "month").agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
     prior = monthly.select(
         (F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("prior_year_revenue")
     )
@@ -174,11 +172,11 @@ def yoy_matrix(gold: Warehouse, store: str | None = None, brand: str | None = No
 def revenue_trend(gold: Warehouse, start: dt.date = dt.date(2023, 1, 1), end: dt.date = dt.date(2025, 12, 31),
                   by_store: bool = True) -> DataFrame:
     """Monthly revenue in [start, end], per store name when ``by_store``."""
-    facts = gold.fct_sales.filter(F.col("date_key").between(_key(start), _key(end)))
     month = F.trunc(date_of_key("date_key"), "month").alias("month_start")
+    facts = gold.sales_per_product(month, *["store_key"] * by_store, where=F.col("date_key").between(_key(start), _key(end)))
     if not by_store:
-        return facts.groupBy(month).agg(F.sum(amount()).cast(TOTAL).alias("revenue")).orderBy("month_start")
-    per_store = facts.groupBy(month, "store_key").agg(F.sum(amount()).alias("revenue"))
+        return facts.groupBy("month_start").agg(F.sum("revenue").cast(TOTAL).alias("revenue")).orderBy("month_start")
+    per_store = facts.groupBy("month_start", "store_key").agg(F.sum("revenue").alias("revenue"))
     return (
         per_store.join(gold.dim_store.select("store_key", "store_name"), "store_key")
         .groupBy("month_start", "store_name")

@@ -10,7 +10,9 @@ movement. Movement types compare exactly: 'sale' is not 'Sale'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import TOTAL, decimal_ratio, ratio, ts
@@ -171,6 +173,27 @@ def store_shrinkage(silver: RetailTables) -> DataFrame:
     )
 
 
+def stockout_episodes(silver: RetailTables, until: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Unbroken runs of days on which a store had none or less of a product, up to ``until``.
+
+    Movements are added up per pair and day before they are ordered, so a pair has no
+    more rows than the calendar has days, however busy it is. A day's balance lasts
+    until the day before the next movement.
+    """
+    moved = silver.matching("inventory_transaction", F.col("transaction_date") < F.lit(until + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    days = moved.groupBy("store_id", "product_id", F.to_date("transaction_date").alias("day")).agg(F.sum("quantity_change").alias("change"))
+    in_time = Window.partitionBy("store_id", "product_id").orderBy("day")
+    spans = days.select(
+        "store_id", "product_id", "day", F.sum("change").over(in_time).cast("bigint").alias("balance"),
+        F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), F.lit(until)).alias("last"))
+    # The stocked spans before a span number the episodes: all spans between two of them belong together.
+    runs = spans.withColumn("episode", F.count_if(F.col("balance") > 0).over(in_time)).filter("balance <= 0")
+    return runs.groupBy("store_id", "product_id", "episode").agg(
+        F.min("day").alias("first_day"), F.max("last").alias("last_day"), F.min("balance").alias("lowest_balance"),
+    ).select("store_id", "product_id", "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).alias("days"), "lowest_balance",
+             (F.col("last_day") == F.lit(until)).alias("ongoing"))
+
+
 STORE_BANDS = ((0, "Critical - Out of Stock"), (100, "Urgent Reorder"), (None, "Low Stock"))
 ALL_STORE_BANDS = ((100, "Critical"), (500, "Urgent"), (None, "Restock Needed"))
 
@@ -184,10 +207,10 @@ def _band(stock: Column, bands) -> Column:
     return expr
 
 
-def _ledger_balances(gold: Warehouse, stores: DataFrame, store_ids: list[int] | None = None) -> DataFrame:
+def _ledger_balances(gold: Warehouse, stores: DataFrame) -> DataFrame:
     """Ledger balance per (store, product) for the given stores, with names attached."""
     per_pair = (
-        gold.stock_movements(store_ids).join(stores.select("store_key"), "store_key", "left_semi")
+        gold.stock_movements().join(stores.select("store_key"), "store_key", "left_semi")
         .groupBy("store_key", "product_key")
         .agg(F.sum("quantity_change").alias("stock"))
     )
@@ -199,10 +222,8 @@ def _ledger_balances(gold: Warehouse, stores: DataFrame, store_ids: list[int] |
 def low_stock_store(gold: Warehouse, store_name: str = "Web Shop", threshold: int = 150) -> DataFrame:
     """Low-stock report for the store(s) of one name: ledger balance below ``threshold``."""
     stores = gold.dim_store.filter(F.col("store_name") == store_name)
-    # The few stores of one name, so that the ledger scan reads only theirs.
-    ids = [row[0] for row in stores.select("store_key").collect()]
     rows = (
-        _ledger_balances(gold, stores, ids)
+        _ledger_balances(gold, stores)
         .groupBy("store_name", "category_name", "product_name", "sku")
         .agg(F.sum("stock").cast("bigint").alias("current_stock"))
         .filter(F.col("current_stock") < threshold)

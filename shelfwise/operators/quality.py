@@ -141,22 +141,25 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 def foreign_key_audit(silver: RetailTables, relationships=FOREIGN_KEYS) -> DataFrame:
     """Per relationship: distinct child rows whose non-NULL key has no parent row.
 
-    The anti join runs on the rows as delivered; replayed copies share the row
-    id, so counting distinct ids among the orphans counts distinct rows without
-    a de-duplicating shuffle of the whole child table for every relationship.
+    Every child table is scanned once: its keys are unfolded into one row per
+    relationship, and one anti join looks all of them up. It runs on the rows as
+    delivered; replayed copies share the row id, so distinct ids among the orphans
+    count distinct rows.
     """
-    frames = []
-    for child, ccol, parent, pcol in relationships:
-        parents = silver.raw(parent).select(F.col(pcol).alias(ccol))
-        orphans = silver.raw(child).filter(F.col(ccol).isNotNull()).join(parents, ccol, "left_anti")
-        count = F.count_distinct(key_column(child)) if child in REPLAYED_TABLES else F.count(F.lit(1))
-        frames.append(
-            orphans.agg(count.cast("bigint").alias("orphan_rows")).select(
-                F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
-                F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"), "orphan_rows",
-            )
-        )
-    return union_all(frames)
+    numbered = list(enumerate(relationships))
+    children = []
+    for table in dict.fromkeys(child for child, *_ in relationships):
+        keys = [F.struct(F.lit(i).alias("relationship"), F.col(column).alias("key")) for i, (child, column, *_) in numbered if child == table]
+        rows = silver.raw(table).select(F.col(key_column(table)).alias("row_id"), F.explode(F.array(*keys)).alias("k"))
+        children.append(rows.select("row_id", "k.*").filter("key IS NOT NULL"))
+    parents = union_all([silver.raw(parent).select(F.lit(i).alias("relationship"), F.col(column).alias("key")) for i, (*_, parent, column) in numbered])
+    orphans = union_all(children).join(parents, ["relationship", "key"], "left_anti").distinct().groupBy("relationship").agg(
+        F.count(F.lit(1)).alias("found"))
+    names = silver.spark.createDataFrame(
+        [(i, *names) for i, names in numbered],
+        "relationship int, child_table string, child_column string, parent_table string, parent_column string")
+    return names.join(orphans, "relationship", "left").select(
+        "child_table", "child_column", "parent_table", "parent_column", F.coalesce("found", F.lit(0)).alias("orphan_rows"))
 
 
 def unique_keys(tables: tuple[str, ...] = RAW_TABLES) -> list[tuple[str, tuple[str, ...]]]:

@@ -96,13 +96,12 @@ def sales_lines(silver: RetailTables) -> DataFrame:
         .join(silver.shopper.select("customer_id"), "customer_id", "left_semi")
         .select("sales_order_id", "store_id", "customer_id", date_key("order_date").alias("date_key"))
     )
-    # Lines meet their orders first, on the order partitioning their replay
-    # check already produced; returns (summed per line) join after that, and
-    # Catalyst drops that join entirely when a query does not read returns.
+    # Returns (summed per line) join first, on the partitioning by line that the
+    # replay check left; Catalyst drops that join when a query does not read them.
     returns = returned_per_line(silver).select("sales_order_line_id", "returned")
     return (
-        silver.sales_order_line.join(orders, "sales_order_id")
-        .join(returns, "sales_order_line_id", "left")
+        silver.sales_order_line.join(returns, "sales_order_line_id", "left")
+        .join(orders, "sales_order_id")
         .select(
             F.col("sales_order_line_id").alias("sales_line_key"),
             "sales_order_id",
@@ -180,15 +179,13 @@ def fct_purchasing_lenient(silver: RetailTables) -> DataFrame:
     )
 
 
-def stock_movements(silver: RetailTables, where: Column | None = None) -> DataFrame:
+def stock_movements(silver: RetailTables) -> DataFrame:
     """Distinct ledger movements in the calendar whose store exists, under the fact's names.
 
-    ``where`` is a further condition on the ledger's own columns; it and the
-    calendar reach the scan. The product is not looked up, as in ``sales_lines``.
+    The calendar reaches the scan. The product is not looked up, as in ``sales_lines``.
     """
-    wanted = in_calendar("transaction_date") if where is None else in_calendar("transaction_date") & where
     return (
-        silver.matching("inventory_transaction", wanted)
+        silver.matching("inventory_transaction", in_calendar("transaction_date"))
         .join(silver.retail_store.select("store_id"), "store_id", "left_semi")
         .select(
             F.col("transaction_id").alias("inventory_key"),
@@ -266,10 +263,9 @@ class Warehouse:
         """Sales lines before the product lookup, for reports that add up products first."""
         return self._get("sales_lines", lambda: sales_lines(self.silver))
 
-    def stock_movements(self, store_ids: list[int] | None = None) -> DataFrame:
-        """Ledger movements before the product lookup, of the given stores only if there are any."""
-        where = None if store_ids is None else F.col("store_id").isin(store_ids)
-        return stock_movements(self.silver, where)
+    def stock_movements(self) -> DataFrame:
+        """Ledger movements before the product lookup."""
+        return stock_movements(self.silver)
 
     def sales_per_product(self, *keys: str | Column, where: Column | None = None) -> DataFrame:
         """Per ``keys`` and product of the dimension: units, revenue, COGS and lines.
@@ -305,8 +301,8 @@ class PublishedWarehouse(Warehouse):
     def sales_lines(self) -> DataFrame:
         return self.fct_sales
 
-    def stock_movements(self, store_ids: list[int] | None = None) -> DataFrame:
-        return self.fct_inventory if store_ids is None else self.fct_inventory.filter(F.col("store_key").isin(store_ids))
+    def stock_movements(self) -> DataFrame:
+        return self.fct_inventory
 
 
 def published_warehouse(spark: SparkSession, root: str) -> PublishedWarehouse:

@@ -341,6 +341,18 @@ def low_stock_all_stores_totals(spark: SparkSession, location: str) -> DataFrame
     return inventory.low_stock_all_stores_totals(_gold(spark, location))
 
 
+def stockout_episodes(spark: SparkSession, location: str) -> DataFrame:
+    """When, how long and how deep each product was out of stock in each store."""
+    return inventory.stockout_episodes(_silver(spark, location))
+
+
+def customer_reach(spark: SparkSession, location: str) -> DataFrame:
+    """Store the customers of every store, month and category; return the distinct customers of every roll-up."""
+    stored = f"{run_dir(spark, 'customer_reach')}/customers"
+    table_write(customers.customer_bitmaps(_gold(spark, location)), stored)
+    return customers.customer_reach(spark.read.parquet(stored))
+
+
 # Stock state and operational flows -----------------------------------------------
 
 def inventory_merge(spark: SparkSession, location: str) -> DataFrame:
