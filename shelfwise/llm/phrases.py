@@ -32,6 +32,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + BREAKS, bytes(range(97, 123)) + b"\xff" * len(BREAKS))
 #: Words per shard, and words that share one range of quotients when shards are merged.
 SHARD, RANGE = 1 << 21, 1 << 20
+#: Parts of a language whose phrases are ranked apart first.
+PARTS = 256
 #: Bytes of a text that are split into words at a time.
 BLOCK = 1 << 20
 FACTORS = [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9]
@@ -232,8 +234,13 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, covere
 
     spelled = scored.select("ids", "cut", F.posexplode("ids").alias("at", "id")).join(named.drop("n"), "id").groupBy("ids").agg(
         F.first("cut").alias("cut"), F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
-    ranked = spelled.select("lang", F.array_join("words.word", " ").alias("phrase"), "cut.*").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")))
+    found = spelled.select("lang", F.array_join("words.word", " ").alias("phrase"), "cut.*")
+    rank = lambda *groups: F.row_number().over(Window.partitionBy("lang", *groups).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    if top is not None:
+        # The best of every part of a language come first, so that no task ranks all its phrases.
+        found = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+        found = found.withColumn("rank", rank("part")).filter(F.col("rank") <= top)
+    ranked = found.withColumn("rank", rank())
     if top is not None:
         ranked = ranked.filter(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
