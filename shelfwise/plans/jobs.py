@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import costing, customers, finance, insights, inventory, operations, persons, quality, returns, supply
+from shelfwise.operators import baskets, costing, customers, finance, insights, inventory, operations, persons, quality, returns, supply
 from shelfwise.operators.keys import number_rows
 from shelfwise.operators.present import report_format as render
 from shelfwise.operators.warehouse import Warehouse
@@ -593,6 +593,16 @@ def fifo_stock_value(spark: SparkSession, location: str) -> DataFrame:
     return costing.fifo_stock_value(_silver(spark, location))
 
 
+def profit_at_paid_cost(spark: SparkSession, location: str) -> DataFrame:
+    """Profit per month and category at the prices last paid before each sale."""
+    return costing.profit_at_paid_cost(_silver(spark, location))
+
+
+def frequent_baskets(spark: SparkSession, location: str) -> DataFrame:
+    """Sets of three or more products often bought together, and how surely each follows the others."""
+    return baskets.frequent_baskets(_silver(spark, location).raw("sales_order_line"))
+
+
 def net_profit_bridge(spark: SparkSession, location: str) -> DataFrame:
     """From gross sales to net profit per month and category."""
     return finance.net_profit_bridge(_silver(spark, location))
