@@ -304,18 +304,22 @@ EXECUTIVE_METRICS = (
 )
 
 
-def executive_kpis(gold: Warehouse) -> DataFrame:
-    """Five headline figures as (metric, value) rows.
+def executive_kpis(gold: Warehouse, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Five headline figures of a period as (metric, value) rows; stock is that at its end.
 
     Each fact is aggregated once, as a scalar subquery, and the five values are
-    unpivoted from a single row.
+    unpivoted from a single row. Without ``start`` and ``end`` everything counts,
+    receipts without a known date included.
     """
-    sales = gold.sales_per_product().agg(
+    first, last = (day.year * 10_000 + day.month * 100 + day.day for day in (start, end))
+    in_period = F.col("date_key").between(first, last)
+    sales = gold.sales_per_product(where=in_period).agg(
         F.struct(F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
     ).scalar()
-    moved = gold.stock_movements().groupBy("product_key").agg(F.sum("quantity_change").alias("units"))
+    moved = gold.stock_movements().filter(F.col("date_key") <= last).groupBy("product_key").agg(F.sum("quantity_change").alias("units"))
     stock = moved.join(gold.dim_product.select("product_key"), "product_key", "left_semi").agg(F.sum("units")).scalar()
-    lead = gold.fct_purchasing.agg(F.avg("lead_time_days")).scalar()
+    undated = F.lit((start, end) == (CALENDAR_START, CALENDAR_END)) & (F.col("date_key") == 0)
+    lead = gold.fct_purchasing.filter(in_period | undated).agg(F.avg("lead_time_days")).scalar()
     revenue, cogs = sales.getField("revenue"), sales.getField("cogs")
     values = [revenue, cogs, revenue - cogs, stock, lead]
     row = gold.spark.range(1).select(
