@@ -24,8 +24,6 @@ CLUSTER_SETTINGS: dict[str, str] = {
     # Scan splits of about the advisory size.
     "spark.sql.files.maxPartitionBytes": "256m",
     # Streaming state (movement ids, pair totals) kept in RocksDB, off heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
