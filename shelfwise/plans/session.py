@@ -23,7 +23,6 @@ CLUSTER_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     # Scan splits of about the advisory size.
     "spark.sql.files.maxPartitionBytes": "256m",
-    # Streaming state (movement ids, pair totals) kept in RocksDB, off heap.
 }
 
 
