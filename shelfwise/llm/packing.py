@@ -145,14 +145,15 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place every piece: the columns of ``pieces`` and sequence_id, offset.
 
     ``pieces`` needs a ``length`` from 1 to ``capacity``; other columns pass
-    through, and equal rows are placed one by one. Full pieces are sequences of
+    through (any named sequence_id or offset are replaced), and equal rows are placed
+    one by one. Full pieces are sequences of
     their own. No piece is split and the pieces of a sequence leave no gap from
     offset 0. An empty table gives an empty one.
     """
     spark = pieces.sparkSession
     shared_dir(spark)
     # The checkpoint fixes the numbers, which a second evaluation could deal differently.
-    numbered = pieces.withColumn("item", F.monotonically_increasing_id()).checkpoint()
+    numbered = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("item")).checkpoint()
     open_ = numbered.filter(F.col("length") < capacity).select("item", F.col("length").cast("bigint"))
     blocks = max(1, -(-open_.count() // BLOCK))
     state = open_.select(
@@ -169,4 +170,4 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     placed = evolved.join(winner, ["block", "island"]).select(
         "item", (F.col("block") * (1 << 24) + F.col("bin")).alias("sequence_id"), "offset")
     return numbered.join(placed, "item", "left").select(
-        *pieces.columns, F.coalesce("sequence_id", -1 - F.col("item")).alias("sequence_id"), F.coalesce("offset", F.lit(0)).cast("bigint").alias("offset"))
+        *[F.col("row")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")], F.coalesce("sequence_id", -1 - F.col("item")).alias("sequence_id"), F.coalesce("offset", F.lit(0)).cast("bigint").alias("offset"))

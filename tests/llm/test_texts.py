@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfwise.llm import lengths, mixing, packing, quality, repeats, sentences, simhash
 from shelfwise.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -272,3 +274,28 @@ def test_pieces_do_not_depend_on_blocks(monkeypatch):
     whole = windows()
     monkeypatch.setattr(repeats, "BLOCK", 700)
     assert windows() == whole and [w[0] for w in whole] == list(range(len(data) - 199))
+
+
+def test_crossover_improves_on_best_fit():
+    before = started = after = 0
+    for seed in range(60):
+        rng = random.Random(seed)
+        lengths = [rng.randint(15, 60) for _ in range(40)]
+        first = packing.best_fit(list(range(40)), lengths, [], 100)
+        start, found = (packing.evolve(lengths, [first], 100, 1, generations=n) for n in (0, 300))
+        assert len(found) <= len(start) <= len(first) and sorted(i for content in found for i in content) == list(range(40))
+        assert all(sum(lengths[i] for i in content) <= 100 for content in found)
+        before, started, after = before + len(first), started + len(start), after + len(found)
+    assert after < min(before, started)  # better than best fit, and than the random packings it starts from
+
+
+def test_pieces_keep_their_own_columns_and_checksums(spark):
+    words = [(i, f"text {i} " * (i * 40), i, "x", 5, 7) for i in range(8)]
+    docs = spark.createDataFrame(words, "doc_id bigint, text string, item int, row string, offset int, sequence_id int")
+    tokens = packing.token_pieces(docs, default_tokenizer(), 128)
+    placed = packing.pack(tokens.join(docs.drop("text"), "doc_id"), 128)
+    assert sorted(placed.columns) == sorted([*tokens.columns, "item", "row", "offset", "sequence_id"])
+    slow = Tokenizer.from_file(default_tokenizer())
+    for r in placed.collect():
+        ids = np.array([*slow.encode(words[r.doc_id][1], add_special_tokens=False).ids, 0], "<u4")[r.start : r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(ids.tobytes()) and (r.item, r.row) == (r.doc_id, "x")
