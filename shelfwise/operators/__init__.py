@@ -6,6 +6,7 @@ customers   cohorts, RFM, baskets, distinct-customer estimates
 inventory   velocity, stock health, ledger flows, low-stock reports
 returns     customer return rates and reasons
 supply      delivery delays, lead times, supplier tiers, supply risk
+forecast    expected unit sales
 quality     rule quarantine, audits, reconciliations
 insights    dashboard measures
 operations  stock merges, purchase orders, receipts, payments, postings

@@ -40,7 +40,7 @@ def completed_lines(silver: RetailTables, since: str | None = None, lines: DataF
     if since is not None:
         orders = orders.filter(F.col("order_date") >= ts(since))
     return (silver.sales_order_line if lines is None else lines).join(
-        orders.select("sales_order_id", "customer_id", "order_date"), "sales_order_id"
+        orders.select("sales_order_id", "customer_id", "store_id", "order_date"), "sales_order_id"
     )
 
 

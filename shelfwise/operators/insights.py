@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import TOTAL, amount, date_of_key, ratio
@@ -91,6 +91,45 @@ def basket_lift(gold: Warehouse) -> DataFrame:
     )
 
 
+def product_recommendations(gold: Warehouse, best: int = 5, least_orders: int = 5) -> DataFrame:
+    """Per customer: the ``best`` products they never bought that go best with what they bought.
+
+    A product's score is its highest attachment rate to any product of the customer,
+    over pairs in at least ``least_orders`` orders; equal scores go by product key.
+
+    A customer of n products needs only the first n + best - 1 partners of each: at most
+    n - 1 of those are bought, so ``best`` better ones always remain before any later
+    partner. Partners are therefore joined by product and by the length of their rank in
+    bits, which skips the long tails and keeps the join an equality.
+    """
+    per_product, both = _basket_pairs(gold)
+    orders_with_a = per_product.select(F.col("product_key").alias("product_a"), F.col("orders").alias("n_a"))
+    known = gold.dim_product.select(F.col("product_key").alias("product_b"))
+    likeliest = Window.partitionBy("product_a").orderBy(F.desc("score"), "product_b")
+    bits = lambda number: F.length(F.bin(number))
+    partners = (
+        both.filter(F.col("orders_with_both") >= least_orders)
+        .join(orders_with_a, "product_a")
+        .join(known, "product_b", "left_semi")
+        .withColumn("score", ratio("orders_with_both", "n_a"))
+        .select("product_a", "product_b", "score", bits(F.row_number().over(likeliest)).alias("rank_bits"))
+    )
+    bought = gold.sales_lines.select("customer_key", "product_key").distinct()
+    depth = bits(F.count(F.lit(1)).over(Window.partitionBy("customer_key")) + (best - 1))
+    wanted = bought.withColumn("depth", depth).select(
+        "customer_key", F.col("product_key").alias("product_a"),
+        F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("rank_bits"))
+    scored = wanted.join(partners, ["product_a", "rank_bits"]).groupBy(
+        "customer_key", F.col("product_b").alias("product_key")).agg(F.max("score").alias("score"))
+    favourites = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
+    return (
+        scored.join(bought, ["customer_key", "product_key"], "left_anti")
+        .withColumn("rank", F.row_number().over(favourites))
+        .filter(F.col("rank") <= best)
+        .select("customer_key", "rank", "product_key", "score")
+    )
+
+
 def product_days_to_sell(gold: Warehouse, start: dt.date = dt.date(2025, 1, 1),
                          end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Per product: revenue, profit and margin in [start, end], units on hand at ``end`` and

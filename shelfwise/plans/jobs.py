@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import baskets, costing, customers, finance, insights, inventory, operations, persons, quality, returns, supply
+from shelfwise.operators import baskets, costing, customers, finance, forecast, insights, inventory, operations, persons, quality, returns, supply
 from shelfwise.operators.keys import number_rows
 from shelfwise.operators.present import report_format as render
 from shelfwise.operators.warehouse import Warehouse
@@ -191,6 +191,16 @@ def basket_lift(spark: SparkSession, location: str) -> DataFrame:
     return insights.basket_lift(_gold(spark, location))
 
 
+def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """The five products each customer has not bought yet that best go with what they have."""
+    return insights.product_recommendations(_gold(spark, location))
+
+
+def demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Unit sales expected in December 2025 per store and category, so purchasing can order ahead."""
+    return forecast.demand_forecast(_silver(spark, location))
+
+
 def product_days_to_sell(spark: SparkSession, location: str) -> DataFrame:
     """Per product: 2025 revenue, margin and days to sell the closing stock."""
     return insights.product_days_to_sell(_gold(spark, location))

@@ -20,7 +20,7 @@ ANALYTICAL = [
     "column_contract_audit", "foreign_key_audit", "unique_key_audit", "over_returned_lines", "shipment_delays",
     "supplier_lead_time", "supplier_tiers", "category_supply_risk", "sellable_assortment", "report_format",
     "stock_value_by_store", "category_return_rates", "return_reasons", "supplier_fill_rate", "basket_lift",
-    "store_stock_turnover"
+    "store_stock_turnover", "product_recommendations", "demand_forecast",
 ]
 
 
