@@ -37,6 +37,10 @@ def inventory_merge(snapshot: DataFrame, movements: DataFrame, as_of: str = "202
     )
 
 
+#: Store and product pairs that one bucket of opening orders holds, and the fewest buckets.
+PAIRS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 256
+
+
 def _new_po_lines(rows: DataFrame, order_date: dt.date, expected_date: dt.date, qty: int,
                   supplier_id: int) -> DataFrame:
     return rows.select(
@@ -52,20 +56,23 @@ def _new_po_lines(rows: DataFrame, order_date: dt.date, expected_date: dt.date,
 
 def opening_stock_orders(silver: RetailTables, order_date: dt.date = dt.date(2022, 12, 15),
                          expected_date: dt.date = dt.date(2022, 12, 30), qty: int = 50,
-                         supplier_id: int = 1, buckets: int = 256) -> DataFrame:
+                         supplier_id: int = 1, buckets: int | None = None) -> DataFrame:
     """One opening PO line for every (store, product), at standard cost.
 
     The result is every store times every product by definition. It is built as
     an equi-join on product buckets: each product falls in one of ``buckets``
     buckets by its id, each store row is repeated once per bucket, and the join
-    pairs them bucket by bucket, so the work spreads over as many tasks as there
-    are buckets and no task holds more than its slice of the output.
+    pairs them bucket by bucket. Unless given, the number of buckets follows the
+    pairs, ``PAIRS_PER_BUCKET`` in each, so a slice stays small at any size.
     """
-    stores = silver.retail_store.select(
-        "store_id", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bucket")
-    )
+    if buckets is None:
+        rows = lambda table: silver.table(table).agg(F.count(F.lit(1))).scalar()
+        wanted = F.greatest(F.lit(LEAST_BUCKETS), F.ceil(rows("retail_store") * rows("product") / PAIRS_PER_BUCKET))
+    else:
+        wanted = F.lit(buckets)
+    stores = silver.retail_store.select("store_id", F.explode(F.sequence(F.lit(0).cast("bigint"), wanted - 1)).alias("_bucket"))
     products = silver.product.select(
-        "product_id", "standard_cost", F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int").alias("_bucket")
+        "product_id", "standard_cost", F.pmod(F.xxhash64("product_id"), wanted).alias("_bucket")
     )
     pairs = products.join(stores, "_bucket").drop("_bucket")
     return _new_po_lines(pairs, order_date, expected_date, qty, supplier_id)

@@ -48,12 +48,14 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert all("product_name" not in line and "brand" not in line for line in scan_lines)
 
 
-def test_store_by_product_lines_join_on_buckets(spark, data_dir):
-    from shelfwise.operators.operations import opening_stock_orders
+@pytest.mark.parametrize("buckets", [8, None])
+def test_store_by_product_lines_join_on_buckets(spark, data_dir, monkeypatch, buckets):
+    from shelfwise.operators import operations
     from shelfwise.sources.raw import RetailTables
 
     silver = RetailTables(spark, f"{data_dir}/sf0.001")
-    df = opening_stock_orders(silver, buckets=8)
+    monkeypatch.setattr(operations, "PAIRS_PER_BUCKET", 10)  # more buckets than the fewest
+    df = operations.opening_stock_orders(silver, buckets=buckets)
     plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert df.count() == silver.retail_store.count() * silver.product.count()
