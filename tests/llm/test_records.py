@@ -29,6 +29,31 @@ def test_url_rules(spark):
     assert {r.page_id: (r.rule, r.verdict) for r in found if r.page_id is not None} == dict(enumerate(cases.values()))
 
 
+def _best_rule(url, rules):
+    """(rule, verdict) by testing every rule on the URL."""
+    head, mark, rest = (url or "").partition("://")
+    end = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
+    host = "".join(c.lower() if c.isascii() else c for c in rest[:end])
+    path = rest[end:].split("?")[0].split("#")[0]
+    fits = [(len(h) + len(p), len(h), verdict == "block", h + p) for h, p, verdict in rules
+            if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return (max(fits)[3], "block" if max(fits)[2] else "allow") if fits else (None, "allow")
+
+
+def test_url_rules_equal_a_test_of_every_rule(spark):
+    rng = random.Random(8)
+    host = lambda: ".".join(rng.choices(["a", "b", "é", "news"], k=rng.randint(1, 4)))
+    path = lambda: "".join(rng.choice(["/", "/a", "/b/", "c", "//"]) for _ in range(rng.randint(0, 4)))
+    rules = [(host(), "/" + path() if rng.random() < 0.8 else "", rng.choice(["allow", "block"])) for _ in range(80)]
+    urls_ = [rng.choice(["http://", "x://y://", "", "://"]) + rng.choice([str, str.upper])(host()) + rng.choice(["", "/"])
+             + path() + rng.choice(["", "?q=/a", "#://b/"]) for _ in range(1500)]
+    found = urls.judge_urls(spark.createDataFrame(list(enumerate(urls_)), "page_id bigint, url string"),
+                            spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    want = {i: _best_rule(url, rules) for i, url in enumerate(urls_)}
+    assert {r.page_id: (r.rule, r.verdict) for r in found} == want and len(found) == len(want)
+    assert len({rule for rule, _ in want.values()}) > 20
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(700, 16))
