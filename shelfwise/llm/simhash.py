@@ -77,8 +77,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     inside = differ.bitwiseAND(F.col("a.mask"))
     # Equal segments share all their versions; one of them (the lowest bit's) is enough.
     once = (inside == F.col("a.wild")) | ((inside == 0) & (F.col("a.bit") % width == 0))
+    # Spark measures the few fingerprints before they become 64 rows each; without the hint
+    # it takes the versions for small and broadcasts them all through the driver.
     return (
-        a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.version") == F.col("b.version"))
+        a.join(b.hint("merge"), (F.col("a.bit") == F.col("b.bit")) & (F.col("a.version") == F.col("b.version"))
                & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(differ) <= max_bits) & once)
         .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
     )

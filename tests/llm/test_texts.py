@@ -76,6 +76,13 @@ def test_close_fingerprints_find_every_pair(spark, bits):
         (a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= bits}
 
 
+def test_versions_of_fingerprints_are_never_broadcast(spark):
+    pairs = simhash.close_fingerprints(spark.createDataFrame([(1,), (2,), (3,)], "fingerprint bigint").checkpoint())
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2), (1, 3), (2, 3)}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_quality_measurements_policies_and_ablation(docs):
     entries = quality.ledger(docs)
     rows = {r.doc_id: r for r in entries.collect()}
