@@ -291,24 +291,31 @@ REACH = ["store_key", "month", "category_name"]
 
 
 def customer_bitmaps(gold: Warehouse) -> DataFrame:
-    """Who bought, per store, month and category: exact bitmaps of 32,768 customer keys each.
+    """Who bought, per store, month and category: exact bitmaps of 64 customer keys each.
 
     Bitmaps of several groups merge into that of their union, so this table alone
-    answers every roll-up without the facts.
+    answers every roll-up without the facts. Each is one number: most groups have few
+    customers, for whom wider bitmaps would be nearly empty.
     """
     month = F.trunc(date_of_key("date_key"), "month").alias("month")
     bought = gold.sales_lines.select("store_key", month, "product_key", "customer_key").distinct()
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("customer_key").bitwiseAND(F.lit(63)).cast("int"))
     return bought.join(gold.dim_product.select("product_key", "category_name"), "product_key").groupBy(
-        *REACH, F.bitmap_bucket_number("customer_key").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("customers"))
+        *REACH, F.shiftright("customer_key", 6).alias("part")).agg(F.bit_or(bit).alias("customers"))
+
+
+#: Stored bitmaps that one task adds to all roll-ups, and the fewest tasks.
+BITMAPS_PER_TASK, LEAST_TASKS = 250_000, 16
 
 
 def customer_reach(bitmaps: DataFrame) -> DataFrame:
     """Exact distinct customers for every choice of store, month and category, from ``customer_bitmaps``."""
     sets = [[name for i, name in enumerate(REACH) if kept >> i & 1] for kept in range(7, -1, -1)]
     gone = F.struct(*[F.grouping(name).alias(name) for name in REACH])
-    merged = bitmaps.groupingSets([[*kept, "part"] for kept in sets], *REACH, "part").agg(
-        F.bitmap_count(F.bitmap_or_agg("customers")).alias("customers"), gone.alias("gone"))
+    # Bitmaps of the same customers meet in one task, which merges most of them before the shuffle.
+    dealt = bitmaps.repartition(max(LEAST_TASKS, -(-bitmaps.count() // BITMAPS_PER_TASK)), "part")
+    merged = dealt.groupingSets([[*kept, "part"] for kept in sets], *REACH, "part").agg(
+        F.bit_count(F.bit_or("customers")).alias("customers"), gone.alias("gone"))
     names = [F.when(F.col(f"gone.{name}") == 0, F.lit(name.split("_")[0])) for name in REACH]
     level = F.concat_ws(",", *names)
     return merged.groupBy(F.when(level == "", "all").otherwise(level).alias("level"), *REACH).agg(F.sum("customers").alias("customers"))
