@@ -18,10 +18,6 @@ from shelfwise.operators.customers import SEGMENTS, warehouse_customer_segments
 from shelfwise.operators.warehouse import Warehouse
 
 
-#: Sales lines whose orders one task pairs, and the fewest tasks.
-LINES_PER_TASK, LEAST_TASKS = 250_000, 16
-
-
 def _key(d: dt.date) -> int:
     return int(d.strftime("%Y%m%d"))
 
@@ -64,8 +60,7 @@ def _basket_pairs(gold: Warehouse) -> tuple[DataFrame, DataFrame]:
     A task first counts the pairs of its own orders, in a table that grows with them. Orders
     are therefore dealt to a number of tasks that follows the lines, so each table stays small.
     """
-    tasks = max(LEAST_TASKS, -(-gold.most_lines() // LINES_PER_TASK))
-    baskets = gold.sales_lines.select("sales_order_id", "product_key").distinct().repartition(tasks, "sales_order_id")
+    baskets = gold.dealt(gold.sales_lines.select("sales_order_id", "product_key").distinct(), "sales_order_id")
     a = baskets.select("sales_order_id", F.col("product_key").alias("product_a"))
     b = baskets.select("sales_order_id", F.col("product_key").alias("product_b"))
     both = (

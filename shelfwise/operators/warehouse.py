@@ -205,6 +205,10 @@ def fct_inventory(silver: RetailTables) -> DataFrame:
     return moves.join(products, "product_key", "left_semi").select(moves.columns)
 
 
+#: Sales lines that one task takes in ``Warehouse.dealt``, and the fewest tasks.
+LINES_PER_TASK, LEAST_TASKS = 250_000, 16
+
+
 class Warehouse:
     """The gold model built lazily from a silver bundle.
 
@@ -267,6 +271,13 @@ class Warehouse:
         """At least the number of ``sales_lines``, from a count of the stored table alone."""
         return self.silver.raw("sales_order_line").count()
 
+    def dealt(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """Rows made from sales lines, dealt by ``keys`` to a number of tasks that follows the lines.
+
+        For steps whose memory grows with the rows of a task.
+        """
+        return lines.repartition(max(LEAST_TASKS, -(-self.most_lines() // LINES_PER_TASK)), *keys)
+
     def stock_movements(self) -> DataFrame:
         """Ledger movements before the product lookup."""
         return stock_movements(self.silver)

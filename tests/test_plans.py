@@ -78,11 +78,15 @@ def test_unpartitioned_windows_only_over_calendar_rows(spark, data_dir, name):
             assert name in CALENDAR_WINDOWS, line.strip()[:160]
 
 
-@pytest.mark.parametrize("name", ["basket_lift"])
-def test_orders_are_paired_in_tasks_that_follow_the_lines(spark, data_dir, monkeypatch, name):
-    from shelfwise.operators import insights
+@pytest.mark.parametrize("name", ["basket_lift", "unrealized_revenue", "product_recommendations"])
+def test_orders_are_dealt_to_tasks_that_follow_the_lines(spark, data_dir, monkeypatch, name):
+    from shelfwise.operators import warehouse
 
     lines = spark.read.parquet(f"{data_dir}/sf0.001/sales_order_line.parquet").count()
-    monkeypatch.setattr(insights, "LINES_PER_TASK", 50)
-    assert -(-lines // 50) > insights.LEAST_TASKS
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 50)
+    assert -(-lines // 50) > warehouse.LEAST_TASKS
     assert f", {-(-lines // 50)}), REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
+def test_customer_reach_never_sorts_bitmaps(spark, data_dir):
+    assert "SortAggregate" not in _plan(jobs.customer_reach(spark, f"{data_dir}/sf0.001"))
