@@ -267,11 +267,14 @@ def profit_snapshot(gold: Warehouse) -> DataFrame:
 
     Lines meet the product once, for cost and category, and are reduced to one row
     per category and order. An order has one store, so orders are then counted rows.
+    An order has few lines, so they are dealt out before they are added up: a task that
+    joins them need not hold a table of all its orders.
     """
     products = gold.dim_product.select("product_key", "standard_cost", "category_name")
     lines = gold.sales_lines.select(
         (F.col("date_key") / 100).cast("int").alias("month_key"), "store_key", "product_key", "sales_order_id", "quantity", "unit_price")
-    per_order = lines.join(products, "product_key").groupBy("month_key", "store_key", "category_name", "sales_order_id").agg(
+    per_order = gold.dealt(lines.join(products, "product_key"), "sales_order_id").groupBy(
+        "month_key", "store_key", "category_name", "sales_order_id").agg(
         F.sum(amount()).alias("revenue"), F.sum(amount("quantity", "standard_cost")).alias("cogs")
     )
     named = per_order.join(gold.dim_store.select("store_key", "store_name"), "store_key")

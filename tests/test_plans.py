@@ -78,7 +78,7 @@ def test_unpartitioned_windows_only_over_calendar_rows(spark, data_dir, name):
             assert name in CALENDAR_WINDOWS, line.strip()[:160]
 
 
-@pytest.mark.parametrize("name", ["basket_lift", "unrealized_revenue", "product_recommendations"])
+@pytest.mark.parametrize("name", ["basket_lift", "unrealized_revenue", "product_recommendations", "profit_snapshot"])
 def test_orders_are_dealt_to_tasks_that_follow_the_lines(spark, data_dir, monkeypatch, name):
     from shelfwise.operators import warehouse
 
