@@ -2,6 +2,8 @@
 filters into the scan, and pairs tables without a key only where the result is
 by definition such a product."""
 
+import re
+
 import pytest
 
 from shelfwise.plans import jobs
@@ -88,5 +90,16 @@ def test_orders_are_dealt_to_tasks_that_follow_the_lines(spark, data_dir, monkey
     assert f", {-(-lines // 50)}), REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
 
 
+def test_recommendations_are_ranked_in_tasks_that_follow_the_lines(spark, data_dir, monkeypatch):
+    from shelfwise.operators import warehouse
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/sales_order_line.parquet").count()
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 50)
+    dealt = [line for line in _plan(jobs.product_recommendations(spark, f"{data_dir}/sf0.001")).splitlines()
+             if f", {-(-lines // 50)}), REPARTITION_BY_NUM" in line]
+    for keys in (r"customer_key#\d+L?, \d", r"customer_key#\d+L?, product_key#\d+L?, \d", r"product_a#\d+L?, rank_bits#\d+, part#\d+, \d"):
+        assert any(re.search(rf"hashpartitioning\({keys}", line) for line in dealt), keys
+
+
 def test_customer_reach_never_sorts_bitmaps(spark, data_dir):
     assert "SortAggregate" not in _plan(jobs.customer_reach(spark, f"{data_dir}/sf0.001"))
