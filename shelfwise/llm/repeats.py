@@ -30,6 +30,8 @@ LONGEST = 2048
 ARRAY_BYTES = 1 << 20
 #: Bytes at which pieces of several anchors share an array, and windows of a text that are cut into pieces at a time.
 SHARD_BYTES, BLOCK = 1 << 18, 1 << 20
+#: Texts whose pieces a task holds at a time.
+TEXTS_AT_ONCE = 500
 #: Parts pieces in an array; occurs nowhere in UTF-8.
 SEPARATOR = b"\xff"
 NO_ID = (1 << 63) - 1
@@ -97,15 +99,17 @@ def _stretches(own: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
 def _cut_pieces(width: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for key, digest, data, copies in zip(batch["key"], batch["digest"], batch["data"], batch["copies"]):
-                start, windows, anchor, again = pieces(data or b"", width)
-                if len(start):
-                    content = [xxhash.xxh3_64_intdigest(data[a : a + n + width - 1]) for a, n in zip(start.tolist(), windows.tolist())]
-                    parts.append(pd.DataFrame({"key": key, "digest": digest, "start": start, "windows": windows,
-                                               "anchor": anchor, "again": again, "copies": copies, "content": np.array(content, np.uint64).view(np.int64)}))
-            if parts:
-                yield pd.concat(parts)
+            # A batch holds thousands of texts, and the tables of their pieces take more memory than the texts.
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                rows, parts = batch.iloc[first : first + TEXTS_AT_ONCE], []
+                for key, digest, data, copies in zip(rows["key"], rows["digest"], rows["data"], rows["copies"]):
+                    start, windows, anchor, again = pieces(data or b"", width)
+                    if len(start):
+                        content = [xxhash.xxh3_64_intdigest(data[a : a + n + width - 1]) for a, n in zip(start.tolist(), windows.tolist())]
+                        parts.append(pd.DataFrame({"key": key, "digest": digest, "start": start, "windows": windows,
+                                                   "anchor": anchor, "again": again, "copies": copies, "content": np.array(content, np.uint64).view(np.int64)}))
+                if parts:
+                    yield pd.concat(parts)
 
     return cut
 
@@ -114,8 +118,8 @@ def _read_pieces(width: int):
     """Rows with the bytes of each wanted piece of a text."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = batch.iloc[first : first + 500]
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.iloc[first : first + TEXTS_AT_ONCE]
                 yield pd.DataFrame({
                     "anchor": np.concatenate(rows["anchors"].to_list()), "content": np.concatenate(rows["contents"].to_list()),
                     "twice": np.concatenate(rows["twice"].to_list()),

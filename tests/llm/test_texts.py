@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -111,6 +112,13 @@ def test_suffix_array_and_common_prefixes():
             assert common[i] == next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def test_pieces_leave_a_task_in_small_tables():
+    texts = pd.DataFrame({"key": range(1200), "digest": 0, "data": [b"%050d" % i for i in range(1200)], "copies": 1})
+    tables = list(repeats._cut_pieces(48)(iter([texts])))
+    assert max(table["key"].nunique() for table in tables) <= 500
+    assert set(pd.concat(tables)["key"]) == set(range(1200))
+
+
 @pytest.mark.parametrize("array_bytes", [1 << 20, 500])
 def test_repeats_match_brute_force(docs, monkeypatch, array_bytes):
     monkeypatch.setattr(repeats, "ARRAY_BYTES", array_bytes)  # small: all shared anchors take the window hashes
