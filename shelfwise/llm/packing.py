@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ from shelfwise.sources.sinks import shared_dir
 #: Pieces that one island packs; the expected waste is less than one sequence per block.
 BLOCK = 20_000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 12, 4
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+#: Texts that a task encodes before it hands their pieces on.
+TEXTS_AT_ONCE = 500
+PIECES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
@@ -36,20 +39,24 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
     with ``with_ids``, those bytes as ``ids``. All pieces but the first are full. A
     null or empty text is one piece that holds only the end.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * with_ids
+    schema = pa.schema([*PIECES.items(), *[("ids", pa.binary())] * with_ids])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(token_ids(tokenizer, text or ""), end_id).astype("<u4")
-                first = len(ids) % capacity or capacity
-                edges = [0, *range(min(first, len(ids)), len(ids) + 1, capacity)]
-                for piece, (a, b) in enumerate(zip(edges, edges[1:])):
-                    data = ids[a:b].tobytes()
-                    rows.append((doc, piece, a, b - a, zlib.crc32(data), *[data] * with_ids))
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-
-    return documents.select("doc_id", "text").mapInPandas(cut, PIECES + ", ids binary" * with_ids)
+            # A batch holds thousands of texts; as Python strings and ids, all at once would take several times its memory.
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part, rows = batch.slice(at, TEXTS_AT_ONCE), []
+                for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+                    ids = np.append(token_ids(tokenizer, text or ""), end_id).astype("<u4")
+                    first = len(ids) % capacity or capacity
+                    edges = [0, *range(min(first, len(ids)), len(ids) + 1, capacity)]
+                    for piece, (a, b) in enumerate(zip(edges, edges[1:])):
+                        data = ids[a:b].tobytes()
+                        rows.append((doc, piece, a, b - a, zlib.crc32(data), *[data] * with_ids))
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
+
+    columns = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+    return documents.select("doc_id", "text").mapInArrow(cut, columns + ", ids binary" * with_ids)
 
 
 def best_fit(items: list[int], lengths: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:

@@ -329,8 +329,10 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, characters: bool =
             rows.append((kept, len(text), len(text) - len(kept), len(ranges)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
+    # Spark would cut every text again, in further Python processes, for a filter on the result; it never repeats a nondeterministic function.
+    once = cut.asNondeterministic()
     return keyed.join(spans, ["key", "digest"], "left").select(
-        *[F.col(f"column{i}").alias(c) for i, c in enumerate(others)], cut("data", "firsts", "lasts").alias("rest"))
+        *[F.col(f"column{i}").alias(c) for i, c in enumerate(others)], once("data", "firsts", "lasts").alias("rest"))
 
 
 def clean_texts(documents: DataFrame, width: int = WIDTH) -> DataFrame:

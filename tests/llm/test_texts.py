@@ -160,6 +160,11 @@ def test_cleaned_texts_are_valid_and_keep_columns(docs):
     assert all(r.n_chars == len(r.text or "") for r in rows.values())
 
 
+def test_cleaning_cuts_each_text_once(docs):
+    plan = repeats.clean_texts(docs, 48)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_repeated_passage_goes_everywhere_but_first(spark):
     passage = "The river ran past nine old mills. Nobody had counted them in years. A boy with a red cap tried once. "
     own = [f"Story {i} starts with words like {WORDS[i]} and {WORDS[i + 50]}. It goes on for a while here. Then it ends {i}. " for i in range(6)]
