gold_month_refresh: build the sales facts once per refresh

Symptom: A refresh of the monthly sales moved far more data between tasks than it read: 646 MB for 0.04 GB of tables.
Evidence: The facts were joined twice, once to compare the months and once to write them; each time all sales lines were dealt out by line and by order.
Fix: A first publication writes its months at once and takes their figures from the stored files. Later refreshes keep the joined facts in a checkpoint, compare them and write the changed months from it.
Effect: at 1 GB of input CPU 930 -> 692 s, shuffle 6.03 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.48 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 4002 -> 2909 s, shuffle 40.72 -> 23.87 GB, spill 15.12 -> 7.56 GB, read 10.43 -> 8.83 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 1211 -> 1211 MB; with hot keys, at 1 GB of input CPU 897 -> 686 s, shuffle 5.99 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.warehouse import fct_sales
 from shelfwise.sources.raw import RetailTables
 from shelfwise.sources.schemas import RAW_TABLES
-from shelfwise.sources.sinks import COMMIT_LOG, new_version, table_write
+from shelfwise.sources.sinks import COMMIT_LOG, new_version, shared_dir, table_write
 
 MONTHS = "version string, months map<string,struct<folder:string,rows:bigint,returned:bigint,digest:string>>"
 REPORT = "month string, rows_before bigint, rows_after bigint, returned_before bigint, returned_after bigint, rewritten boolean"
@@ -24,6 +24,11 @@ def _month(day: str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def _fact_month() -> Column:
+    digits = F.col("date_key").cast("string")
+    return F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2))
+
+
 def arrived_months(silver: RetailTables, orders: DataFrame, returns: DataFrame) -> list[str]:
     """Months whose facts new orders or returns can change: a return counts in its order's month."""
     lines = silver.sales_order_line.join(returns.select("sales_order_line_id").distinct(), "sales_order_line_id", "left_semi").select("sales_order_id")
@@ -68,24 +73,32 @@ class MonthlySales:
             orders = orders.filter(_month("order_date").isin(months))
         chosen = RetailTables.from_frames(self.spark, {t: silver.raw(t) for t in RAW_TABLES} | {"sales_order": orders})
         facts = fct_sales(chosen)
-        digits = F.col("date_key").cast("string")
-        by_month = facts.withColumn("month", F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2)))
+        version = new_version()
+        if before:
+            # The facts are compared first and then written, so they are kept instead of being joined twice.
+            shared_dir(self.spark)
+            facts = facts.checkpoint()
+        else:  # every month is new: they are written at once, and their figures come from the files
+            self._write(facts, version)
+            facts = self.spark.read.schema(facts.schema).parquet(f"{self.root}/{version}").select(facts.columns)
         content = F.xxhash64(*facts.columns)
-        figures = by_month.groupBy("month").agg(
+        figures = facts.groupBy(_fact_month().alias("month")).agg(
             F.count(F.lit(1)).alias("rows"), F.sum("return_quantity").alias("returned"),
             F.concat_ws(" ", F.sum(content.cast("decimal(38,0)")), F.bit_xor(F.xxhash64(content))).alias("digest")).collect()  # one row per month
 
-        version = new_version()
         found = {row.month: (f"{version}/month={row.month}", row.rows, row.returned, row.digest) for row in figures}
         changed = [month for month, row in found.items() if month not in before or tuple(before[month])[1:] != row[1:]]
         after = {month: tuple(row) for month, row in before.items() if months is not None and month not in months}
         after |= {month: row if month in changed else tuple(before[month]) for month, row in found.items()}
-        if changed:
-            wanted = by_month.filter(F.col("month").isin(changed))
-            table_write(wanted.repartition("month", F.pmod(F.xxhash64("sales_line_key"), F.lit(16))).sortWithinPartitions("month", "date_key"),
-                        f"{self.root}/{version}", partition_by=["month"])
+        if before and changed:
+            self._write(facts.filter(_fact_month().isin(changed)), version)
         if after != {month: tuple(row) for month, row in before.items()}:
             self.spark.createDataFrame([(version, after)], MONTHS).coalesce(1).write.mode("append").json(f"{self.root}/{COMMIT_LOG}")
         none = (None, 0, 0, None)
         rows = [(f"{m}-01", tuple(before.get(m, none))[1], row[1], tuple(before.get(m, none))[2], row[2], m in changed) for m, row in sorted(after.items())]
         return self.spark.createDataFrame(rows, REPORT).withColumn("month", F.to_date("month"))
+
+    def _write(self, facts: DataFrame, version: str) -> None:
+        """Store facts in one folder per month, each in a few files."""
+        dealt = facts.repartition(_fact_month(), F.pmod(F.xxhash64("sales_line_key"), F.lit(16)))
+        table_write(dealt.withColumn("month", _fact_month()).sortWithinPartitions("month", "date_key"), f"{self.root}/{version}", partition_by=["month"])
