profit_at_paid_cost: find sales and prices in one pass

Symptom: The report moved far more data between tasks than it read: 337 MB for 0.04 GB of tables.
Evidence: The plan built Completed sales and priced receipts twice, once for the order within a day and once for the prices carried over from earlier days, and joined the two.
Fix: Sales and receipts are dealt out by product and day once, put in order there and added up to one row a day. Earlier prices are carried forward over these rows, and the product is looked up on them.
Effect: at 1 GB of input CPU 769 -> 444 s, shuffle 3.14 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.34 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 2797 -> 1414 s, shuffle 18.02 -> 9.70 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.03 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 704 -> 425 s, shuffle 2.81 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.34 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 338 MB.

@@ -64,34 +64,36 @@ def profit_at_paid_cost(silver: RetailTables) -> DataFrame:
     Goods sold before any receipt of their product cost its standard cost and count in
     ``unmatched_units``.
 
-    Every sale needs the latest receipt before it. The last price of each day is carried
-    forward over the days of a product, of which there are few; receipts and sales are
-    only put in order within one product and day.
+    Every sale needs the latest receipt before it. Receipts and sales are only put in order
+    within one product and day, and then added up to one row. The last price of each day is
+    carried forward over the days of a product, of which there are few, to the units sold
+    before that day's first receipt.
     """
-    sold = completed_lines(silver).groupBy("product_id", F.col("order_date").alias("at")).agg(
-        F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue")).withColumn("day", F.to_date("at"))
+    sold = completed_lines(silver).select("product_id", F.col("order_date").alias("at"), F.col("quantity").alias("units"), "unit_price")
     lines = silver.purchase_order_line.select("po_line_id", "product_id", "unit_cost")
     paid = silver.goods_receipt.filter(F.col("quantity_received") > 0).join(lines, "po_line_id").select(
-        "product_id", F.to_date("actual_arrival_date").alias("day"), F.col("actual_arrival_date").alias("at"), F.col("shipment_line_id").alias("receipt"), "unit_cost")
-
-    last = paid.groupBy("product_id", "day").agg(F.max_by("unit_cost", F.struct("at", "receipt")).alias("last_cost"))
-    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = sold.select("product_id", "day").distinct().join(last, ["product_id", "day"], "full").withColumn(
-        "carried", F.last("last_cost", ignorenulls=True).over(earlier)).select("product_id", "day", "carried")
+        "product_id", F.col("actual_arrival_date").alias("at"), F.col("shipment_line_id").alias("receipt"), "unit_cost")
 
     # A receipt at the very time of a sale comes before it: sales have no receipt number and sort last.
     so_far = Window.partitionBy("product_id", "day").orderBy("at", F.asc_nulls_last("receipt")).rowsBetween(Window.unboundedPreceding, 0)
-    events = sold.unionByName(paid, allowMissingColumns=True).withColumn("same_day", F.last("unit_cost", ignorenulls=True).over(so_far))
-    priced = events.filter("receipt IS NULL").join(days, ["product_id", "day"]).withColumn("paid_cost", F.coalesce("same_day", "carried"))
-    per_product = priced.groupBy("product_id", F.trunc("day", "month").alias("month")).agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum(F.col("units") * F.col("paid_cost")).alias("paid"),
-        F.sum(F.when(F.col("paid_cost").isNull(), F.col("units")).otherwise(0)).alias("unmatched"))
-    paid_cost = F.coalesce("paid", F.lit(0)) + F.col("unmatched") * F.col("standard_cost")
+    events = sold.unionByName(paid, allowMissingColumns=True).withColumn("day", F.to_date("at")).withColumn(
+        "same_day", F.last("unit_cost", ignorenulls=True).over(so_far))
+    is_sale = F.col("receipt").isNull()
+    days = events.groupBy("product_id", "day").agg(
+        F.max(is_sale).alias("has_sales"), F.sum("units").alias("units"), F.sum(amount("units")).alias("revenue"),
+        F.sum(amount("units", "same_day")).alias("paid"),
+        F.sum(F.when(is_sale, F.when(F.col("same_day").isNull(), F.col("units")).otherwise(0))).alias("open"),
+        F.max_by("unit_cost", F.when(~is_sale, F.struct("at", "receipt"))).alias("last_cost"))
+
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    priced = days.withColumn("carried", F.last("last_cost", ignorenulls=True).over(earlier)).filter("has_sales")
+    unmatched = F.when(F.col("carried").isNull(), F.col("open")).otherwise(0)
+    paid_cost = F.coalesce("paid", F.lit(0)) + F.coalesce(F.col("open") * F.col("carried"), F.lit(0)) + unmatched * F.col("standard_cost")
     return (
-        per_product.join(silver.product.select("product_id", "category_name", "standard_cost"), "product_id")
-        .groupBy("month", "category_name")
+        priced.join(silver.product.select("product_id", "category_name", "standard_cost"), "product_id")
+        .groupBy(F.trunc("day", "month").alias("month"), "category_name")
         .agg(F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum(F.col("units") * F.col("standard_cost")).cast(TOTAL).alias("standard_cogs"),
-             F.sum(paid_cost).cast(TOTAL).alias("paid_cogs"), F.sum("unmatched").cast("bigint").alias("unmatched_units"))
+             F.sum(paid_cost).cast(TOTAL).alias("paid_cogs"), F.sum(unmatched).cast("bigint").alias("unmatched_units"))
         .select("month", "category_name", "revenue", "standard_cogs", "paid_cogs",
                 (F.col("revenue") - F.col("paid_cogs")).cast(TOTAL).alias("profit"), "unmatched_units")
     )
