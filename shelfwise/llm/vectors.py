op4_embeddings: make distance tables by matrix products

Symptom: Grouping embeddings took 3,755 CPU seconds per GB, most of them in Python.
Evidence: A profile of the comparison of inverted lists showed over nine tenths of its time in the tables of distances to the code words, which subtracted every word from every vector, dimension by dimension.
Fix: The squared distance is multiplied out, so that each subspace's table is one matrix product. The look-ups, their error bound and the exact check stay as they were.
Effect: at 0.6 GB of input CPU 398 -> 335 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5670 -> 2154 s, shuffle 14.14 -> 14.13 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 597 -> 597 MB; with hot keys, at 0.6 GB of input CPU 481 -> 367 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -103,9 +103,11 @@ class Quantiser:
 
     def distances(self, points: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each vector to each coded vector of a list, from tables of distances to the code words."""
-        rest = (points - self.centres[home]).reshape(len(points), SUBSPACES, 1, -1)
-        table = ((rest - self.words[None]) ** 2).sum(axis=3).astype(np.float32)
-        return np.sqrt(sum(table[:, s][:, codes[:, s]] for s in range(SUBSPACES)))
+        rest = (points - self.centres[home]).reshape(len(points), SUBSPACES, -1).swapaxes(0, 1)
+        # |rest - word|² multiplied out, so that each subspace's table is one matrix product.
+        table = (self.words**2).sum(axis=2)[:, None] - 2 * rest @ self.words.swapaxes(1, 2) + (rest**2).sum(axis=2)[:, :, None]
+        table = np.maximum(table, 0).astype(np.float32)
+        return np.sqrt(sum(table[s][:, codes[:, s]] for s in range(SUBSPACES)))
 
 
 def usable(vector: Column) -> Column:

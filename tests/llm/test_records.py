@@ -1,6 +1,7 @@
 """Operations on pages, embeddings and messages against brute-force versions; the rows are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -88,6 +89,23 @@ def test_embedding_links_of_few_directions_or_beside_an_overlong_vector(spark, m
     assert links > 500 and 0.995 * links <= sum(r.n_links for r in got) <= links
 
 
+def test_look_up_distances_equal_those_to_the_decoded_vectors():
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(600, 128))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    quantiser = vectors.Quantiser.fit(points, 3)
+    home, codes, _ = quantiser.encode(points)
+    members = codes[home == 1]
+    decoded = quantiser.centres[1] + np.concatenate([quantiser.words[s][members[:, s]] for s in range(vectors.SUBSPACES)], axis=1)
+    visitors = np.concatenate([points[:200], decoded[:56]])  # the last ones are at distance 0
+    tracemalloc.start()
+    got = quantiser.distances(visitors, 1, members)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.abs(got - np.linalg.norm(visitors[:, None] - decoded, axis=2)).max() < 1e-5
+    assert peak < 6 * 8 * len(visitors) * vectors.SUBSPACES * vectors.WORDS  # a few numbers per code word, not one per dimension
+
+
 def test_threads_from_nested_quotes(spark):
     rng = random.Random(1)
     words = {i: f"Message {i} says {rng.random()}\nand more in line two" for i in range(12)}
